@@ -30,6 +30,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             v = v.item()
