@@ -451,3 +451,70 @@ WITH p AS (
   FROM county_votes)
 SELECT votes_id, margin_votes, margin_percent, margin_votes = abs(votes_gop - votes_dem) AS consistent FROM p
 """
+
+
+# ---------------------------------------------------------------------------
+# County segments
+# ---------------------------------------------------------------------------
+
+# Wage measures averaged per county as clustering features c1..c5.
+SEGMENT_WAGE_FEATURES = ["lq_qtrly_contributions", "lq_total_qtrly_wages", "lq_taxable_qtrly_wages",
+                         "lq_avg_wkly_wage", "oty_total_qtrly_wages_pct_chg"]
+
+
+def county_segment_features(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Per county: labour force, rate, five wage features and the election shares of ``year``."""
+    values = _labour(spark, root).where((F.col("year") == year) & (F.col("period") == "M13"))
+    annual = values.groupBy("area_code").agg(
+        F.max(F.when(F.col("measure") == LABOUR_FORCE, F.col("value"))).alias("labor_force"),
+        F.max(F.when(F.col("measure") == RATE, F.col("value"))).alias("u_rate"))
+    counties = _county_codes(spark, root).join(annual, "area_code")
+    wages = (read_table(spark, root, "county_wages").distinct()
+             .where((F.col("agglvl_code") == "70") & (F.col("year") == year))
+             .groupBy("area_fips")
+             .agg(*[F.avg(c).alias(f"c{i + 1}") for i, c in enumerate(SEGMENT_WAGE_FEATURES)]))
+    feats = counties.join(wages, F.substring(counties["area_code"], 3, 5) == wages["area_fips"])
+    votes = read_table(spark, root, "county_votes").select("combined_fips", "per_dem", "per_gop")
+    cols = ["labor_force", "u_rate", "c1", "c2", "c3", "c4", "c5"]
+    complete = feats
+    for c in cols:
+        complete = complete.where(F.col(c).isNotNull())
+    joined = complete.join(votes, F.substring("area_code", 3, 5).try_cast("int") == F.col("combined_fips"))
+    return joined.select("area_code", *cols, "per_dem", "per_gop")
+
+
+def vote_rule_label(k: int):
+    """Groups drawn from the election result: 2 groups by majority, 4 by the Dem/GOP ratio."""
+    dem, gop = F.col("per_dem"), F.col("per_gop")
+    if k == 2:
+        return F.when(dem > gop, 1).otherwise(0)
+    r = dem / gop
+    return (F.when(gop == 0, 3).when(r <= 0.5, 0).when(r < 1, 1).when(r <= 2, 2).otherwise(3))
+
+
+def segment_and_score(spark: SparkSession, root: str, ks=(2, 4), seed: int = 11) -> DataFrame:
+    """Cluster counties (unscaled) into 2 and 4 groups and set the clusters beside the vote groups."""
+    from pyspark.ml.clustering import KMeans
+
+    from almanac.operators.ml import assemble
+
+    feats = county_segment_features(spark, root).cache()
+    cols = ["labor_force", "u_rate", "c1", "c2", "c3", "c4", "c5"]
+    assembled = assemble(feats, cols)
+    parts = []
+    for k in ks:
+        model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(assembled)
+        parts.append(model.transform(assembled).select(
+            F.lit(k).cast("int").alias("k"), "area_code", F.col("prediction").cast("int").alias("cluster"),
+            vote_rule_label(k).cast("int").alias("rule_label")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def segment_scores(segments: DataFrame) -> DataFrame:
+    """Per k: share of counties whose cluster equals the rule label, and cluster purity."""
+    from almanac.plans.hourly import cluster_agreement
+
+    return cluster_agreement(segments, "cluster", "rule_label", ["k"])
