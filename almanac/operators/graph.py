@@ -16,15 +16,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.session import checkpoint_dir
+from almanac.session import scratch_path
 
 MAX_ROUNDS = 10_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the stored copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+
+    The copy has no lineage to recompute after a lost executor, and its
+    size statistics come from the files.  (A checkpointed plan keeps the
+    estimates of the plan that made it; over many rounds of joins those
+    estimates multiply without bound.)
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "round")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
+    """Breadth-first expansion by levels.
+
+    ``start`` holds level 0; ``step(frontier, level)`` proposes the rows of
+    the next level.  Proposals whose ``key`` was already reached are dropped
+    with an anti join against the union of the written level tables, so
+    each level is written once and no plan refers to itself.
+    """
+    levels = [cut_lineage(start)]
+    frontier = levels[0]
+    for level in range(1, MAX_ROUNDS):
+        seen = union_all([f.select(*key) for f in levels])
+        new = cut_lineage(step(frontier, level).join(seen, list(key), "left_anti"))
+        if new.isEmpty():
+            return union_all(levels)
+        levels.append(new)
+        frontier = new
+    raise RuntimeError("breadth-first expansion did not finish")
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -111,20 +146,16 @@ def bfs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     round expands only the newest frontier and drops vertices already seen
     (an anti join), so total work is proportional to the reached edges.
     """
-    seen = cut_lineage(sources.select("source", F.col("source").alias("id"),
-                                      F.lit(0).alias("hops"), F.lit(-1).cast("long").alias("parent")))
-    frontier = seen
     arcs = edges.select(F.col("src").alias("u"), F.col("dst").alias("id"))
-    for level in range(1, MAX_ROUNDS):
-        reached = (frontier.select("source", F.col("id").alias("u")).join(arcs, "u")
-                   .groupBy("source", "id").agg(F.min("u").alias("parent")))
-        new = cut_lineage(reached.join(seen.select("source", "id"), ["source", "id"], "left_anti")
-                          .select("source", "id", F.lit(level).alias("hops"), "parent"))
-        if new.isEmpty():
-            return seen
-        seen = cut_lineage(seen.unionByName(new))
-        frontier = new
-    raise RuntimeError("breadth-first search did not finish")
+    start = sources.select("source", F.col("source").alias("id"), F.lit(0).alias("hops"),
+                           F.lit(-1).cast("long").alias("parent"))
+
+    def step(frontier, level):
+        return (frontier.select("source", F.col("id").alias("u")).join(arcs, "u")
+                .groupBy("source", "id").agg(F.min("u").alias("parent"))
+                .select("source", "id", F.lit(level).alias("hops"), "parent"))
+
+    return expand_levels(start, step, ["source", "id"])
 
 
 # ---------------------------------------------------------------------------
@@ -173,20 +204,16 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, weight: str = "w",
 
 def _bfs_keyed(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search over per-source arc sets (source, src, dst)."""
-    seen = cut_lineage(sources.select("source", F.col("source").alias("id"),
-                                      F.lit(0).alias("hops"), F.lit(-1).cast("long").alias("parent")))
-    frontier = seen
     a = arcs.select("source", F.col("src").alias("u"), F.col("dst").alias("id"))
-    for level in range(1, MAX_ROUNDS):
-        reached = (frontier.select("source", F.col("id").alias("u")).join(a, ["source", "u"])
-                   .groupBy("source", "id").agg(F.min("u").alias("parent")))
-        new = cut_lineage(reached.join(seen.select("source", "id"), ["source", "id"], "left_anti")
-                          .select("source", "id", F.lit(level).alias("hops"), "parent"))
-        if new.isEmpty():
-            return seen
-        seen = cut_lineage(seen.unionByName(new))
-        frontier = new
-    raise RuntimeError("breadth-first search did not finish")
+    start = sources.select("source", F.col("source").alias("id"), F.lit(0).alias("hops"),
+                           F.lit(-1).cast("long").alias("parent"))
+
+    def step(frontier, level):
+        return (frontier.select("source", F.col("id").alias("u")).join(a, ["source", "u"])
+                .groupBy("source", "id").agg(F.min("u").alias("parent"))
+                .select("source", "id", F.lit(level).alias("hops"), "parent"))
+
+    return expand_levels(start, step, ["source", "id"])
 
 
 # ---------------------------------------------------------------------------
@@ -211,21 +238,17 @@ def _forward_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
 
 def _backward_within_colour(label: DataFrame, arcs: DataFrame) -> DataFrame:
     """Vertices that reach their colour's root (the vertex whose id is the colour) within the colour."""
-    reached = cut_lineage(label.where(F.col("id") == F.col("colour")).select("id", "colour"))
-    frontier = reached
     coloured = arcs.join(label.select(F.col("id").alias("src"), F.col("colour").alias("cs")), "src") \
         .join(label.select(F.col("id").alias("dst"), F.col("colour").alias("cd")), "dst") \
         .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("colour"))
     coloured = cut_lineage(coloured)
-    for _ in range(MAX_ROUNDS):
-        step = (frontier.select(F.col("id").alias("dst"), "colour").join(coloured, ["dst", "colour"])
+    start = label.where(F.col("id") == F.col("colour")).select("id", "colour")
+
+    def step(frontier, level):
+        return (frontier.select(F.col("id").alias("dst"), "colour").join(coloured, ["dst", "colour"])
                 .select(F.col("src").alias("id"), "colour").distinct())
-        new = cut_lineage(step.join(reached.select("id"), "id", "left_anti"))
-        if new.isEmpty():
-            return reached
-        reached = cut_lineage(reached.unionByName(new))
-        frontier = new
-    raise RuntimeError("backward search did not finish")
+
+    return expand_levels(start, step, ["id"])
 
 
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

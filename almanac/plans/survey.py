@@ -264,3 +264,32 @@ def poor_health_svm(spark: SparkSession, root: str) -> DataFrame:
     """Linear support vector machine for fair-or-poor health; the score is the signed margin."""
     est = LinearSVC(labelCol="poor", maxIter=200, regParam=0.0, standardization=True)
     return _poor_health(spark, root, est)
+
+
+# ---------------------------------------------------------------------------
+# Distribution fits
+# ---------------------------------------------------------------------------
+
+def fit_multinomial(df: DataFrame, col: str, categories, by=(), n: int = 1) -> DataFrame:
+    """Multinomial fit per group: p of each category = count / (rows * n), mean n*p, variance n*p*(1-p).
+
+    Counts per category come from one grouped aggregate of conditional
+    counts, then one row per category (zero counts included) is produced.
+    """
+    cats = list(categories)
+    counted = df.where(F.col(col).isin(cats))
+    agg = counted.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                   *[F.count(F.when(F.col(col) == c, 1)).alias(f"n{i}")
+                                     for i, c in enumerate(cats)])
+    long = agg.select(*by, "rows", F.explode(F.array(*[
+        F.struct(F.lit(c).cast("int").alias("category"), F.col(f"n{i}").alias("count"))
+        for i, c in enumerate(cats)])).alias("c"))
+    p = F.col("c.count") / (F.col("rows") * n)
+    return long.select(*by, F.col("c.category").alias("category"), "rows", F.col("c.count").alias("count"),
+                       p.alias("p"), (n * p).alias("mean"), (n * p * (1 - p)).alias("variance"))
+
+
+def fit_genhlth_multinomial(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each general-health answer (1-5) per state; NULL state is its own group."""
+    rows, _ = _survey(spark, root)
+    return fit_multinomial(rows, "GENHLTH", [1, 2, 3, 4, 5], ["_STATE"])

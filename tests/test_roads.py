@@ -181,3 +181,55 @@ def test_shortest_paths_small_case(spark):
     got = {r.id: (r.dist, r.parent) for r in shortest_paths(edges, sources).collect()}
     assert got == {0: (0.0, -1), 1: (1.0, 0), 2: (2.0, 1), 3: (3.0, 1), 4: (4.0, 2), 5: (5.0, 2),
                    6: (6.0, 4)}
+
+
+def _edmonds_karp(arcs, s, t):
+    cap = defaultdict(float)
+    adj = defaultdict(set)
+    for a, b, _, c in arcs:
+        cap[(a, b)] += c
+        adj[a].add(b)
+        adj[b].add(a)
+    flow = 0.0
+    while True:
+        par = {s: None}
+        q = deque([s])
+        while q and t not in par:
+            u = q.popleft()
+            for v in adj[u]:
+                if v not in par and cap[(u, v)] > 0:
+                    par[v] = u
+                    q.append(v)
+        if t not in par:
+            return flow
+        b, v = math.inf, t
+        while par[v] is not None:
+            b = min(b, cap[(par[v], v)])
+            v = par[v]
+        v = t
+        while par[v] is not None:
+            cap[(par[v], v)] -= b
+            cap[(v, par[v])] += b
+            v = par[v]
+        flow += b
+
+
+def test_hub_max_flow_matches_edmonds_karp(spark, small, arcs):
+    got = {r.sink: r.max_flow for r in roads.hub_max_flow(spark, small).collect()}
+    present = set(_vertices(arcs))
+    assert set(got) == {s for s in (17, 42, 99) if s in present}
+    for sink, value in got.items():
+        assert value == round(_edmonds_karp(arcs, 7, sink))
+
+
+@pytest.mark.parametrize("demands,arcs_in,expected", [
+    ([(1, 1), (2, 2), (3, 3)], [(0, 2, 3), (0, 1, 3), (1, 2, 2), (2, 3, 4)],
+     {(0, 1): 3.0, (0, 2): 3.0, (1, 2): 2.0, (2, 3): 3.0}),
+    ([(1, 3), (2, 2), (3, 3)], [(0, 2, 5), (0, 1, 2), (1, 2, 2), (2, 3, 4)], {}),
+    ([(1, 1), (2, 2), (3, 3)], [(0, 2, 8), (2, 1, 3), (2, 3, 4)], {(0, 2): 6.0, (2, 1): 1.0, (2, 3): 3.0}),
+])
+def test_route_demand_small_cases(spark, demands, arcs_in, expected):
+    e = spark.createDataFrame(arcs_in, "src long, dst long, capacity int")
+    d = spark.createDataFrame(demands, "vertex long, demand int")
+    got = {(r.src, r.dst): r.flow for r in roads.route_demand(e, d, 0).collect()}
+    assert got == expected
