@@ -35,6 +35,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class RoundState:
+    """Keeps the state tables of an iterative job.
+
+    ``keep(df)`` materialises a state table and returns it with its row
+    count (read from the Parquet footers, so no second pass).  Every
+    ``write_every``-th table is written to the checkpoint folder; the ones
+    in between are persisted.  The default writes every round: a persisted
+    table keeps its full logical plan, and plans that refer to the previous
+    state twice per round grow quickly.
+    """
+
+    def __init__(self, write_every: int = 1, hold: int = 3):
+        self.write_every = write_every
+        self.hold = hold
+        self.calls = 0
+        self.persisted: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> tuple[DataFrame, int]:
+        self.calls += 1
+        if self.calls % self.write_every == 0:
+            stored = cut_lineage(df)
+            n = stored.count()
+        else:
+            stored = df.persist()
+            n = stored.count()
+            self.persisted.append(stored)
+        while len(self.persisted) > self.hold * self.write_every:
+            self.persisted.pop(0).unpersist()
+        return stored, n
+
+    def release(self) -> None:
+        for frame in self.persisted:
+            frame.unpersist()
+        self.persisted = []
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -50,13 +86,17 @@ def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
     with an anti join against the union of the written level tables, so
     each level is written once and no plan refers to itself.
     """
-    levels = [cut_lineage(start)]
-    frontier = levels[0]
+    state = RoundState(hold=1_000_000)
+    first, _ = state.keep(start)
+    levels = [first]
+    frontier = first
     for level in range(1, MAX_ROUNDS):
         seen = union_all([f.select(*key) for f in levels])
-        new = cut_lineage(step(frontier, level).join(seen, list(key), "left_anti"))
-        if new.isEmpty():
-            return union_all(levels)
+        new, n = state.keep(step(frontier, level).join(seen, list(key), "left_anti"))
+        if n == 0:
+            out = cut_lineage(union_all(levels))
+            state.release()
+            return out
         levels.append(new)
         frontier = new
     raise RuntimeError("breadth-first expansion did not finish")
@@ -115,17 +155,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     pairs = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
              .where(F.col("a") != F.col("b")).distinct())
-    pairs = cut_lineage(pairs)
+    state = RoundState()
+    pairs, n = state.keep(pairs)
     for _ in range(MAX_ROUNDS):
-        nxt = cut_lineage(_small_star(_large_star(pairs)))
-        if _same(nxt, pairs):
+        nxt, m = state.keep(_small_star(_large_star(pairs)))
+        if m == n and nxt.exceptAll(pairs).isEmpty():
             break
-        pairs = nxt
+        pairs, n = nxt, m
     else:
         raise RuntimeError("connected components did not converge")
     star = _both_ways(pairs).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
-    return (vertices.select("id").distinct().join(star, "id", "left")
-            .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
+    out = cut_lineage(vertices.select("id").distinct().join(star, "id", "left")
+                      .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
+    state.release()
+    return out
 
 
 def with_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
@@ -174,24 +217,25 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, weight: str = "w",
     Raises on a negative cycle (distances still falling after |V| rounds).
     """
     arcs = edges.select(F.col("src").alias("u"), F.col("dst").alias("id"), F.col(weight).alias("w"))
-    dist = cut_lineage(sources.select("source", F.col("source").alias("id"), F.lit(0.0).alias("dist")))
-    changed = dist
+    state = RoundState()
+    dist, _ = state.keep(sources.select("source", F.col("source").alias("id"), F.lit(0.0).alias("dist"),
+                                        F.lit(True).alias("changed")))
     limit = max(arcs.select("u").union(arcs.select("id")).distinct().count(), 1) + 1
     for _ in range(limit + 1):
+        changed = dist.where("changed")
         offers = (changed.select("source", F.col("id").alias("u"), F.col("dist").alias("du"))
                   .join(arcs, "u")
                   .groupBy("source", "id").agg(F.min(F.col("du") + F.col("w")).alias("offer")))
-        improved = (offers.join(dist, ["source", "id"], "left")
-                    .where(F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
-                    .select("source", "id", F.col("offer").alias("dist")))
-        improved = cut_lineage(improved)
-        if improved.isEmpty():
+        merged = dist.select("source", "id", "dist").join(offers, ["source", "id"], "full")
+        better = F.col("offer").isNotNull() & (F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
+        nxt = merged.select("source", "id", F.when(better, F.col("offer")).otherwise(F.col("dist")).alias("dist"),
+                            better.alias("changed"))
+        dist, _ = state.keep(nxt)
+        if dist.where("changed").isEmpty():
             break
-        dist = cut_lineage(dist.join(improved.select("source", "id"), ["source", "id"], "left_anti")
-                           .unionByName(improved))
-        changed = improved
     else:
         raise ValueError("negative cycle reachable from a source")
+    dist = dist.select("source", "id", "dist")
     du = dist.select("source", F.col("id").alias("u"), F.col("dist").alias("du"))
     dv = dist.select("source", "id", F.col("dist").alias("dv"))
     tol = F.lit(rel_tol) * F.greatest(F.abs(F.col("dv")), F.lit(1.0))
@@ -199,7 +243,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, weight: str = "w",
              .where(F.abs(F.col("du") + F.col("w") - F.col("dv")) <= tol)
              .select("source", F.col("u").alias("src"), F.col("id").alias("dst")))
     levels = _bfs_keyed(tight, sources)
-    return dist.join(levels, ["source", "id"], "left").select("source", "id", "dist", "hops", "parent")
+    out = cut_lineage(dist.join(levels, ["source", "id"], "left").select("source", "id", "dist", "hops", "parent"))
+    state.release()
+    return out
 
 
 def _bfs_keyed(arcs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -222,17 +268,19 @@ def _bfs_keyed(arcs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _forward_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """colour(v) = smallest id that reaches v (v included), by propagation to a fixpoint."""
-    label = cut_lineage(vertices.select("id", F.col("id").alias("colour")))
-    changed = label
+    state = RoundState()
+    label, _ = state.keep(vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
     for _ in range(MAX_ROUNDS):
-        offers = (changed.select(F.col("id").alias("src"), F.col("colour").alias("c")).join(arcs, "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("offer")))
-        improved = cut_lineage(offers.join(label, "id").where(F.col("offer") < F.col("colour"))
-                               .select("id", F.col("offer").alias("colour")))
-        if improved.isEmpty():
-            return label
-        label = cut_lineage(label.join(improved.select("id"), "id", "left_anti").unionByName(improved))
-        changed = improved
+        offers = (label.where("changed").select(F.col("id").alias("src"), F.col("colour").alias("c"))
+                  .join(arcs, "src").groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("offer")))
+        merged = label.select("id", "colour").join(offers, "id", "left")
+        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("colour"))
+        label, _ = state.keep(merged.select("id", F.when(better, F.col("offer")).otherwise(F.col("colour"))
+                                            .alias("colour"), better.alias("changed")))
+        if label.where("changed").isEmpty():
+            out = cut_lineage(label.select("id", "colour"))
+            state.release()
+            return out
     raise RuntimeError("colouring did not converge")
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.clean import decimal_text, recode
@@ -38,36 +38,28 @@ def _latest_delivery(daily_obs: DataFrame) -> DataFrame:
     """One row per (station, raw day, element): the delivery that counts.
 
     The latest ``received_at`` wins, then the larger value, then the smallest
-    (m_flag, s_flag, obs_time, source_file) with NULL first.  ``min`` over a
-    struct orders field by field with NULL first, so negating the two
-    "largest wins" fields turns the whole rule into one aggregate.
+    (m_flag, s_flag, obs_time, source_file) with NULL first.  A window over
+    the full key sorts only the few deliveries of each reading, so a busy
+    station spreads over all tasks like any other.
     """
-    rule = F.struct(
-        (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)"))
-        .alias("neg_received"),
-        (-F.col("value").cast("long")).alias("neg_value"),
-        "m_flag", "s_flag", "obs_time", "source_file",
-        "q_flag", "received_at", "value",
-    )
-    return (daily_obs
-            .groupBy(*READING_KEY)
-            .agg(F.count(F.lit(1)).alias("deliveries"), F.min(rule).alias("pick")))
+    key = Window.partitionBy(*READING_KEY)
+    order = key.orderBy(F.col("received_at").desc(), F.col("value").desc(),
+                        F.col("m_flag").asc_nulls_first(), F.col("s_flag").asc_nulls_first(),
+                        F.col("obs_time").asc_nulls_first(), F.col("source_file").asc_nulls_first(),
+                        F.col("q_flag").asc_nulls_first())
+    ranked = daily_obs.select(
+        *READING_KEY, "value", "m_flag", "q_flag", "s_flag", "obs_time", "source_file", "received_at",
+        F.row_number().over(order).alias("_rank"), F.count(F.lit(1)).over(key).alias("deliveries"))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def _reading_columns(latest: DataFrame) -> DataFrame:
-    p = F.col("pick")
     return latest.select(
         "station_id",
         compact_date("obs_date").alias("obs_date"),
         F.col("obs_date").alias("raw_obs_date"),
-        "element",
-        p["value"].alias("value"),
-        p["m_flag"].alias("m_flag"),
-        p["q_flag"].alias("q_flag"),
-        p["s_flag"].alias("s_flag"),
-        p["obs_time"].alias("obs_time"),
-        p["received_at"].alias("received_at"),
-        F.regexp_extract(p["source_file"], r"([0-9]{4})", 1).try_cast("int").alias("source_year"),
+        "element", "value", "m_flag", "q_flag", "s_flag", "obs_time", "received_at",
+        F.regexp_extract("source_file", r"([0-9]{4})", 1).try_cast("int").alias("source_year"),
         "deliveries",
     )
 

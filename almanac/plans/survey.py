@@ -91,11 +91,13 @@ def write_genhlth_lookup(spark: SparkSession, root: str, out_dir: str) -> str:
 def survey_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of fields after filling NULLs with field means.
 
-    Two passes over the rows: means and ranges first, then sums of products
-    of centred values in one aggregate (centring keeps large codes such as
-    dates and sequence numbers from cancelling).  Only the field-by-field
-    matrix reaches the driver.
+    Means and ranges come from one aggregate; the filled values are centred
+    on those means (so large codes such as dates and sequence numbers do not
+    cancel) and MLlib's correlation sums the products in one tree
+    aggregate.  Only the field-by-field matrix reaches the driver.
     """
+    from pyspark.ml.stat import Correlation
+
     rows, fields = _survey(spark, root)
     stats = rows.agg(*[F.avg(f).alias(f"m_{f}") for f in fields],
                      *[F.min(f).alias(f"lo_{f}") for f in fields],
@@ -104,18 +106,12 @@ def survey_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     constant = {f: stats[f"lo_{f}"] is None or stats[f"lo_{f}"] == stats[f"hi_{f}"] for f in fields}
     centred = rows.select(*[(F.coalesce(F.col(f), F.lit(means[f])) - F.lit(means[f])).alias(f)
                             for f in fields])
-    pairs = [(a, b) for i, a in enumerate(fields) for b in fields[i:]]
-    sums = centred.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{i}") for i, (a, b) in enumerate(pairs)]).first()
-    s = {pair: float(sums[f"{i}"] or 0.0) for i, pair in enumerate(pairs)}
+    matrix = Correlation.corr(ml.assemble(centred, fields), "features").first()[0].toArray()
     out = []
-    for a in fields:
-        for b in fields:
-            key = (a, b) if (a, b) in s else (b, a)
-            if constant[a] or constant[b] or s[(a, a)] <= 0 or s[(b, b)] <= 0:
-                r = None
-            else:
-                r = s[key] / (s[(a, a)] * s[(b, b)]) ** 0.5
-            out.append((a, b, r))
+    for i, a in enumerate(fields):
+        for j, b in enumerate(fields):
+            r = float(matrix[i, j])
+            out.append((a, b, None if constant[a] or constant[b] or r != r else r))
     return spark.createDataFrame(out, "a string, b string, r double")
 
 
