@@ -31,11 +31,17 @@ def _daily_pairs(valid: DataFrame, elements: list[str]) -> DataFrame:
     """One row per (station, day) with one column per element (NULL if absent).
 
     Valid readings hold one row per (station, day, element), so ``max`` of a
-    conditional value is that reading.
+    conditional value is that reading.  Readings made with ``by_day=True``
+    are already partitioned by (station, raw day), so this grouping needs no
+    second exchange.
     """
-    return (valid.groupBy("station_id", "obs_date")
-            .agg(*[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e.lower())
-                   for e in elements]))
+    day = "raw_obs_date" if "raw_obs_date" in valid.columns else "obs_date"
+    out = (valid.groupBy("station_id", day)
+           .agg(F.max("obs_date").alias("_date"),
+                *[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in elements]))
+    if day == "obs_date":
+        return out.drop("_date")
+    return out.drop(day).withColumnRenamed("_date", "obs_date")
 
 
 def _stations(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +59,7 @@ def climate_bands(spark: SparkSession, root: str, year: int = 2017) -> DataFrame
     banded by latitude; the MID measure uses station-days with both a high
     and a low.  Standard deviations are population ones.
     """
-    valid = readings(spark, root, TEMPERATURE, [year])
+    valid = readings(spark, root, TEMPERATURE, [year], by_day=True)
     days = _daily_pairs(valid, TEMPERATURE)
     stations = _stations(spark, root).select("station_id", latitude_band("latitude").alias("band"))
     banded = days.join(stations, "station_id")
@@ -153,7 +159,7 @@ FROM valid WHERE element IN ('TMAX', 'TMIN') GROUP BY 1
 # ---------------------------------------------------------------------------
 
 def _daily_ranges(spark: SparkSession, root: str) -> DataFrame:
-    days = _daily_pairs(readings(spark, root, TEMPERATURE), TEMPERATURE)
+    days = _daily_pairs(readings(spark, root, TEMPERATURE, by_day=True), TEMPERATURE)
     return (days.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
             .withColumn("range", F.col("tmax") - F.col("tmin")))
 
@@ -231,7 +237,7 @@ FROM valid WHERE element IN ('TMAX', 'TMIN') GROUP BY station_id, year
 
 def tmax_prcp_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per station, and over all stations (station_id NULL), correlation of high and rain."""
-    days = _daily_pairs(readings(spark, root, ["TMAX", "PRCP"]), ["TMAX", "PRCP"])
+    days = _daily_pairs(readings(spark, root, ["TMAX", "PRCP"], by_day=True), ["TMAX", "PRCP"])
     pairs = days.where(F.col("tmax").isNotNull() & F.col("prcp").isNotNull())
     x, y = F.col("tmax").cast("double"), F.col("prcp").cast("double")
     return (pairs.rollup("station_id")
@@ -415,7 +421,7 @@ FROM valid GROUP BY station_id, element
 
 def mean_tmax_on_wet_days(spark: SparkSession, root: str, very_rainy: int = 254) -> DataFrame:
     """Per station and year: mean high overall, on rainy and very rainy days, share of very rainy days."""
-    days = _daily_pairs(readings(spark, root, ["TMAX", "PRCP"]), ["TMAX", "PRCP"])
+    days = _daily_pairs(readings(spark, root, ["TMAX", "PRCP"], by_day=True), ["TMAX", "PRCP"])
     t, p = F.col("tmax"), F.col("prcp")
     out = (days.groupBy("station_id", F.year("obs_date").alias("year"))
            .agg(F.count(t).alias("n_tmax"),

@@ -71,20 +71,22 @@ def quarantine_reason(value: Column, q_flag: Column, obs_date: Column) -> Column
             .when(obs_date.isNull(), F.lit("bad_date")))
 
 
-def valid_readings(daily_obs: DataFrame) -> DataFrame:
+def valid_readings(daily_obs: DataFrame, keep_raw_day: bool = False) -> DataFrame:
     """Clean daily readings: one row per (station_id, obs_date, element).
 
     Later deliveries replace earlier ones, then a chosen delivery that is a
     missing marker (-9999), failed a quality check or has no real calendar
     date is quarantined and gives no row.  ``deliveries`` counts every input
-    row of the key, repeats included.
+    row of the key, repeats included.  ``keep_raw_day`` adds the delivered
+    integer day as ``raw_obs_date`` (for plans partitioned by it).
     """
     rows = _reading_columns(_latest_delivery(daily_obs))
     ok = quarantine_reason(F.col("value"), F.col("q_flag"), F.col("obs_date")).isNull()
     return (rows.where(ok)
             .select("station_id", "obs_date", "element", "value", "m_flag", "s_flag",
                     "obs_time", "received_at", "source_year",
-                    F.year("obs_date").alias("year"), "deliveries"))
+                    F.year("obs_date").alias("year"), "deliveries",
+                    *(["raw_obs_date"] if keep_raw_day else [])))
 
 
 def quarantined_readings(daily_obs: DataFrame) -> DataFrame:
@@ -100,13 +102,18 @@ def valid_readings_query(spark: SparkSession, root: str) -> DataFrame:
     return valid_readings(read_table(spark, root, "daily_obs"))
 
 
-def readings(spark: SparkSession, root: str, elements=None, years=None) -> DataFrame:
+def readings(spark: SparkSession, root: str, elements=None, years=None, by_day: bool = False) -> DataFrame:
     """Valid readings, optionally restricted to some elements and years.
 
     The element filter is applied to the raw deliveries, where Parquet can
     push it into the scan; it is safe there because the element is part of
     the correction key.  The year filter uses the raw ``yyyymmdd`` integer
     for the same reason.
+
+    ``by_day`` shuffles the deliveries once by (station, raw day) and keeps
+    ``raw_obs_date``: the correction window (keyed by station, day and
+    element) and any later grouping by (station_id, raw_obs_date) then
+    share that one exchange.
     """
     raw = read_table(spark, root, "daily_obs")
     if elements is not None:
@@ -115,7 +122,9 @@ def readings(spark: SparkSession, root: str, elements=None, years=None) -> DataF
         years = list(years)
         lo, hi = min(years), max(years)
         raw = raw.where((F.col("obs_date") >= lo * 10000) & (F.col("obs_date") < (hi + 1) * 10000))
-    out = valid_readings(raw)
+    if by_day:
+        raw = raw.repartition("station_id", "obs_date")
+    out = valid_readings(raw, keep_raw_day=by_day)
     if years is not None:
         out = out.where(F.col("year").isin(years))
     return out
