@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.graph import connected_components, cut_lineage
+from almanac.operators.graph import RoundState, cut_lineage
 
 MAX_ROUNDS = 64
 
@@ -32,6 +32,46 @@ def _distance(ax, ay, bx, by):
     return F.sqrt((ax - bx) * (ax - bx) + (ay - by) * (ay - by))
 
 
+def merge_components(labels: DataFrame, chosen: DataFrame) -> DataFrame:
+    """New (id, component) labels after joining components along chosen edges.
+
+    ``chosen`` holds (c, a, b): the edge (a, b) picked by component c as its
+    cheapest outgoing edge.  On the component graph every component then
+    points to the other end of its own edge; under a total edge order the
+    only cycles are pairs that picked the same edge, broken by keeping the
+    smaller label as root.  Pointer jumping (parent of parent) finds every
+    root in O(log depth) joins over the component table, which shrinks every
+    round, instead of a full connected-components pass over the vertices.
+    """
+    ca = labels.select(F.col("id").alias("a"), F.col("component").alias("ca"))
+    cb = labels.select(F.col("id").alias("b"), F.col("component").alias("cb"))
+    e = chosen.select("c", "a", "b").join(ca, "a").join(cb, "b")
+    # Each component's chosen edge: ``chosen`` carries the picking component.
+    points = e.select(F.col("c").alias("node"), F.when(F.col("c") == F.col("ca"), F.col("cb"))
+                      .otherwise(F.col("ca")).alias("parent"))
+    mutual = points.alias("p").join(points.alias("q"), (F.col("p.parent") == F.col("q.node"))
+                                    & (F.col("q.parent") == F.col("p.node")), "left")
+    parent = mutual.select(F.col("p.node").alias("node"),
+                           F.when(F.col("q.node").isNotNull() & (F.col("p.node") < F.col("p.parent")),
+                                  F.col("p.node")).otherwise(F.col("p.parent")).alias("parent"))
+    state = RoundState()
+    parent, _ = state.keep(parent)
+    for _ in range(MAX_ROUNDS):
+        hop = parent.alias("x").join(parent.alias("y"), F.col("x.parent") == F.col("y.node"), "left")
+        nxt = hop.select(F.col("x.node").alias("node"),
+                         F.coalesce(F.col("y.parent"), F.col("x.parent")).alias("parent"),
+                         (F.col("y.parent").isNotNull() & (F.col("y.parent") != F.col("x.parent"))).alias("moved"))
+        parent, _ = state.keep(nxt)
+        if parent.where("moved").isEmpty():
+            break
+        parent = parent.select("node", "parent")
+    roots = parent.select(F.col("node").alias("component"), F.col("parent").alias("root"))
+    out = cut_lineage(labels.join(roots, "component", "left")
+                      .select("id", F.coalesce("root", "component").alias("component")))
+    state.release()
+    return out
+
+
 def pairs_within(points: DataFrame, radius: float) -> DataFrame:
     """(id_a, id_b, distance) for id_a < id_b and distance <= radius.
 
@@ -131,13 +171,13 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         key = F.struct("w", "a", "b")
         per_side = (cross.select(F.col("ca").alias("c"), key.alias("k"))
                     .unionByName(cross.select(F.col("cb").alias("c"), key.alias("k"))))
-        chosen = cut_lineage(per_side.groupBy("c").agg(F.min("k").alias("k"))
-                             .select("k.a", "k.b", "k.w").distinct())
-        if chosen.isEmpty():
+        picked = cut_lineage(per_side.groupBy("c").agg(F.min("k").alias("k"))
+                             .select("c", "k.a", "k.b", "k.w"))
+        if picked.isEmpty():
             break
+        chosen = picked.select("a", "b", "w").distinct()
         forest = chosen if forest is None else cut_lineage(forest.unionByName(chosen).distinct())
-        labels = cut_lineage(connected_components(
-            vertices, forest.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        labels = merge_components(labels, picked)
     else:
         raise RuntimeError("spanning forest did not finish")
     if forest is None:
@@ -184,16 +224,16 @@ def euclidean_mst(points: DataFrame, cell: float | None = None) -> DataFrame:
             final = r >= span_cells
             ok = best if final else best.where(F.col("k.distance") <= r * cell)
             ok = cut_lineage(ok)
-            chosen_parts.append(ok.select("k.a", "k.b", "k.distance"))
+            chosen_parts.append(ok.select(F.col("component").alias("c"), "k.a", "k.b", "k.distance"))
             pending = cut_lineage(pending.join(ok.select("component"), "component", "left_anti"))
             if final or pending.isEmpty():
                 break
             r = min(2 * r, span_cells)
-        chosen = chosen_parts[0]
+        picked = chosen_parts[0]
         for c in chosen_parts[1:]:
-            chosen = chosen.unionByName(c)
-        chosen = cut_lineage(chosen.distinct())
+            picked = picked.unionByName(c)
+        picked = cut_lineage(picked)
+        chosen = picked.select("a", "b", "distance").distinct()
         forest = chosen if forest is None else cut_lineage(forest.unionByName(chosen).distinct())
-        labels = cut_lineage(connected_components(
-            pts.select("id"), forest.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        labels = merge_components(labels, picked)
     return forest
