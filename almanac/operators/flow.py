@@ -34,7 +34,7 @@ from almanac.operators.graph import cut_lineage, expand_levels
 
 EPS = 1e-9
 MAX_PULSES = 100_000
-RELABEL_EVERY = 4
+RELABEL_EVERY = 8
 
 
 def _pairs(arcs: DataFrame) -> DataFrame:
