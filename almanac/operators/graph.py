@@ -21,6 +21,13 @@ from almanac.session import scratch_path
 MAX_ROUNDS = 10_000
 
 
+def remove_own(spark, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
@@ -51,11 +58,16 @@ class RoundState:
         self.hold = hold
         self.calls = 0
         self.persisted: list[DataFrame] = []
+        self.written: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> tuple[DataFrame, int]:
         self.calls += 1
         if self.calls % self.write_every == 0:
-            stored = cut_lineage(df)
+            spark = df.sparkSession
+            path = scratch_path(spark, "round")
+            df.write.mode("errorifexists").parquet(path)
+            stored = spark.read.parquet(path)
+            self.written.append((stored, path))
             n = stored.count()
         else:
             stored = df.persist()
@@ -63,12 +75,21 @@ class RoundState:
             self.persisted.append(stored)
         while len(self.persisted) > self.hold * self.write_every:
             self.persisted.pop(0).unpersist()
+        # Round tables more than ``hold`` rounds old are no longer read by
+        # anything: later rounds were computed from newer tables.
+        while len(self.written) > self.hold:
+            old, path = self.written.pop(0)
+            remove_own(old.sparkSession, path)
         return stored, n
 
     def release(self) -> None:
+        """Drop every kept table; call after the job's result has been written."""
         for frame in self.persisted:
             frame.unpersist()
         self.persisted = []
+        for old, path in self.written:
+            remove_own(old.sparkSession, path)
+        self.written = []
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
