@@ -18,7 +18,8 @@ admissible arc -- the same two outcomes as a sequential discharge, computed
 with one grouped sum.  A vertex that still holds excess after saturating its
 arcs is relabelled to one above its lowest residual neighbour.  Periodic
 global relabelling (a breadth-first search over residual arcs) keeps the
-heights exact distances, which keeps the number of rounds small.
+heights exact distances; between them the gap heuristic lifts vertices cut
+off from the sink straight to height n.
 
 Phase 1 stops when no vertex below height n holds excess; the sink's excess
 is then the maximum flow value.  Phase 2 (only when a valid flow is needed)
@@ -27,14 +28,14 @@ returns stranded excess to the source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.graph import cut_lineage, expand_levels
 
 EPS = 1e-9
 MAX_PULSES = 100_000
-RELABEL_EVERY = 8
+RELABEL_EVERY = 16
 
 
 def _pairs(arcs: DataFrame) -> DataFrame:
@@ -134,13 +135,36 @@ def _pulse(vertices: DataFrame, pairs: DataFrame, problems: DataFrame, n: int, p
     leftover = F.col("act") & (F.col("e") > F.coalesce(F.col("adm"), F.lit(0.0)) + EPS)
     new_h = F.when(leftover, F.coalesce(F.col("nh") + 1, F.lit(2 * n))).otherwise(F.col("h"))
     new_v = joined.select("problem", "id", new_h.cast("int").alias("h"),
-                          (F.col("e") + F.coalesce(F.col("d"), F.lit(0.0))).alias("e"))
+                          (F.col("e") + F.coalesce(F.col("d"), F.lit(0.0))).alias("e")).persist()
+    persisted.append(new_v)
+    if phase == 1:
+        new_v = _gap_relabel(new_v, problems, n)
     out = cut_lineage(new_v), cut_lineage(new_pairs)
     for frame in persisted:
         frame.unpersist()
     return out
 
 
+def _gap_relabel(vertices: DataFrame, problems: DataFrame, n: int) -> DataFrame:
+    """Gap heuristic: if no vertex sits at height k, nothing above k (and below n)
+    can reach the sink any more, so those vertices are lifted to n at once.
+
+    The occupied heights are one small row set per problem (distinct values
+    below n), so the window that finds the first gap runs over heights, not
+    vertices.
+    """
+    roles = problems.select("problem", "source")
+    inner = vertices.join(roles, "problem").where((F.col("id") != F.col("source")) & (F.col("h") < n))
+    heights = inner.select("problem", "h").distinct()
+    w = Window.partitionBy("problem").orderBy("h")
+    gaps = (heights.withColumn("prev", F.lag("h").over(w))
+            .where(F.col("prev").isNotNull() & (F.col("h") > F.col("prev") + 1))
+            .groupBy("problem").agg(F.min(F.col("prev") + 1).alias("gap")))
+    lifted = F.when(F.col("gap").isNotNull() & (F.col("h") > F.col("gap")) & (F.col("h") < n), F.lit(n)) \
+        .otherwise(F.col("h"))
+    return vertices.join(gaps, "problem", "left").select("problem", "id", lifted.cast("int").alias("h"), "e")
+
+
 def _count_active(vertices: DataFrame, problems: DataFrame, n: int, phase: int) -> int:
     v = vertices.join(problems.select("problem", "source", "sink"), "problem")
     act = _active(F.col("h"), F.col("e"), (F.col("id") == F.col("source")) | (F.col("id") == F.col("sink")),
