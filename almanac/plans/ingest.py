@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.clean import decimal_text, recode
 from almanac.functions.dates import compact_date
+from almanac.sources.text import fixed_width_fields
 from almanac.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -322,14 +323,6 @@ def survey_fields(layout: DataFrame) -> list[tuple[str, int, int]]:
     return [(r["name"], int(r["col"]), int(r["len"])) for r in rows]
 
 
-def fixed_width_field(record: Column, start: int, length: int) -> Column:
-    """A numeric field of a fixed-width line; NULL if blank, partly blank or cut off."""
-    text = F.substring(record, start, length)
-    complete = (F.length(record) >= start + length - 1) & ~text.contains(" ")
-    return F.when(complete & text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
-                  text.try_cast("double"))
-
-
 def survey_rows(survey: DataFrame, layout: DataFrame) -> DataFrame:
     """Parse the survey lines into one double column per layout field.
 
@@ -337,12 +330,9 @@ def survey_rows(survey: DataFrame, layout: DataFrame) -> DataFrame:
     NULL stays NULL.
     """
     fields = survey_fields(layout)
-    cols = []
-    for name, start, length in fields:
-        c = fixed_width_field(F.col("record"), start, length)
-        if name in SURVEY_RECODES:
-            c = recode(c, SURVEY_RECODES[name], 0.0)
-        cols.append(c.alias(name))
+    parsed = fixed_width_fields(F.col("record"), fields)
+    cols = [recode(c, SURVEY_RECODES[name], 0.0).alias(name) if name in SURVEY_RECODES else c
+            for (name, _, _), c in zip(fields, parsed)]
     return survey.select("record_no", *cols)
 
 
