@@ -27,3 +27,49 @@ def test_matches_sql(spark, small, name):
                                   "station_median_tmax", "tmax_histogram_by_band", "silent_stations"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(climate, name)(spark, odd), getattr(climate, name.upper() + "_SQL"), odd)
+
+
+def test_approximate_counts_and_quantiles(spark, small):
+    from almanac.plans.ingest import with_valid
+    from oracle import duckdb_frame
+
+    exact = duckdb_frame(with_valid(
+        "SELECT year, element, count(DISTINCT station_id) AS s, count(*) AS n FROM valid GROUP BY ALL"), small)
+    ex = {(r.year, r.element): (r.s, r.n) for r in exact.itertuples()}
+    got = {(r.year, r.element): (r.stations, r.readings) for r in climate.approx_active_stations(spark, small).collect()}
+    assert set(got) == set(ex)
+    for k, (s, n) in ex.items():
+        assert got[k][1] == n
+        assert got[k][0] == s if s < 100 else abs(got[k][0] - s) <= 0.05 * s
+    values = duckdb_frame(with_valid("SELECT element, value FROM valid"), small)
+    for r in climate.approx_element_quantiles(spark, small).collect():
+        v = values[values.element == r.element].value
+        n = len(v)
+        assert r["count"] == n
+        for p, x in [(0.01, r.p01), (0.5, r.p50), (0.99, r.p99)]:
+            assert (v <= x).sum() >= (p - 0.01) * n and (v >= x).sum() >= (1 - p - 0.01) * n
+
+
+def test_seasonal_fit_matches_least_squares(spark, small):
+    import math
+
+    import numpy as np
+
+    from almanac.plans.ingest import with_valid
+    from oracle import duckdb_frame
+
+    data = duckdb_frame(with_valid(
+        "SELECT station_id, dayofyear(obs_date) AS d, value FROM valid WHERE element = 'TMAX'"), small)
+    got = {r.station_id: r for r in climate.seasonal_basis_fit(spark, small).collect()}
+    assert set(got) == set(data.station_id)
+    for sid, grp in list(data.groupby("station_id"))[:40]:
+        a = 2 * math.pi * (grp.d.to_numpy() - 1) / 365.25
+        x = np.column_stack([np.ones(len(grp)), np.cos(a), np.sin(a)])
+        r = got[sid]
+        if grp.d.nunique() < 3:
+            assert r.b0 is None
+            continue
+        beta, *_ = np.linalg.lstsq(x, grp.value.to_numpy(float), rcond=None)
+        assert np.allclose([r.b0, r.b1, r.b2], beta, rtol=1e-6, atol=1e-6)
+        resid = grp.value.to_numpy(float) - x @ beta
+        assert math.isclose(r.rmse, math.sqrt((resid ** 2).mean()), rel_tol=1e-6, abs_tol=1e-6)
