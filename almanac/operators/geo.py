@@ -152,13 +152,14 @@ def nearest(queries: DataFrame, refs: DataFrame, cell: float | None = None) -> D
     return queries.select("qid").join(out, "qid", "left")
 
 
-def spanning_forest(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def spanning_forest(vertices: DataFrame, edges: DataFrame, with_labels: bool = False):
     """Minimum spanning forest of (a, b, w) under the total order (w, a, b), with a < b.
 
     Boruvka rounds: every component takes its cheapest outgoing edge, the
     chosen edges join the forest and components are recomputed from the
     forest.  Under a total order the chosen edges never form a cycle and the
-    forest is unique.  Result: the forest edges (a, b, w).
+    forest is unique.  Result: the forest edges (a, b, w), and with
+    ``with_labels`` also the final (id, component) labels (one label per tree).
     """
     e = cut_lineage(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "w")
                     .where(F.col("a") != F.col("b")).distinct())
@@ -181,8 +182,8 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     else:
         raise RuntimeError("spanning forest did not finish")
     if forest is None:
-        return e.limit(0)
-    return forest
+        forest = e.limit(0)
+    return (forest, labels) if with_labels else forest
 
 
 def euclidean_mst(points: DataFrame, cell: float | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import geo
-from almanac.operators.graph import connected_components, cut_lineage
+from almanac.operators.graph import cut_lineage
 from almanac.operators.ml import unit_hash
 from almanac.plans.climate import fit_tmax_gaussian
 from almanac.plans.ingest import readings
@@ -101,9 +101,11 @@ def station_spanning_forest(spark: SparkSession, root: str, radius: float = RADI
     edges = cut_lineage(edges)
     vertices = (edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id")))
                 .distinct())
-    forest = cut_lineage(geo.spanning_forest(vertices, edges))
-    labels = connected_components(vertices, forest.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    tagged = forest.join(labels.select(F.col("id").alias("a"), "component"), "a")
+    forest, labels = geo.spanning_forest(vertices, edges, with_labels=True)
+    # Name each tree by its smallest station (Boruvka labels are arbitrary members).
+    names = labels.groupBy("component").agg(F.min("id").alias("name"))
+    named = labels.join(names, "component").select("id", F.col("name").alias("component"))
+    tagged = forest.join(named.select(F.col("id").alias("a"), "component"), "a")
     lengths = tagged.groupBy("component").agg(F.sum("w").alias("tree_length"))
     return tagged.join(lengths, "component").select(
         F.col("a").alias("station_a"), F.col("b").alias("station_b"), F.col("w").alias("distance"),
