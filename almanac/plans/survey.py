@@ -148,6 +148,8 @@ def survey_feature_auc(spark: SparkSession, root: str) -> DataFrame:
 def health_model_report(spark: SparkSession, root: str, seed: int = ml.SPLIT_SEED) -> DataFrame:
     """Regression tree per health target: held-out RMSE and R squared, and the strongest driver."""
     rows, fields = _survey(spark, root)
+    # Four models read the same parsed rows; parse them once for this job.
+    rows = rows.persist()
     features = _features(fields)
     out = []
     for target in SURVEY_TARGETS:
@@ -158,6 +160,7 @@ def health_model_report(spark: SparkSession, root: str, seed: int = ml.SPLIT_SEE
         top = ml.importances(model, features)[0][0]
         out.append((target, train.count(), int(m["n"]), m["rmse"], m["r2"], top))
         train.unpersist()
+    rows.unpersist()
     return spark.createDataFrame(out, "target string, train_rows long, test_rows long, rmse double, "
                                       "r2 double, top_feature string")
 
