@@ -122,3 +122,14 @@ def test_synthetic_draws_refit(spark, small):
         if abs(r["avg(value)"] - f.mean) <= 4 * math.sqrt(f.variance / 100) + 1e-9:
             ok += 1
     assert ok >= 0.99 * len(per)
+
+
+def test_linkage_cuts_are_nested(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    coarse = {r.key: r.cluster for r in places.county_clusters_cut(spark, root, k=4).collect()}
+    fine = {r.key: r.cluster for r in places.county_clusters_cut(spark, root, k=8).collect()}
+    assert set(coarse) == set(fine)
+    assert len(set(coarse.values())) == min(4, len(coarse))
+    parent = {}
+    for key, c in fine.items():
+        assert parent.setdefault(c, coarse[key]) == coarse[key]

@@ -41,3 +41,21 @@ def test_restart_neither_loses_nor_doubles(spark, small):
     daily.run_daily_summary_stream(spark, flat, sink, ckpt)
     daily.run_daily_summary_stream(spark, flat, sink, ckpt)
     assert_same(daily.summary_from_sink(spark, sink), daily.STREAM_STATION_DAILY_SUMMARY_SQL, small)
+
+
+def test_hourly_restart_neither_loses_nor_doubles(spark, small):
+    base = tempfile.mkdtemp(prefix="hourly-stream-test-")
+    flat = os.path.join(base, "flat")
+    os.makedirs(flat)
+    raw = spark.read.parquet(os.path.join(small, "hourly_weather.parquet"))
+    parts = raw.randomSplit([0.5, 0.5], seed=2)
+    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    for i, part in enumerate(parts):
+        out = os.path.join(base, f"part{i}")
+        part.write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(out, f), os.path.join(flat, f"part{i}-{f}"))
+        hourly.run_hourly_window_stream(spark, flat, sink, ckpt)
+    hourly.run_hourly_window_stream(spark, flat, sink, ckpt)
+    assert_same(hourly.windows_from_sink(spark, sink), hourly.STREAM_HOURLY_WINDOWS_SQL, small)
