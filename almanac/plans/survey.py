@@ -227,13 +227,16 @@ def genhlth_forest_classifier(spark: SparkSession, root: str, seed: int = ml.SPL
 
 def _poor_health(spark: SparkSession, root: str, estimator, with_f1: bool = True) -> DataFrame:
     rows, fields = _survey(spark, root)
-    labelled = _poor_label(rows)
+    labelled = _poor_label(rows).persist()
     train, test, pred = _classifier_scores(labelled, "poor", _features(fields), estimator)
+    # The test predictions feed three metrics; score them once.
+    pred = pred.select("poor", "prediction", "score").persist()
     auc = ml.binary_auc(pred, "poor", "score")
-    positives = test.where(F.col("poor") == 1).count()
+    positives = pred.where(F.col("poor") == 1).count()
     scores = weighted_f1(pred, "poor", "prediction").first()
     row = [train.count(), int(scores["pairs"] or 0), positives]
-    train.unpersist()
+    for frame in (train, pred, labelled):
+        frame.unpersist()
     if with_f1:
         return spark.createDataFrame([(*row, scores["weighted_f1"], auc)],
                                      "train_rows long, test_rows long, positives long, "
