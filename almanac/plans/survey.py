@@ -258,13 +258,13 @@ def poor_health_tree_classifier(spark: SparkSession, root: str, seed: int = ml.S
 
 def poor_health_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Unregularised logistic regression for fair-or-poor health, with weighted F1 and AUC."""
-    est = LogisticRegression(labelCol="poor", regParam=0.0, maxIter=200, standardization=True)
+    est = LogisticRegression(labelCol="poor", regParam=0.0, maxIter=100, standardization=True)
     return _poor_health(spark, root, est)
 
 
 def poor_health_svm(spark: SparkSession, root: str) -> DataFrame:
     """Linear support vector machine for fair-or-poor health; the score is the signed margin."""
-    est = LinearSVC(labelCol="poor", maxIter=200, regParam=0.0, standardization=True)
+    est = LinearSVC(labelCol="poor", maxIter=100, regParam=0.0, standardization=True)
     return _poor_health(spark, root, est)
 
 
