@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.textarrays import slices, text_bytes, word_hashes, word_spans
+from almanac.llm.textarrays import schema_with, slices, text_bytes, word_hashes, word_spans
 from almanac.tables import read_table
 
 PASSAGE_WORDS = 80
@@ -152,18 +152,20 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) ->
 
 
 def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """(doc_id, score) for each document: the chance from 0 to 1 that it is good.
+    """Add ``score`` to each document: the chance from 0 to 1 that it is good.
 
-    A null text counts as empty.  Without a model every score is 0.5.  Other
-    columns are ignored.
+    A null text counts as empty.  Without a model every score is 0.5.  A
+    column already called ``score`` is replaced.
     """
+    docs = docs.drop("score")
+
     def score(batches):
         for part in slices(batches):
             chance = (model.score(*encode_passages(*text_bytes(part["text"]))) if model
                       else np.full(part.num_rows, 0.5))
-            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(chance, pa.float64())],
-                                             names=["doc_id", "score"])
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance, pa.float64())],
+                                             names=[*part.schema.names, "score"])
+    return docs.mapInArrow(score, schema_with(docs, "score double"))
 
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -175,5 +177,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from ``labels`` without the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
     model = train(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_quality(docs, model).select(
+    return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -25,13 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.textarrays import RollingHash, slices, sliding_least, text_bytes
+from almanac.llm.textarrays import RollingHash, schema_with, slices, sliding_least, text_bytes
 from almanac.operators.graph import cut_lineage
 from almanac.tables import read_table
 
 LENGTH = 400
 
-PHRASE = "doc_id long, at long, trigger long, phrase long, first int, last int"
+RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+RESULTS = [field.split()[0] for field in RESULT.split(", ")]
+PHRASE = "doc_id long, text_id long, at long, trigger long, phrase long, first int, last int"
 SUFFIX = "trigger long, phrase long, place int, suffix long, n long"
 
 
@@ -72,10 +74,10 @@ def _parse(length: int):
             phrase = [xxhash.xxh3_64_intdigest(view[b:e], s)
                       for b, e, s in zip(begin.tolist(), end.tolist(), seeds, strict=True)]
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"].cast(pa.int64()).take(pa.array(row)), pa.array(at - bounds[row]),
+                part["doc_id"].take(pa.array(row)), part["text_id"].take(pa.array(row)), pa.array(at - bounds[row]),
                 pa.array(gram.astype(np.int64)), pa.array(np.array(phrase, dtype=np.uint64).astype(np.int64)),
                 pa.array((first - at).astype(np.int32)), pa.array((last - at).astype(np.int32)),
-            ], names=["doc_id", "at", "trigger", "phrase", "first", "last"])
+            ], names=["doc_id", "text_id", "at", "trigger", "phrase", "first", "last"])
     return parse
 
 
@@ -124,45 +126,51 @@ def _remove(length: int):
                 digests.append(hashlib.sha256(kept).hexdigest())
                 kept_texts.append(kept.decode("utf-8", "ignore"))
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"].cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()),
+                part["row"], pa.array(np.diff(bounds)), pa.array(removed, pa.int64()),
                 pa.array(spans, pa.int64()), pa.array(digests, pa.string()), pa.array(kept_texts, pa.string()),
-            ], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            ], names=["row", *RESULTS])
     return remove
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove every byte that lies in a stretch of ``length`` bytes occurring more than once.
 
-    Returns one row per document: (doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256, kept_text).  Texts count as UTF-8 bytes; occurrences may lie
-    in the same text and may overlap, but never cross texts, and all are
-    judged on the texts as given.  ``n_spans`` is the number of separate runs
-    removed and ``kept_sha256`` the hash of the bytes left.  ``kept_text``
-    drops a character that a cut has split.  A null text is empty; shorter
-    texts are kept whole; other columns are ignored.
+    Returns every document without its text but with n_bytes, n_removed,
+    n_spans, kept_sha256 and kept_text; columns of these names are replaced.
+    Texts count as UTF-8 bytes; occurrences may lie in the same text and may
+    overlap, but never cross texts, and all are judged on the texts as given.
+    ``n_spans`` is the number of separate runs removed and ``kept_sha256`` the
+    hash of the bytes left.  ``kept_text`` drops a character that a cut has
+    split.  A null text is empty, shorter texts are kept whole, and repeated
+    rows are texts like any other.
     """
-    docs = docs.select("doc_id", "text")
-    parse = cut_lineage(docs.mapInArrow(_parse(length), PHRASE))
+    others = [c for c in docs.columns if c not in ("text", *RESULTS)]
+    keys = ["doc_id", "text_id"]
+    docs = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("text").alias("text_id"),
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"))
+    texts = docs.select(*keys, "text")
+    parse = cut_lineage(texts.mapInArrow(_parse(length), PHRASE))
     shared = cut_lineage(parse.groupBy("trigger").agg(
         F.count("*").alias("uses"), (F.min("phrase") != F.max("phrase")).alias("differ"))
         .where("uses > 1").select("trigger", "differ"))
     live = cut_lineage(parse.join(shared, "trigger"))
     dictionary = (live.where("differ").groupBy("trigger", "phrase")
-                  .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "first", "last")).alias("seen")))
-    wanted = (dictionary.select("seen.*", "trigger", "phrase", "n").groupBy("doc_id")
+                  .agg(F.count("*").alias("n"), F.min(F.struct(*keys, "at", "first", "last")).alias("seen")))
+    wanted = (dictionary.select("seen.*", "trigger", "phrase", "n").groupBy(*keys)
               .agg(F.collect_list(F.struct("at", "first", "last", "trigger", "phrase", "n")).alias("phrases")))
-    suffixes = cut_lineage(docs.join(wanted, "doc_id").mapInArrow(_suffixes(length), SUFFIX))
+    suffixes = cut_lineage(texts.join(wanted, keys).mapInArrow(_suffixes(length), SUFFIX))
     classes = (suffixes.groupBy("trigger", "suffix").agg(F.sum("n").alias("uses")).where("uses > 1")
                .select("trigger", "suffix"))
     repeated = (suffixes.join(classes, ["trigger", "suffix"]).groupBy("trigger", "phrase")
                 .agg(F.collect_set("place").alias("places")))
-    found = (live.where("not differ").select("doc_id", "at", F.lit(None).cast("array<int>").alias("places"))
-             .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select("doc_id", "at", "places"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "places")).alias("found")))
-    return docs.join(found, "doc_id", "left").mapInArrow(
-        _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    found = (live.where("not differ").select(*keys, "at", F.lit(None).cast("array<int>").alias("places"))
+             .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select(*keys, "at", "places"))
+             .groupBy(*keys).agg(F.collect_list(F.struct("at", "places")).alias("found")))
+    joined = docs.join(found, keys, "left").select("row", "text", "found")
+    return joined.mapInArrow(_remove(length), schema_with(joined.select("row"), RESULT)).select("row.*", *RESULTS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text in ``documents`` without passages of 400 bytes that occur elsewhere."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).drop("kept_text")

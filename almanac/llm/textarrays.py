@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that end a word: the space and the five control characters \t \n \v \f \r.
@@ -61,6 +63,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def schema_with(docs: DataFrame, new: str) -> StructType:
+    """The schema of ``docs`` followed by the new columns, given as ``name type, ...``."""
+    return StructType([*docs.schema.fields, *StructType.fromDDL(new).fields])
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20,
            rows: int = 2048) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of at most ``rows`` texts and ``size`` bytes; a longer text comes alone."""
