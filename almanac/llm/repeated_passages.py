@@ -9,10 +9,12 @@ dictionary holds each distinct phrase once with its number of occurrences.
 
 Copies share whole phrases, which the dictionary settles without looking at
 the text again.  Only phrases that share a trigger but differ, as at the ends
-of a repeated passage, are expanded to their suffixes.  A suffix is known by
-its first ``length`` bytes, because longer matches change nothing here;
-equal suffixes therefore form one class in the corpus order, and a class with
-more than one member is a repeated stretch.
+of a repeated passage, need their suffixes.  A suffix is known by its first
+``length`` bytes, because longer matches change nothing here; equal suffixes
+therefore form one class in the corpus order, and a class with more than one
+member is a repeated stretch.  Neighbouring suffixes are first compared in
+runs: if what a whole run spans occurs again, all of them do; if what they
+have in common is unique, none does; only the rest are compared one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.textarrays import RollingHash, schema_with, slices, sliding_least, text_bytes
-from almanac.operators.graph import cut_lineage
+from almanac.operators.graph import RoundState, cut_lineage
 from almanac.tables import read_table
 
 LENGTH = 400
@@ -34,7 +36,11 @@ LENGTH = 400
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 RESULTS = [field.split()[0] for field in RESULT.split(", ")]
 PHRASE = "doc_id long, text_id long, at long, trigger long, phrase long, first int, last int"
-SUFFIX = "trigger long, phrase long, place int, suffix long, n long"
+PIECE = "trigger long, phrase long, n long, first int, piece binary"
+RUN = "trigger long, phrase long, n long, run int, low int, high int, core long, span long"
+SUFFIX = "trigger long, phrase long, n long, place int, suffix long"
+#: Suffixes compared as one run.
+RUN_SUFFIXES = 16
 
 
 def _gram_bytes(length: int) -> tuple[int, int]:
@@ -81,29 +87,65 @@ def _parse(length: int):
     return parse
 
 
-def _suffixes(length: int):
-    def expand(batches):
+def _pieces(length: int):
+    """The bytes that the suffixes of each phrase cover."""
+    def cut(batches):
         for part in slices(batches):
-            out = {name: [] for name in ("trigger", "phrase", "place", "suffix", "n")}
             data, bounds = text_bytes(part["text"])
-            for start, phrases in zip(bounds[:-1].tolist(), part["phrases"].to_pylist(), strict=True):
-                for p in phrases:
-                    places = np.arange(p["first"], p["last"] + 1)
-                    begin = start + p["at"] + p["first"]
-                    piece = data[begin:begin + len(places) - 1 + length].tobytes()
-                    out["suffix"].append(np.array([xxhash.xxh3_64_intdigest(piece[k:k + length])
-                                                   for k in range(len(places))], dtype=np.uint64).astype(np.int64))
-                    out["place"].append(places.astype(np.int32))
-                    for name in ("trigger", "phrase", "n"):
-                        out[name].append(np.full(len(places), p[name], dtype=np.int64))
-            if out["place"]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v)) for v in out.values()], names=list(out))
+            rows = [(p["trigger"], p["phrase"], p["n"], p["first"],
+                     data[start + p["at"] + p["first"]:start + p["at"] + p["last"] + length].tobytes())
+                    for start, phrases in zip(bounds[:-1].tolist(), part["phrases"].to_pylist(), strict=True)
+                    for p in phrases]
+            yield _batch(rows, PIECE)
+    return cut
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)],
+                                      names=[name for name, _ in fields])
+
+
+def _hash(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
+
+
+def _runs(length: int):
+    """For each run of suffixes what all of them share and what they span together."""
+    def compare(batches):
+        for batch in batches:
+            rows = []
+            for p in batch.to_pylist():
+                piece, first = p["piece"], p["first"]
+                last = first + len(piece) - length
+                for run in range(first // RUN_SUFFIXES, last // RUN_SUFFIXES + 1):
+                    start = run * RUN_SUFFIXES
+                    low, high = max(first, start), min(last, start + RUN_SUFFIXES - 1)
+                    # The core does not depend on which suffixes of the run this phrase has.
+                    core = piece[max(0, start + RUN_SUFFIXES - 1 - first):start + length - first]
+                    span = piece[low - first:high - first + length]
+                    rows.append((p["trigger"], p["phrase"], p["n"], run, low, high, _hash(core), _hash(span)))
+            yield _batch(rows, RUN)
+    return compare
+
+
+def _suffixes(length: int):
+    """Every single suffix of the runs that are still open."""
+    def expand(batches):
+        for batch in batches:
+            rows = []
+            for p in batch.to_pylist():
+                for run in p["runs"]:
+                    for place in range(run["low"], run["high"] + 1):
+                        at = place - p["first"]
+                        rows.append((p["trigger"], p["phrase"], p["n"], place, _hash(p["piece"][at:at + length])))
+            yield _batch(rows, SUFFIX)
     return expand
 
 
 def _remove(length: int):
-    _, width = _gram_bytes(length)
-
     def remove(batches):
         for part in slices(batches):
             data, bounds = text_bytes(part["text"])
@@ -111,14 +153,10 @@ def _remove(length: int):
             for a, b, found in zip(bounds[:-1], bounds[1:], part["found"].to_pylist(), strict=True):
                 text = data[a:b]
                 edges = np.zeros(len(text) + 1, dtype=np.int32)
-                for phrase in found or ():
-                    if phrase["places"] is None:
-                        edges[max(0, phrase["at"] - width + 1)] += 1
-                        edges[min(len(text), phrase["at"] + length)] -= 1
-                    else:
-                        starts = np.array(phrase["places"], dtype=np.int64) + phrase["at"]
-                        edges[starts] += 1
-                        edges[starts + length] -= 1
+                if found:
+                    at, low, high = np.array([(f["at"], f["low"], f["high"]) for f in found]).T
+                    np.add.at(edges, np.maximum(0, at + low), 1)
+                    np.subtract.at(edges, np.minimum(len(text), at + high + length), 1)
                 covered = np.cumsum(edges[:-1]) > 0
                 kept = text[~covered].tobytes()
                 removed.append(int(covered.sum()))
@@ -149,23 +187,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     docs = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("text").alias("text_id"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"))
     texts = docs.select(*keys, "text")
-    parse = cut_lineage(texts.mapInArrow(_parse(length), PHRASE))
-    shared = cut_lineage(parse.groupBy("trigger").agg(
-        F.count("*").alias("uses"), (F.min("phrase") != F.max("phrase")).alias("differ"))
-        .where("uses > 1").select("trigger", "differ"))
-    live = cut_lineage(parse.join(shared, "trigger"))
+    state = RoundState()
+    parse, _ = state.keep(texts.mapInArrow(_parse(length), PHRASE))
+    shared = (parse.groupBy("trigger").agg(F.count("*").alias("uses"), (F.min("phrase") != F.max("phrase")).alias("differ"))
+              .where("uses > 1").select("trigger", "differ"))
+    live = cut_lineage(parse.join(cut_lineage(shared), "trigger"))
+    state.release()
     dictionary = (live.where("differ").groupBy("trigger", "phrase")
                   .agg(F.count("*").alias("n"), F.min(F.struct(*keys, "at", "first", "last")).alias("seen")))
     wanted = (dictionary.select("seen.*", "trigger", "phrase", "n").groupBy(*keys)
               .agg(F.collect_list(F.struct("at", "first", "last", "trigger", "phrase", "n")).alias("phrases")))
-    suffixes = cut_lineage(texts.join(wanted, keys).mapInArrow(_suffixes(length), SUFFIX))
-    classes = (suffixes.groupBy("trigger", "suffix").agg(F.sum("n").alias("uses")).where("uses > 1")
-               .select("trigger", "suffix"))
-    repeated = (suffixes.join(classes, ["trigger", "suffix"]).groupBy("trigger", "phrase")
-                .agg(F.collect_set("place").alias("places")))
-    found = (live.where("not differ").select(*keys, "at", F.lit(None).cast("array<int>").alias("places"))
-             .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select(*keys, "at", "places"))
-             .groupBy(*keys).agg(F.collect_list(F.struct("at", "places")).alias("found")))
+    pieces = cut_lineage(texts.join(wanted, keys).mapInArrow(_pieces(length), PIECE))
+    runs = cut_lineage(pieces.mapInArrow(_runs(length), RUN))
+    cores = (runs.groupBy("trigger", "run", "core")
+             .agg(F.sum("n").alias("uses"), (F.min("span") != F.max("span")).alias("open")).where("uses > 1"))
+    runs = cut_lineage(runs.join(cut_lineage(cores), ["trigger", "run", "core"])
+                       .select("trigger", "phrase", "low", "high", "open"))
+    open_runs = (runs.where("open").groupBy("trigger", "phrase")
+                 .agg(F.collect_list(F.struct("low", "high")).alias("runs")))
+    suffixes = cut_lineage(pieces.join(open_runs, ["trigger", "phrase"]).mapInArrow(_suffixes(length), SUFFIX))
+    classes = suffixes.groupBy("trigger", "place", "suffix").agg(F.sum("n").alias("uses")).where("uses > 1")
+    repeated = (suffixes.join(cut_lineage(classes), ["trigger", "place", "suffix"])
+                .select("trigger", "phrase", F.col("place").alias("low"), F.col("place").alias("high"))
+                .union(runs.where("not open").select("trigger", "phrase", "low", "high")))
+    _, width = _gram_bytes(length)
+    found = (live.where("not differ").select(*keys, "at", F.lit(1 - width).alias("low"), F.lit(0).alias("high"))
+             .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select(*keys, "at", "low", "high"))
+             .groupBy(*keys).agg(F.collect_list(F.struct("at", "low", "high")).alias("found")))
     joined = docs.join(found, keys, "left").select("row", "text", "found")
     return joined.mapInArrow(_remove(length), schema_with(joined.select("row"), RESULT)).select("row.*", *RESULTS)
 
