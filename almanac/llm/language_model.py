@@ -24,7 +24,7 @@ from almanac.tables import read_table
 ORDER = 2
 BACKOFF = 0.4
 #: Bytes of text in a block, and per part of the hash range.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Within a part n-grams are told apart by so many bytes of their hash.
 KEY_BYTES = 5
 
