@@ -23,6 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,13 +151,14 @@ def _remove(length: int):
         for part in slices(batches):
             data, bounds = text_bytes(part["text"])
             removed, spans, digests, kept_texts = [], [], [], []
-            for a, b, found in zip(bounds[:-1], bounds[1:], part["found"].to_pylist(), strict=True):
+            at, low, high = (c.to_numpy() for c in part["found"].flatten().flatten())
+            counts = pc.fill_null(pc.list_value_length(part["found"]), 0).to_numpy()
+            last = np.cumsum(counts)
+            for a, b, i, j in zip(bounds[:-1], bounds[1:], last - counts, last, strict=True):
                 text = data[a:b]
                 edges = np.zeros(len(text) + 1, dtype=np.int32)
-                if found:
-                    at, low, high = np.array([(f["at"], f["low"], f["high"]) for f in found]).T
-                    np.add.at(edges, np.maximum(0, at + low), 1)
-                    np.subtract.at(edges, np.minimum(len(text), at + high + length), 1)
+                np.add.at(edges, np.maximum(0, at[i:j] + low[i:j]), 1)
+                np.subtract.at(edges, np.minimum(len(text), at[i:j] + high[i:j] + length), 1)
                 covered = np.cumsum(edges[:-1]) > 0
                 kept = text[~covered].tobytes()
                 removed.append(int(covered.sum()))
