@@ -177,11 +177,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float =
         split = split.join(parts.withColumnRenamed("id", "doc_id"), "doc_id")
         counts = split.groupBy("cluster", "component").count()
         largest = counts.groupBy("cluster").agg(F.max_by("component", "count").alias("largest"))
-        outside = (split.join(largest, "cluster").where("component != largest").drop("largest")
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .where("other != block"))
+        outside = cut_lineage(split.join(largest, "cluster").where("component != largest").drop("largest")
+                              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                              .where("other != block"))
         wanted = outside.select("cluster", F.col("block").alias("from"), F.col("other").alias("block")).distinct()
-        facing = split.join(wanted, ["cluster", "block"])
+        facing = cut_lineage(split.join(wanted, ["cluster", "block"]))
         more = (outside.groupBy("cluster", "block", "other")
                 .cogroup(facing.groupBy("cluster", "from", "block")).applyInPandas(across, LINK))
         links = cut_lineage(links.union(more))
