@@ -7,6 +7,8 @@ character and its number of pieces.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from almanac.llm.piece_lattice import SPACE, Vocabulary, default_model, relax
 from almanac.llm.textarrays import slices
 from almanac.tables import read_table
 
-#: A task remembers the counts of at most so many chunks.
+#: A worker remembers the counts of at most so many chunks.
 REMEMBERED = 1 << 20
 
 
@@ -54,6 +56,12 @@ class Counter(dict):
         return sum(map(self.__getitem__, self.vocabulary.chunks(text)))
 
 
+@lru_cache(maxsize=1)
+def counter_of(vocabulary: Vocabulary) -> Counter:
+    """The worker's counter, shared by its tasks."""
+    return Counter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, n_tokens): how many pieces the SentencePiece model cuts each whole text into.
 
@@ -63,7 +71,7 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     vocabulary = Vocabulary(model)
 
     def count(batches):
-        counter = Counter(vocabulary)
+        counter = counter_of(vocabulary)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"].cast(pa.int64()), pa.array(map(counter.count, part["text"].to_pylist()), pa.int64()),

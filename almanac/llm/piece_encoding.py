@@ -8,6 +8,7 @@ by position, the edges are relaxed into the best path of every chunk.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -21,8 +22,10 @@ from almanac.llm.piece_lattice import SPACE, Vocabulary, default_model, relax
 from almanac.llm.textarrays import schema_with, slices
 from almanac.tables import read_table
 
-#: A task remembers the ids of at most so many chunks.
-REMEMBERED = 1 << 19
+#: A worker remembers the ids of at most so many chunks.
+REMEMBERED = 3 << 18
+#: Chunks matched at once, which bounds the suffix array.
+MATCHED = 1 << 14
 
 
 class Encoder:
@@ -90,10 +93,18 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := set(chain.from_iterable(chunks)).difference(self.known):
-            self.learn(sorted(new))
+            new = sorted(new)
+            for start in range(0, len(new), MATCHED):
+                self.learn(new[start:start + MATCHED])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), dtype=np.int32) for c in chunks]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: Vocabulary) -> Encoder:
+    """The worker's encoder, shared by its tasks."""
+    return Encoder(vocabulary)
+
+
 def encode_text(docs: DataFrame, model: str) -> DataFrame:
     """Add the column ``ids``: the text's piece ids, as the SentencePiece library gives them.
 
@@ -104,7 +115,7 @@ def encode_text(docs: DataFrame, model: str) -> DataFrame:
     docs = docs.drop("ids")
 
     def encode(batches):
-        encoder = Encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for part in slices(batches):
             texts = part["text"].to_pylist()
             ids = encoder.encode(texts)

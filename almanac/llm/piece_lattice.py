@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 
+import xxhash
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
@@ -36,7 +37,9 @@ class Vocabulary:
     def __init__(self, path: str):
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+            content = file.read()
+        self.digest = xxhash.xxh3_128_hexdigest(content)
+        model.ParseFromString(content)
         rules = model.normalizer_spec
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or model.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("only vocabularies that keep the text as it is are supported")
@@ -104,10 +107,16 @@ class Vocabulary:
         return _restore, (self.__dict__,)
 
 
+_restored: dict[str, Vocabulary] = {}
+
+
 def _restore(state: dict) -> Vocabulary:
-    vocabulary = Vocabulary.__new__(Vocabulary)
-    vocabulary.__dict__.update(state)
-    return vocabulary
+    """The worker's own copy, so that tasks share what earlier ones worked out."""
+    if state["digest"] not in _restored:
+        vocabulary = Vocabulary.__new__(Vocabulary)
+        vocabulary.__dict__.update(state)
+        _restored[state["digest"]] = vocabulary
+    return _restored[state["digest"]]
 
 
 def relax(vocabulary: Vocabulary, length: int, edges: Iterable[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
