@@ -68,7 +68,7 @@ def schema_with(docs: DataFrame, new: str) -> StructType:
     return StructType([*docs.schema.fields, *StructType.fromDDL(new).fields])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20,
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20,
            rows: int = 2048) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of at most ``rows`` texts and ``size`` bytes; a longer text comes alone."""
     for batch in batches:
