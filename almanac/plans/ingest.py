@@ -136,15 +136,16 @@ def run_daily_obs_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: st
 
     Layout under ``out_dir``:
 
-    * ``landing/``     every delivered row, partitioned by delivery year
+    * ``landing/``     every delivered row, partitioned by batch
     * ``clean/``       valid readings, partitioned by year of the reading
     * ``quarantine/``  rejected chosen deliveries with their reason
 
-    Deliveries land first (overwriting their own delivery-year partitions, so
-    a repeated run does not double them); then every reading year touched by
-    them is recomputed from all landed rows and overwritten as a whole
-    partition.  A stop at any point is repaired by running again with the
-    same deliveries.
+    Deliveries land first, under a batch id made from their content: the same
+    deliveries replace themselves, and any others, also from the same yearly
+    file, are added.  Then every reading year touched by them is recomputed
+    from all landed rows and overwritten as a whole partition, with nothing if
+    no row is left for it.  A stop at any point is repaired by running again
+    with the same deliveries.
     """
     landing = os.path.join(out_dir, "landing")
     clean = os.path.join(out_dir, "clean")
@@ -152,17 +153,23 @@ def run_daily_obs_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: st
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged = deliveries.withColumn(
-            "delivery_year",
-            F.regexp_extract("source_file", r"([0-9]{4})", 1).try_cast("int"))
-        staged.write.mode("overwrite").partitionBy("delivery_year").parquet(landing)
+        rows, low, high = deliveries.agg(
+            F.count("*"), F.bit_xor(F.xxhash64(*deliveries.columns)),
+            F.sum(F.xxhash64(*deliveries.columns) % 2**32)).first()
+        staged = deliveries.withColumn("batch", F.lit(f"{rows}_{low or 0}_{high or 0}"))
+        staged.write.mode("overwrite").partitionBy("batch").parquet(landing)
         touched = [r[0] for r in staged.select(
             F.floor(F.col("obs_date") / 10000).cast("int")).distinct().collect()]
-        landed = spark.read.parquet(landing).drop("delivery_year")
+        landed = spark.read.parquet(landing).drop("batch")
         landed = landed.where(F.floor(F.col("obs_date") / 10000).cast("int").isin(touched))
-        (valid_readings(landed).write.mode("overwrite").partitionBy("year").parquet(clean))
-        (quarantined_readings(landed).write.mode("overwrite").partitionBy("raw_year")
-         .parquet(quarantine))
+        for table, year, path in ((valid_readings(landed), "year", clean),
+                                  (quarantined_readings(landed), "raw_year", quarantine)):
+            table = table.persist()
+            table.write.mode("overwrite").partitionBy(year).parquet(path)
+            filled = {r[0] for r in table.select(year).distinct().collect()}
+            for empty in set(touched) - filled:
+                table.drop(year).limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{year}={empty}"))
+            table.unpersist()
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return {"landing": landing, "clean": clean, "quarantine": quarantine, "years": sorted(touched)}

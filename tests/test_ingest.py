@@ -39,3 +39,34 @@ def test_daily_ingest_rerun_is_idempotent(spark, small):
     expected = ingest.valid_readings(raw).select("station_id", "obs_date", "element", "value", "deliveries")
     got = clean.select("station_id", "obs_date", "element", "value", "deliveries")
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+# Readings made up for the test: two stations in one yearly file, delivered in parts.
+DAILY = ("station_id string, obs_date int, element string, value int, m_flag string, q_flag string, "
+         "s_flag string, obs_time string, source_file string, received_at timestamp")
+
+
+def _delivery(spark, *rows):
+    from datetime import datetime
+
+    return spark.createDataFrame([
+        (station, day, "TMAX", value, None, flag, "S", None, "2017.csv", datetime(2018, 1, hour))
+        for station, day, value, flag, hour in rows], DAILY)
+
+
+def test_later_batches_of_one_year_add_up(spark, tmp_path):
+    from almanac.plans.ingest import quarantined_readings, run_daily_obs_ingest, valid_readings
+
+    batches = [
+        _delivery(spark, ("A", 20170101, 10, None, 1), ("B", 20170101, 20, "X", 1), ("C", 20160101, 30, None, 1)),
+        _delivery(spark, ("B", 20170101, 21, None, 2)),  # corrects the quarantined reading
+        _delivery(spark, ("C", 20160101, -9999, None, 3)),  # takes back the year's last valid reading
+    ]
+    seen = None
+    for batch in [batches[0], batches[0], *batches[1:]]:
+        run = run_daily_obs_ingest(spark, batch, str(tmp_path))
+        seen = batch if seen is None or batch is seen else seen.union(batch)
+        for expected, path in ((valid_readings(seen), run["clean"]), (quarantined_readings(seen), run["quarantine"])):
+            columns = ["station_id", "element", "value"]
+            stored = spark.read.schema(expected.schema).parquet(path)
+            assert sorted(stored.select(columns).collect()) == sorted(expected.select(columns).collect())
