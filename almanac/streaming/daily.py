@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import compact_date
 from almanac.plans.ingest import READING_KEY, with_valid
 from almanac.session import scratch_path
+from almanac.tables import stream_path
 
 DAILY_OBS_SCHEMA = ("station_id string, obs_date int, element string, value int, m_flag string, "
                     "q_flag string, s_flag string, obs_time string, source_file string, "
@@ -83,7 +84,7 @@ def stream_station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ``daily_obs`` deliveries under ``root`` into a fresh summary and return it."""
     base = scratch_path(spark, "daily-summary")
     sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    run_daily_summary_stream(spark, root, sink, checkpoint, pattern="daily_obs.parquet")
+    run_daily_summary_stream(spark, stream_path(root, "daily_obs"), sink, checkpoint)
     return summary_from_sink(spark, sink)
 
 

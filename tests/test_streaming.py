@@ -59,3 +59,13 @@ def test_hourly_restart_neither_loses_nor_doubles(spark, small):
         hourly.run_hourly_window_stream(spark, flat, sink, ckpt)
     hourly.run_hourly_window_stream(spark, flat, sink, ckpt)
     assert_same(hourly.windows_from_sink(spark, sink), hourly.STREAM_HOURLY_WINDOWS_SQL, small)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    from almanac.streaming.daily import stream_station_daily_summary
+    from almanac.streaming.hourly import stream_hourly_windows
+
+    for table, stream in (("daily_obs", stream_station_daily_summary), ("hourly_weather", stream_hourly_windows)):
+        rows = spark.read.parquet(f"{small}/{table}.parquet")
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+        assert stream(spark, str(tmp_path)).count() == stream(spark, small).count() > 0
