@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -145,3 +146,12 @@ def least_squares(df: DataFrame, target: str, features: Sequence[str],
     b0 = my - float(beta @ np.array(mx)) if intercept else 0.0
     r2 = (1 - sse / yy) if yy > 0 else None
     return {"rows": n, "coefficients": [float(b) for b in beta], "intercept": b0, "r2": r2}
+
+
+def kmeans_clusters(assembled: DataFrame, k: int, seed: int, rounds: int) -> DataFrame:
+    """Add ``cluster``: MLlib's k-means, with as many clusters as distinct points if those are fewer."""
+    points = len(assembled.select("features").distinct().limit(k).collect())
+    if points < 2:
+        return assembled.withColumn("cluster", F.lit(0))
+    model = KMeans(k=points, seed=seed, maxIter=rounds, tol=0.0, predictionCol="cluster").fit(assembled)
+    return model.transform(assembled)

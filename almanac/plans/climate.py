@@ -504,10 +504,10 @@ FROM valid WHERE element = 'TMAX' GROUP BY station_id, month(obs_date)
 """)
 
 
-def approx_active_stations(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
+def approx_active_stations(spark: SparkSession, root: str, lg_k: int = 15) -> DataFrame:
     """Approximate distinct stations per year and element, with exact reading counts.
 
-    Mergeable HLL sketches (relative error about 1.6 % at ``lg_k`` 12, and
+    Mergeable HLL sketches (relative error about 0.6 % at ``lg_k`` 15, and
     exact in their list mode for small counts) keep the cost of the distinct
     count independent of the number of readings.
     """

@@ -494,27 +494,17 @@ def vote_rule_label(k: int):
 
 def segment_and_score(spark: SparkSession, root: str, ks=(2, 4), seed: int = 11) -> DataFrame:
     """Cluster counties (unscaled) into 2 and 4 groups and set the clusters beside the vote groups."""
-    from pyspark.ml.clustering import KMeans
-
-    from almanac.operators.ml import assemble
+    from almanac.operators.ml import assemble, kmeans_clusters
 
     feats = county_segment_features(spark, root).cache()
     cols = ["labor_force", "u_rate", "c1", "c2", "c3", "c4", "c5"]
     assembled = assemble(feats, cols)
     parts = []
     for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(assembled)
-        parts.append(model.transform(assembled).select(
-            F.lit(k).cast("int").alias("k"), "area_code", F.col("prediction").cast("int").alias("cluster"),
+        parts.append(kmeans_clusters(assembled, k, seed, 200).select(
+            F.lit(k).cast("int").alias("k"), "area_code", F.col("cluster").cast("int").alias("cluster"),
             vote_rule_label(k).cast("int").alias("rule_label")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def segment_scores(segments: DataFrame) -> DataFrame:
-    """Per k: share of counties whose cluster equals the rule label, and cluster purity."""
-    from almanac.plans.hourly import cluster_agreement
-
-    return cluster_agreement(segments, "cluster", "rule_label", ["k"])

@@ -162,7 +162,7 @@ def lloyd(points: DataFrame, id_col: str, dims: list[str], k: int = 4, rounds: i
     first = pts.orderBy(id_col).limit(k).collect()
     if len(first) < k:
         order = [r[id_col] for r in first]
-        return pts.select(id_col, F.array_position(F.array(*[F.lit(o) for o in order]), F.col(id_col))
+        return pts.select(id_col, (F.array_position(F.array(*[F.lit(o) for o in order]), F.col(id_col)) - 1)
                           .cast("int").alias("cluster")) if order else pts.select(
             id_col, F.lit(None).cast("int").alias("cluster"))
     centres = [[float(r[d]) for d in dims] for r in first]
