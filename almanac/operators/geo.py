@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from almanac.operators.graph import RoundState, cut_lineage
 
-MAX_ROUNDS = 64
 
 
 def _cells(df: DataFrame, cell: float) -> DataFrame:
@@ -56,7 +55,7 @@ def merge_components(labels: DataFrame, chosen: DataFrame) -> DataFrame:
                                   F.col("p.node")).otherwise(F.col("p.parent")).alias("parent"))
     state = RoundState()
     parent, _ = state.keep(parent)
-    for _ in range(MAX_ROUNDS):
+    while True:
         hop = parent.alias("x").join(parent.alias("y"), F.col("x.parent") == F.col("y.node"), "left")
         nxt = hop.select(F.col("x.node").alias("node"),
                          F.coalesce(F.col("y.parent"), F.col("x.parent")).alias("parent"),
@@ -134,7 +133,7 @@ def nearest(queries: DataFrame, refs: DataFrame, cell: float | None = None) -> D
     pending = cut_lineage(_cells(queries.select("qid", "x", "y"), cell))
     done = []
     r = 1
-    for _ in range(MAX_ROUNDS):
+    while True:
         cand = _ring_probes(pending, r).join(refs_c, ["cx", "cy"])
         d = _distance(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))
         best = cand.groupBy("qid").agg(F.min(F.struct(d.alias("distance"), F.col("rid"))).alias("b"))
@@ -165,7 +164,7 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, with_labels: bool = F
                     .where(F.col("a") != F.col("b")).distinct())
     forest = None
     labels = vertices.select("id", F.col("id").alias("component"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         ca = labels.select(F.col("id").alias("a"), F.col("component").alias("ca"))
         cb = labels.select(F.col("id").alias("b"), F.col("component").alias("cb"))
         cross = e.join(ca, "a").join(cb, "b").where(F.col("ca") != F.col("cb"))
@@ -206,7 +205,7 @@ def euclidean_mst(points: DataFrame, cell: float | None = None) -> DataFrame:
     homed = cut_lineage(_cells(pts, cell))
     labels = pts.select("id", F.col("id").alias("component"))
     forest = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         lab = cut_lineage(homed.join(labels, "id"))
         if lab.select("component").distinct().count() <= 1:
             break
@@ -215,7 +214,7 @@ def euclidean_mst(points: DataFrame, cell: float | None = None) -> DataFrame:
         pending = lab
         chosen_parts = []
         r = 1
-        for _ in range(MAX_ROUNDS):
+        while True:
             cand = (_ring_probes(pending, r).join(refs, ["cx", "cy"])
                     .where(F.col("rc") != F.col("component")))
             d = _distance(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))

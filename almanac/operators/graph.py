@@ -12,14 +12,13 @@ Vertex and edge tables use ``id`` for vertices and ``src``/``dst`` for arcs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.session import scratch_path
 
-MAX_ROUNDS = 10_000
-
 
 def remove_own(spark, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
@@ -111,7 +110,7 @@ def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
     first, _ = state.keep(start)
     levels = [first]
     frontier = first
-    for level in range(1, MAX_ROUNDS):
+    for level in count(1):
         seen = union_all([f.select(*key) for f in levels])
         new, n = state.keep(step(frontier, level).join(seen, list(key), "left_anti"))
         if n == 0:
@@ -120,7 +119,6 @@ def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
             return out
         levels.append(new)
         frontier = new
-    raise RuntimeError("breadth-first expansion did not finish")
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -178,13 +176,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
              .where(F.col("a") != F.col("b")).distinct())
     state = RoundState()
     pairs, n = state.keep(pairs)
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt, m = state.keep(_small_star(_large_star(pairs)))
         if m == n and nxt.exceptAll(pairs).isEmpty():
             break
         pairs, n = nxt, m
-    else:
-        raise RuntimeError("connected components did not converge")
     star = _both_ways(pairs).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
     out = cut_lineage(vertices.select("id").distinct().join(star, "id", "left")
                       .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("component")))
@@ -291,7 +287,7 @@ def _forward_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """colour(v) = smallest id that reaches v (v included), by propagation to a fixpoint."""
     state = RoundState()
     label, _ = state.keep(vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = (label.where("changed").select(F.col("id").alias("src"), F.col("colour").alias("c"))
                   .join(arcs, "src").groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("offer")))
         merged = label.select("id", "colour").join(offers, "id", "left")
@@ -302,7 +298,6 @@ def _forward_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
             out = cut_lineage(label.select("id", "colour"))
             state.release()
             return out
-    raise RuntimeError("colouring did not converge")
 
 
 def _backward_within_colour(label: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -333,7 +328,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     remaining = cut_lineage(vertices.select("id").distinct())
     arcs = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     found = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         if remaining.isEmpty():
             break
         has_in = arcs.select(F.col("dst").alias("id")).distinct()
@@ -348,8 +343,6 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         remaining = cut_lineage(remaining.join(done.select("id"), "id", "left_anti"))
         arcs = cut_lineage(arcs.join(done.select(F.col("id").alias("src")), "src", "left_anti")
                            .join(done.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    else:
-        raise RuntimeError("strong components did not finish")
     if found is None:
         return vertices.select("id").distinct().withColumn("component", F.col("id")).limit(0)
     return found
