@@ -101,7 +101,7 @@ def _score(order: int, words_in_all: int):
             with np.errstate(divide="ignore", invalid="ignore"):
                 chance = np.where(left > 0, left / context, np.where(grams[n] > 0, backed_off, chance))
             context = np.append(0, left[:-1])
-        log_score = np.bincount(row, weights=np.log(chance), minlength=texts.num_rows)
+        log_score = np.bincount(row, weights=np.log(chance), minlength=texts.num_rows).astype(float)
         return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "n_words": pa.array(n_words.astype(np.int64)),
                          "log_score": pa.array(log_score),
                          "mean_log_score": pa.array(log_score / np.maximum(1, n_words), mask=n_words == 0)})
