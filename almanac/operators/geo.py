@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.graph import RoundState, cut_lineage
 
-
+EARTH_KM = 6371
 
 def _cells(df: DataFrame, cell: float) -> DataFrame:
     return (df.withColumn("cx", F.floor(F.col("x") / cell).cast("long"))
@@ -90,6 +90,31 @@ def pairs_within(points: DataFrame, radius: float) -> DataFrame:
     return cand.select("id_a", "id_b", d.alias("distance")).where(F.col("distance") <= radius)
 
 
+def sphere_pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
+    """(id_a, id_b, distance_km) for id_a < id_b at most ``radius_km`` apart on the Earth's surface.
+
+    Points (id, latitude, longitude) are placed in space and bucketed into
+    cubes as wide as the radius.  A straight line is never longer than the
+    way along the surface, so close pairs lie in neighbouring cubes, across
+    the date line and around the poles too.  Points without a real position
+    are in no pair.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"cx": F.cos(lat) * F.cos(lon), "cy": F.cos(lat) * F.sin(lon), "cz": F.sin(lat)}
+    home = (points.where(F.col("latitude").between(-90, 90) & (F.abs("longitude") < math.inf))
+            .select("id", lat.alias("lat"), lon.alias("lon"),
+                    *[F.floor(x * (EARTH_KM / radius_km)).alias(c) for c, x in axes.items()]))
+    probes = home.withColumnsRenamed({"id": "id_a", "lat": "lat_a", "lon": "lon_a"})
+    for c in axes:
+        probes = probes.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    near = probes.join(home, list(axes)).where(F.col("id_a") < F.col("id"))
+    half = (F.pow(F.sin((F.col("lat_a") - F.col("lat")) / 2), 2)
+            + F.cos("lat_a") * F.cos("lat") * F.pow(F.sin((F.col("lon_a") - F.col("lon")) / 2), 2))
+    distance = 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+    return near.select("id_a", F.col("id").alias("id_b"), distance.alias("distance_km")).where(
+        F.col("distance_km") <= radius_km)
+
+
 def _extent(*frames: DataFrame) -> tuple[float, float, float, float, int]:
     lo_x = lo_y = math.inf
     hi_x = hi_y = -math.inf

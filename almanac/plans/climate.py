@@ -759,3 +759,38 @@ SELECT d.element, d.source_year, count(*) AS rows,
 FROM d JOIN dist ON d.element IS NOT DISTINCT FROM dist.element AND d.source_year IS NOT DISTINCT FROM dist.source_year
 GROUP BY d.element, d.source_year
 """
+
+
+def station_warming_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the change of daily highs per decade once the seasons are taken out.
+
+    A reading's anomaly is its distance from the station's mean of that
+    calendar month; the trend is the slope of the anomalies over time.  Time
+    counts in steps of 1/365 year, which are whole numbers, so sums per
+    station and month are exact and give the slope without a second look at
+    the readings.  A busy station is summed in parts like any other.
+    """
+    step = F.year("obs_date") * 365 + F.dayofyear("obs_date")
+    # Steps count from 2010, and values are whole, so short records keep all digits.
+    t, v = (F.col("step") - 2010 * 365).cast("double"), F.col("value").cast("double")
+    months = (readings(spark, root, ["TMAX"]).withColumn("step", step)
+              .groupBy("station_id", F.month("obs_date").alias("month"))
+              .agg(F.count("*").alias("n"), F.sum(t).alias("t"), F.sum(t * t).alias("tt"), F.sum(v).alias("v"),
+                   F.sum(t * v).alias("tv"), F.min("step").alias("first"), F.max("step").alias("last")))
+    n = F.sum("n")
+    joint = F.sum((F.col("n") * F.col("tv") - F.col("t") * F.col("v")) / F.col("n"))
+    spread = (n * F.sum("tt") - F.sum("t") * F.sum("t")) / n
+    return months.groupBy("station_id").agg(
+        n.alias("readings"), (F.min("first") / 365.0).cast("double").alias("first_t"),
+        (F.max("last") / 365.0).cast("double").alias("last_t"),
+        F.when(F.max("last") > F.min("first"), 10 * 365 * joint / spread).alias("trend"))
+
+
+STATION_WARMING_TREND_SQL = with_valid("""
+, r AS (SELECT station_id, year(obs_date) + dayofyear(obs_date) / 365.0 AS t,
+               value - avg(value) OVER (PARTITION BY station_id, month(obs_date)) AS anomaly
+        FROM valid WHERE element = 'TMAX')
+SELECT station_id, count(*) AS readings, min(t) AS first_t, max(t) AS last_t,
+       CASE WHEN max(t) - min(t) >= 1e-9 THEN 10 * regr_slope(anomaly, t - 2014) END AS trend
+FROM r GROUP BY station_id
+""")

@@ -103,3 +103,41 @@ SELECT a.country_code AS country_a, b.country_code AS country_b, sum(a.value * b
        CAST(count(*) AS INTEGER) AS common_years
 FROM l a JOIN l b USING (year) GROUP BY 1, 2
 """
+
+
+def development_decades(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's mean of every indicator per decade, and its change from the decade before.
+
+    All years of a series stand in one row, so a decade's mean is an
+    expression over that row and only the removal of repeated rows shuffles.
+    """
+    panel = _panel(spark, root).dropDuplicates(["country_code", "indicator_code"])
+    years = [int(c[2:]) for c in panel.columns if c.startswith("yr") and c[2:].isdigit()]
+
+    def mean(values):
+        return F.when(F.size(values) > 0,
+                      F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values))
+
+    decades = sorted({y // 10 * 10 for y in years})
+    held = panel.select("country_code", "indicator_code", *[
+        F.filter(F.array(*[F.col(f"yr{y}").cast("double") for y in years if y // 10 * 10 == d]),
+                 lambda x: x.isNotNull()).alias(f"d{d}") for d in decades])
+    rows = [F.struct(F.lit(d).alias("decade"), F.size(f"d{d}").alias("years"), mean(F.col(f"d{d}")).alias("mean_value"),
+                     (mean(F.col(f"d{d - 10}")) if d - 10 in decades else F.lit(None).cast("double")).alias("before"))
+            for d in decades]
+    return (held.select("country_code", "indicator_code", F.inline(F.array(*rows))).where("years > 0")
+            .select("country_code", "indicator_code", "decade", "years", "mean_value",
+                    (F.col("mean_value") - F.col("before")).alias("change")))
+
+
+DEVELOPMENT_DECADES_SQL = """
+WITH l AS (
+  SELECT country_code, indicator_code, CAST(substr(col, 3) AS INTEGER) // 10 * 10 AS decade, value
+  FROM (UNPIVOT (SELECT DISTINCT ON (country_code, indicator_code) * FROM gdp_wide)
+        ON COLUMNS('^yr[0-9]+$') INTO NAME col VALUE value) WHERE value IS NOT NULL),
+m AS (SELECT country_code, indicator_code, decade, CAST(count(*) AS INTEGER) AS years, avg(value) AS mean_value
+      FROM l GROUP BY ALL)
+SELECT m.*, m.mean_value - p.mean_value AS change
+FROM m LEFT JOIN m p ON p.country_code = m.country_code AND p.indicator_code = m.indicator_code
+                    AND p.decade = m.decade - 10
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from almanac.operators import geo
 from almanac.operators.graph import cut_lineage
 from almanac.operators.ml import unit_hash
-from almanac.plans.climate import fit_tmax_gaussian
+from almanac.plans.climate import fit_tmax_gaussian, fit_wet_day_bernoulli
 from almanac.plans.ingest import readings
 from almanac.tables import read_table
 
@@ -93,6 +93,24 @@ WHERE sqrt((a.latitude - b.latitude) ^ 2 + (a.longitude - b.longitude) ^ 2) <= 0
 """
 
 
+def station_pairs_haversine(spark: SparkSession, root: str, radius_km: float = 10) -> DataFrame:
+    """Every pair of stations at most ``radius_km`` apart along the Earth's surface (station_a < station_b)."""
+    points = _stations(spark, root).select(F.col("station_id").alias("id"), "latitude", "longitude")
+    return geo.sphere_pairs_within(points, radius_km).select(
+        F.col("id_a").alias("station_a"), F.col("id_b").alias("station_b"), "distance_km")
+
+
+STATION_PAIRS_HAVERSINE_SQL = """
+WITH s AS (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations
+           WHERE latitude BETWEEN -90 AND 90 AND isfinite(longitude)),
+d AS (SELECT a.station_id AS station_a, b.station_id AS station_b,
+             2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ^ 2
+                 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ^ 2))) AS distance_km
+      FROM s a JOIN s b ON a.station_id < b.station_id)
+SELECT * FROM d WHERE distance_km <= 10
+"""
+
+
 def station_spanning_forest(spark: SparkSession, root: str, radius: float = RADIUS) -> DataFrame:
     """Minimum spanning forest over station pairs within ``radius``, with each tree's length."""
     pairs = station_pairs_within_radius(spark, root, radius)
@@ -208,3 +226,14 @@ def synthesize_tmax(spark: SparkSession, root: str, m: int = 100, seed: int = 20
     """A synthetic table of daily highs: m normal draws per station and month from their fit."""
     fits = fit_tmax_gaussian(spark, root)
     return synthesize_normal(fits, ["station_id", "month"], m, seed)
+
+
+def synthesize_wet_weeks(spark: SparkSession, root: str, m: int = 100, seed: int = 2024) -> DataFrame:
+    """Synthetic weeks of wet and dry days: m weeks per station, drawn from its fitted chance of rain."""
+    weeks = fit_wet_day_bernoulli(spark, root).select(
+        "station_id", "p", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("week"))
+    days = F.array(*[(unit_hash(seed, "station_id", "week", F.lit(d)) < F.col("p")).cast("int") for d in range(1, 8)])
+    drawn = weeks.select("station_id", "week", days.alias("days"))
+    return (drawn.select("station_id", "week", F.posexplode("days").alias("at", "wet"),
+                         F.aggregate("days", F.lit(0), lambda total, wet: total + wet).alias("wet_days"))
+            .select("station_id", "week", (F.col("at") + 1).alias("day"), "wet", "wet_days"))

@@ -295,3 +295,34 @@ def fit_genhlth_multinomial(spark: SparkSession, root: str) -> DataFrame:
     """Probability of each general-health answer (1-5) per state; NULL state is its own group."""
     rows, _ = _survey(spark, root)
     return fit_multinomial(rows, "GENHLTH", [1, 2, 3, 4, 5], ["_STATE"])
+
+
+#: Synthetic answers are made in pieces of so many, spread over tasks.
+ANSWERS_PER_PIECE = 10_000
+
+
+def synthesize_answers(fit: DataFrame, group: str, seed: int) -> DataFrame:
+    """As many drawn answers per group as a multinomial ``fit`` counted, as (group, respondent, category).
+
+    A draw depends only on the seed, the group and the respondent's number.
+    It picks a place among the counted answers, ordered by category, so each
+    category comes with exactly its fitted chance.
+    """
+    counts = F.array_sort(F.collect_list(F.struct("category", "count")))
+    groups = fit.groupBy(group).agg(F.first("rows").alias("rows"), counts.alias("counts"))
+    pieces = groups.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(ANSWERS_PER_PIECE))))
+    spread = int(fit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = pieces.repartition(spread, group, "start").withColumn("respondent", F.explode(F.sequence(
+        F.col("start") + 1, F.least(F.col("rows"), F.col("start") + ANSWERS_PER_PIECE))))
+    place = F.floor(ml.unit_hash(seed, group, "respondent") * F.col("rows"))
+    # Walk the categories, taking each one's count off the place until it falls below zero.
+    start = F.struct(place.alias("left"), F.lit(None).cast("int").alias("category"))
+    drawn = F.aggregate("counts", start, lambda at, c: F.struct(
+        (at["left"] - c["count"]).alias("left"),
+        F.coalesce(at["category"], F.when(at["left"] < c["count"], c["category"])).alias("category")))
+    return numbered.select(group, "respondent", drawn["category"].alias("category"))
+
+
+def synthesize_health_answers(spark: SparkSession, root: str, seed: int = 2024) -> DataFrame:
+    """Synthetic general-health answers, as many in every state as the survey has."""
+    return synthesize_answers(fit_genhlth_multinomial(spark, root), "_STATE", seed)

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from almanac.plans.ingest import road_graph_query
 from almanac.plans import roads
 from almanac.plans.ingest import ROAD_GRAPH_SQL
 from oracle import assert_same, duckdb_frame
@@ -222,14 +223,33 @@ def test_hub_max_flow_matches_edmonds_karp(spark, small, arcs):
         assert value == round(_edmonds_karp(arcs, 7, sink))
 
 
-@pytest.mark.parametrize("demands,arcs_in,expected", [
-    ([(1, 1), (2, 2), (3, 3)], [(0, 2, 3), (0, 1, 3), (1, 2, 2), (2, 3, 4)],
-     {(0, 1): 3.0, (0, 2): 3.0, (1, 2): 2.0, (2, 3): 3.0}),
-    ([(1, 3), (2, 2), (3, 3)], [(0, 2, 5), (0, 1, 2), (1, 2, 2), (2, 3, 4)], {}),
-    ([(1, 1), (2, 2), (3, 3)], [(0, 2, 8), (2, 1, 3), (2, 3, 4)], {(0, 2): 6.0, (2, 1): 1.0, (2, 3): 3.0}),
-])
-def test_route_demand_small_cases(spark, demands, arcs_in, expected):
-    e = spark.createDataFrame(arcs_in, "src long, dst long, capacity int")
-    d = spark.createDataFrame(demands, "vertex long, demand int")
-    got = {(r.src, r.dst): r.flow for r in roads.route_demand(e, d, 0).collect()}
-    assert got == expected
+def test_route_demand_fills_every_order(spark):
+    # Made-up roads: two ways from depot 1 to 4, and a dead end at 5.
+    arcs = [(1, 2, 3), (2, 4, 3), (1, 3, 2), (3, 4, 4), (4, 5, 1), (3, 2, 9)]
+    roads_in = spark.createDataFrame(arcs, "src long, dst long, capacity int")
+
+    def route(demands):
+        return roads.route_demand(roads_in, spark.createDataFrame(demands, "vertex long, demand int"), 1).collect()
+
+    flows = {(r.src, r.dst): r.flow for r in route([(4, 4), (5, 1)])}
+    assert flows.keys() == {(a, b) for a, b, _ in arcs}
+    net = {v: sum(f for (_, d), f in flows.items() if d == v) - sum(f for (s, _), f in flows.items() if s == v)
+           for v in range(1, 6)}
+    assert net == pytest.approx({1: -5, 2: 0, 3: 0, 4: 4, 5: 1}, abs=1e-6)
+    assert all(-1e-9 <= flows[a, b] <= c + 1e-9 for a, b, c in arcs)
+    assert route([(5, 2)]) == []
+    assert route([(2, 1), (77, 1)]) == []
+    assert {r.flow for r in route([(1, 6)])} == {0.0}
+
+
+def test_courier_flow_covers_all_roads(spark, small):
+    graph = {(r.src, r.dst): r.capacity for r in road_graph_query(spark, small).collect()}
+    rows = roads.courier_flow(spark, small).collect()
+    assert not rows or {(r.src, r.dst) for r in rows} == set(graph)
+    assert all(0 <= r.flow <= graph[r.src, r.dst] + 1e-6 for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_road_detours(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert assert_same(roads.road_detours(spark, root), roads.ROAD_DETOURS_SQL, root)
