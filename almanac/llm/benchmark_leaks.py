@@ -34,18 +34,30 @@ VERIFIED_SHARE = 0.5
 RUN_WORDS = 5
 #: One index holds at most so many bytes of items; a larger benchmark takes several passes.
 INDEX_BYTES = 16 << 20
+#: Sums of block maxima that are held at once, roughly.
+CELLS = 1 << 22
 
 LEAK = "doc_id long, item_id long, score double, question_share double, answer_share double, first_word long, last_word long"
 
 
 @dataclass
 class ItemIndex:
-    """Contributions of each term to each item, block maxima, thresholds and the items' word runs."""
+    """Postings by term and block of items, the items' thresholds and their word runs.
+
+    Items are in order of their thresholds, so those of a block are alike and
+    its lowest threshold prunes well.  Term ``t`` has the entries from
+    ``term_first[t]`` on, one for each block it occurs in; entry ``e`` has the
+    postings from ``entry_first[e]`` on, one for each item.
+    """
 
     item_ids: np.ndarray
     terms: np.ndarray
+    term_first: np.ndarray
+    entry_block: np.ndarray
+    entry_gain: np.ndarray
+    entry_first: np.ndarray
+    place: np.ndarray
     gains: np.ndarray
-    block_gains: np.ndarray
     thresholds: np.ndarray
     runs: list[tuple[np.ndarray, np.ndarray]]
     longest: int
@@ -65,75 +77,112 @@ def build_index(item_ids: list[int], texts: list[str]) -> ItemIndex:
     data, bounds = text_bytes(pa.array(texts, pa.string()))
     starts, first = word_spans(data, bounds)
     hashes = word_hashes(data, starts)
-    words = [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-    kept = [k for k, w in enumerate(words) if len(w)]
-    words, ids = [words[k] for k in kept], np.array([item_ids[k] for k in kept], dtype=np.int64)
-    terms = np.unique(np.concatenate([*words, np.zeros(0, dtype=np.uint64)]))
-    tf = np.zeros((len(terms), len(ids)), dtype=np.float32)
-    for k, w in enumerate(words):
-        np.add.at(tf[:, k], np.searchsorted(terms, w), 1)
-    size = np.array([len(w) for w in words])
-    df = (tf > 0).sum(axis=1, keepdims=True)
-    idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5))
-    gains = (idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size / max(1, size.mean() if len(size) else 1)))).astype(np.float32)
-    blocks = np.arange(0, len(ids), BLOCK_ITEMS)
-    maxima = np.maximum.reduceat(gains, blocks, axis=1) if len(ids) else gains
+    kept = np.flatnonzero(np.diff(first))
+    size = np.diff(first)[kept]
+    terms, term = np.unique(hashes, return_inverse=True)
+    pairs, tf = np.unique(term * len(kept) + np.repeat(np.arange(len(kept)), size), return_counts=True)
+    term, item = pairs // max(1, len(kept)), pairs % max(1, len(kept))
+    df = np.bincount(term, minlength=len(terms))[term]
+    idf = np.log1p((len(kept) - df + 0.5) / (df + 0.5))
+    gains = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[item] / max(1, size.mean() if len(size) else 1)))
+    thresholds = CANDIDATE_SHARE * np.bincount(item, gains, len(kept))
+    by_threshold = np.argsort(thresholds, kind="stable")
+    place = np.argsort(by_threshold)[item]
+    order = np.lexsort((place, term))
+    term, place, gains = term[order], place[order], gains[order]
+    block = place // BLOCK_ITEMS
+    entry_first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
     halves = []
-    for w in words:
+    for k in kept[by_threshold]:
+        w = hashes[first[k]:first[k + 1]]
         middle = len(w) // 2
         halves.append((np.unique(_runs(w[:middle] if middle else w)), np.unique(_runs(w[middle:]))))
-    return ItemIndex(ids, terms, gains, maxima, CANDIDATE_SHARE * gains.sum(axis=0), halves, int(size.max(initial=0)))
+    return ItemIndex(
+        np.array(item_ids, dtype=np.int64)[kept][by_threshold], terms,
+        np.searchsorted(term[entry_first], np.arange(len(terms) + 1)), block[entry_first],
+        np.maximum.reduceat(gains, entry_first) if len(gains) else gains, np.append(entry_first, len(gains)),
+        place, gains, thresholds[by_threshold], halves, int(size.max(initial=0)))
+
 
+def _spread(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of the chosen groups, and how many each has; group g has ``first[g]`` to ``first[g + 1]``."""
+    counts = first[chosen + 1] - first[chosen]
+    return np.repeat(first[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()), counts
 
-def search_text(index: ItemIndex, words: np.ndarray) -> list[tuple]:
-    """Verified items of one text: item, best passage score, shares found, and the words they span."""
+
+def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> dict[int, dict[int, float]]:
+    """For each text with candidates, its items and their best passage score.
+
+    ``words`` are the hashes of all texts and ``first`` tells where each text
+    begins.  Passages are twice as long as the longest item and begin every
+    half passage; a term counts once in each.
+    """
     at = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
     known = np.flatnonzero(index.terms[at] == words)
-    if not len(known):
-        return []
-    step = index.longest
-    # Passages of twice the longest item, starting every ``step`` words; a term counts once in each.
-    half = known // step
-    passage = np.concatenate([half, half[half > 0] - 1])
-    term = np.concatenate([at[known], at[known[half > 0]]])
-    pairs = np.unique(passage * len(index.terms) + term)
+    row = np.searchsorted(first, known, "right") - 1
+    half = (known - first[row]) // index.longest
+    opening = np.concatenate([[0], np.cumsum(np.diff(first) // index.longest + 1)])
+    passage, again = opening[row] + half, half > 0
+    pairs = np.sort(np.concatenate([passage, passage[again] - 1]) * len(index.terms)
+                    + np.concatenate([at[known], at[known[again]]]))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     passage, term = pairs // len(index.terms), pairs % len(index.terms)
-    first = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-    bound = np.add.reduceat(index.block_gains[term], first, axis=0)
-    least = np.minimum.reduceat(index.thresholds, np.arange(0, len(index.item_ids), BLOCK_ITEMS))
-    best: dict[int, float] = {}
-    ends = np.append(first[1:], len(term))
-    for p, block in zip(*np.nonzero(bound >= least - 1e-3), strict=True):
-        items = slice(block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS)
-        scores = index.gains[term[first[p]:ends[p]], items].sum(axis=0)
-        for k in np.flatnonzero(scores >= index.thresholds[items] - 1e-3):
-            item = int(block) * BLOCK_ITEMS + int(k)
-            best[item] = max(best.get(item, 0.0), float(scores[k]))
-    if not best:
-        return []
+    limits = np.full((-(-len(index.item_ids) // BLOCK_ITEMS), BLOCK_ITEMS), np.inf)
+    limits.ravel()[:len(index.item_ids)] = index.thresholds - 1e-3
+    blocks, least = len(limits), limits.min(axis=1)
+    found: dict[int, dict[int, float]] = {}
+    step = max(1, CELLS // (blocks * index.longest))
+    begin = 0
+    while begin < len(passage):
+        end = int(np.searchsorted(passage, passage[begin] + step))
+        entry, counts = _spread(index.term_first, term[begin:end])
+        cell = np.repeat(passage[begin:end] - passage[begin], counts) * blocks + index.entry_block[entry]
+        bound = np.bincount(cell, index.entry_gain[entry], step * blocks).reshape(step, blocks)
+        open_cells = np.flatnonzero(bound >= least)
+        slot = np.full(step * blocks, -1)
+        slot[open_cells] = np.arange(len(open_cells))
+        slot = slot[cell]
+        posting, counts = _spread(index.entry_first, entry[slot >= 0])
+        scores = np.bincount(np.repeat(slot[slot >= 0], counts) * BLOCK_ITEMS + index.place[posting] % BLOCK_ITEMS,
+                             index.gains[posting], len(open_cells) * BLOCK_ITEMS).reshape(-1, BLOCK_ITEMS)
+        hit, item = np.nonzero(scores >= limits[open_cells % blocks])
+        rows = np.searchsorted(opening, passage[begin] + open_cells[hit] // blocks, "right") - 1
+        for r, k, score in zip(rows.tolist(), (open_cells[hit] % blocks * BLOCK_ITEMS + item).tolist(),
+                               scores[hit, item].tolist(), strict=True):
+            best = found.setdefault(r, {})
+            best[k] = max(best.get(k, 0.0), score)
+        begin = end
+    return found
+
+
+def verify(index: ItemIndex, words: np.ndarray, best: dict[int, float]) -> list[tuple]:
+    """Those candidates that a text contains: item, best passage score, shares found, and the words they span."""
     runs, found = _runs(words), []
-    for item, score in sorted(best.items()):
+    for item, score in best.items():
         question, answer = index.runs[item]
         shares = [float(np.isin(part, runs).mean()) for part in (question, answer)]
         if min(shares) >= VERIFIED_SHARE:
             places = np.flatnonzero(np.isin(runs, np.concatenate([question, answer])))
             found.append((int(index.item_ids[item]), score, *shares, int(places[0]),
                           int(places[-1]) + min(RUN_WORDS, len(words)) - 1))
-    return found
+    return sorted(found)
 
 
 def _search(index: ItemIndex):
+    names, types = zip(*[field.split() for field in LEAK.split(", ")], strict=True)
+    types = [pa.float64() if t == "double" else pa.int64() for t in types]
+
     def search(batches):
         for part in slices(batches):
             data, bounds = text_bytes(part["text"])
             starts, first = word_spans(data, bounds)
             hashes, rows = word_hashes(data, starts), []
-            for doc_id, a, b in zip(part["doc_id"].to_pylist(), first[:-1], first[1:], strict=True):
-                rows += [(doc_id, *leak) for leak in search_text(index, hashes[a:b])]
-            names = [field.split()[0] for field in LEAK.split(", ")]
-            types = [pa.float64() if field.endswith("double") else pa.int64() for field in LEAK.split(", ")]
+            for r, best in sorted(retrieve(index, hashes, first).items()):
+                doc_id = part["doc_id"][r].as_py()
+                rows += [(doc_id, *leak) for leak in verify(index, hashes[first[r]:first[r + 1]], best)]
             columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             names=list(names))
     return search
 
 
