@@ -1,25 +1,23 @@
 """Maximum flow on edge tables by synchronous push-relabel rounds.
 
 Several independent problems (same graph, different source or sink) run in
-the same rounds: every table carries a ``problem`` key.
+the same rounds: every table carries a ``problem`` key.  Capacities and flows
+are whole units.
 
 Representation: each unordered vertex pair {a, b} (a < b) is one row with
 the capacities of both directions and the net flow ``g`` from a to b, so the
 residual capacities are ``cab - g`` and ``cba + g``.  A vertex row holds its
-height ``h`` and excess ``e``.
+height ``h`` and excess ``e``; ``fixed`` marks the source and the sink.
 
 One round (a "pulse", Goldberg and Tarjan 1988): every active vertex pushes
-along its admissible arcs (residual > 0 and one level lower).  Instead of
-pushing arc by arc, which would need an ordered window over each vertex's
-arcs, a vertex shares its excess over all admissible arcs in proportion to
-their residuals: it pushes min(1, excess / admissible total) of every
-admissible residual, so it either empties its excess or saturates every
-admissible arc -- the same two outcomes as a sequential discharge, computed
-with one grouped sum.  A vertex that still holds excess after saturating its
-arcs is relabelled to one above its lowest residual neighbour.  Periodic
-global relabelling (a breadth-first search over residual arcs) keeps the
-heights exact distances; between them the gap heuristic lifts vertices cut
-off from the sink straight to height n.
+along its admissible arcs (residual > 0 and one level lower), filling one
+after the other until its excess is spent.  How much the arcs before one can
+take is a running sum; it is kept per part of a vertex's arcs and then over
+the parts, so the many arcs of a hub are spread over tasks.  A vertex that
+still holds excess after filling its arcs is relabelled to one above its
+lowest residual neighbour.  Periodic global relabelling (a breadth-first
+search over residual arcs) keeps the heights exact distances; between them
+the gap heuristic lifts vertices cut off from the sink straight to height n.
 
 Phase 1 stops when no vertex below height n holds excess; the sink's excess
 is then the maximum flow value.  Phase 2 (only when a valid flow is needed)
@@ -28,33 +26,33 @@ returns stranded excess to the source.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.operators.graph import cut_lineage, expand_levels
+from almanac.operators.graph import RoundState, cut_lineage, expand_levels
 
-EPS = 1e-9
-MAX_PULSES = 100_000
 RELABEL_EVERY = 16
+#: Parts into which a vertex's arcs are split for the running sum.
+ARC_PARTS = 64
 
 
 def _pairs(arcs: DataFrame) -> DataFrame:
     """(problem, a, b, cab, cba, g=0) from directed arcs (problem, src, dst, capacity)."""
-    a = F.least("src", "dst")
-    b = F.greatest("src", "dst")
+    forward = F.col("src") < F.col("dst")
+    capacity = F.col("capacity").cast("long")
     return (arcs.where(F.col("src") != F.col("dst"))
-            .groupBy("problem", a.alias("a"), b.alias("b"))
-            .agg(F.sum(F.when(F.col("src") < F.col("dst"), F.col("capacity").cast("double"))
-                       .otherwise(0.0)).alias("cab"),
-                 F.sum(F.when(F.col("src") > F.col("dst"), F.col("capacity").cast("double"))
-                       .otherwise(0.0)).alias("cba"))
-            .withColumn("g", F.lit(0.0)))
+            .groupBy("problem", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+            .agg(F.sum(F.when(forward, capacity).otherwise(0)).alias("cab"),
+                 F.sum(F.when(~forward, capacity).otherwise(0)).alias("cba"))
+            .withColumn("g", F.lit(0).cast("long")))
 
 
 def _residual_arcs(pairs: DataFrame) -> DataFrame:
     """Directed residual arcs (problem, u, v) with positive residual capacity."""
-    ab = pairs.where(F.col("cab") - F.col("g") > EPS).select("problem", F.col("a").alias("u"), F.col("b").alias("v"))
-    ba = pairs.where(F.col("cba") + F.col("g") > EPS).select("problem", F.col("b").alias("u"), F.col("a").alias("v"))
+    ab = pairs.where("cab > g").select("problem", F.col("a").alias("u"), F.col("b").alias("v"))
+    ba = pairs.where("cba + g > 0").select("problem", F.col("b").alias("u"), F.col("a").alias("v"))
     return ab.unionByName(ba)
 
 
@@ -70,82 +68,64 @@ def _distances_to(pairs: DataFrame, targets: DataFrame) -> DataFrame:
     return expand_levels(start, step, ["problem", "id"])
 
 
-def _global_relabel(vertices: DataFrame, pairs: DataFrame, problems: DataFrame, n: int,
-                    phase: int) -> DataFrame:
+def _global_relabel(vertices: DataFrame, pairs: DataFrame, problems: DataFrame, n: int, phase: int) -> DataFrame:
     """Exact heights: distance to the sink (phase 1) or n + distance to the source (phase 2)."""
-    if phase == 1:
-        dist = _distances_to(pairs, problems.select("problem", F.col("sink").alias("target")))
-        far = F.lit(n)
-        h = F.coalesce(F.col("d"), far)
-    else:
-        dist = _distances_to(pairs, problems.select("problem", F.col("source").alias("target")))
-        h = F.coalesce(F.col("d") + n, F.lit(2 * n))
-    roles = problems.select("problem", "source", "sink")
-    out = (vertices.drop("h").join(dist, ["problem", "id"], "left").join(roles, "problem")
-           .withColumn("h", F.when(F.col("id") == F.col("source"), F.lit(n))
-                       .when(F.col("id") == F.col("sink"), F.lit(0)).otherwise(h))
-           .select("problem", "id", "h", "e"))
-    return cut_lineage(out)
-
-
-def _active(h: Column, e: Column, is_terminal: Column, n: int, phase: int) -> Column:
-    base = (e > EPS) & ~is_terminal
-    return base & (h < n) if phase == 1 else base
-
-
-def _pulse(vertices: DataFrame, pairs: DataFrame, problems: DataFrame, n: int, phase: int):
+    target, base = ("sink", 0) if phase == 1 else ("source", n)
+    dist = _distances_to(pairs, problems.select("problem", F.col(target).alias("target")))
+    return (vertices.drop("h").join(dist, ["problem", "id"], "left")
+            .join(problems.select("problem", "source", "sink"), "problem")
+            .select("problem", "id", F.when(F.col("id") == F.col("source"), F.lit(n))
+                    .when(F.col("id") == F.col("sink"), F.lit(0))
+                    .otherwise(F.coalesce(F.col("d") + base, F.lit(n + base))).alias("h"), "e", "fixed"))
+
+
+def _active(n: int, phase: int) -> Column:
+    """Whether a vertex still has excess to move in this phase."""
+    holds = (F.col("e") > 0) & ~F.col("fixed")
+    return holds & (F.col("h") < n) if phase == 1 else holds
+
+
+def _pushes(arcs: DataFrame) -> DataFrame:
+    """(problem, a, b, d): what each admissible arc (problem, a, b, u, r, e) takes of u's excess, signed a to b."""
+    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(ARC_PARTS)))
+    parts = arcs.groupBy("problem", "u", "part").agg(F.sum("r").alias("total"))
+    earlier = parts.select("problem", "u", "part", (
+        F.sum("total").over(Window.partitionBy("problem", "u").orderBy("part")) - F.col("total")).alias("earlier"))
+    within = F.sum("r").over(Window.partitionBy("problem", "u", "part").orderBy("a", "b")) - F.col("r")
+    left = F.col("e") - F.col("earlier") - F.col("within")
+    return (arcs.withColumn("within", within).join(earlier, ["problem", "u", "part"]).where(left > 0)
+            .select("problem", "a", "b", (F.least("r", left) * F.when(F.col("u") == F.col("a"), 1).otherwise(-1)).alias("d")))
+
+
+def _pulse(vertices: DataFrame, pairs: DataFrame, n: int, phase: int, state: RoundState):
     """One synchronous push-and-relabel round; returns the new (vertices, pairs)."""
-    roles = problems.select("problem", "source", "sink")
-    v = vertices.join(roles, "problem").withColumn(
-        "act", _active(F.col("h"), F.col("e"), (F.col("id") == F.col("source")) | (F.col("id") == F.col("sink")),
-                       n, phase))
-    va = v.select("problem", F.col("id").alias("a"), F.col("h").alias("ha"), F.col("act").alias("act_a"))
-    vb = v.select("problem", F.col("id").alias("b"), F.col("h").alias("hb"), F.col("act").alias("act_b"))
-    persisted = []
-    x = pairs.join(va, ["problem", "a"]).join(vb, ["problem", "b"])
-    rab, rba = F.col("cab") - F.col("g"), F.col("cba") + F.col("g")
-    x = (x.withColumn("adm_ab", F.col("act_a") & (rab > EPS) & (F.col("ha") == F.col("hb") + 1))
-         .withColumn("adm_ba", F.col("act_b") & (rba > EPS) & (F.col("hb") == F.col("ha") + 1)))
-    x = x.persist()
-    persisted.append(x)
-    offered = (x.where("adm_ab").select("problem", F.col("a").alias("id"), rab.alias("r"))
-               .unionByName(x.where("adm_ba").select("problem", F.col("b").alias("id"), rba.alias("r")))
-               .groupBy("problem", "id").agg(F.sum("r").alias("adm")))
-    share = (v.join(offered, ["problem", "id"], "left")
-             .select("problem", "id", F.when(F.col("act") & (F.col("adm") > 0),
-                                             F.least(F.lit(1.0), F.col("e") / F.col("adm")))
-                     .otherwise(0.0).alias("phi")))
-    pa = share.select("problem", F.col("id").alias("a"), F.col("phi").alias("phi_a"))
-    pb = share.select("problem", F.col("id").alias("b"), F.col("phi").alias("phi_b"))
-    x = x.join(pa, ["problem", "a"], "left").join(pb, ["problem", "b"], "left")
-    push_ab = F.when(F.col("adm_ab"), rab * F.col("phi_a")).otherwise(0.0)
-    push_ba = F.when(F.col("adm_ba"), rba * F.col("phi_b")).otherwise(0.0)
-    x = x.withColumn("pab", push_ab).withColumn("pba", push_ba)
-    x = x.withColumn("g2", F.col("g") + F.col("pab") - F.col("pba")).persist()
-    persisted.append(x)
-    new_pairs = x.select("problem", "a", "b", "cab", "cba", F.col("g2").alias("g"))
-    # Net excess change and the lowest residual neighbour after the pushes.
-    r2ab, r2ba = F.col("cab") - F.col("g2"), F.col("cba") + F.col("g2")
-    delta = (x.select("problem", F.col("a").alias("id"), (F.col("pba") - F.col("pab")).alias("d"),
-                      F.when(r2ab > EPS, F.col("hb")).alias("nh"))
-             .unionByName(x.select("problem", F.col("b").alias("id"), (F.col("pab") - F.col("pba")).alias("d"),
-                                   F.when(r2ba > EPS, F.col("ha")).alias("nh")))
-             .groupBy("problem", "id").agg(F.sum("d").alias("d"), F.min("nh").alias("nh")))
-    joined = v.join(offered, ["problem", "id"], "left").join(delta, ["problem", "id"], "left")
-    leftover = F.col("act") & (F.col("e") > F.coalesce(F.col("adm"), F.lit(0.0)) + EPS)
-    new_h = F.when(leftover, F.coalesce(F.col("nh") + 1, F.lit(2 * n))).otherwise(F.col("h"))
-    new_v = joined.select("problem", "id", new_h.cast("int").alias("h"),
-                          (F.col("e") + F.coalesce(F.col("d"), F.lit(0.0))).alias("e")).persist()
-    persisted.append(new_v)
-    if phase == 1:
-        new_v = _gap_relabel(new_v, problems, n)
-    out = cut_lineage(new_v), cut_lineage(new_pairs)
-    for frame in persisted:
-        frame.unpersist()
-    return out
-
-
-def _gap_relabel(vertices: DataFrame, problems: DataFrame, n: int) -> DataFrame:
+    ends = vertices.select("problem", "id", "h", F.when(_active(n, phase), F.col("e")).otherwise(0).alias("e"))
+    x = (pairs.select("problem", "a", "b", "cab", "cba", "g")
+         .join(ends.withColumnsRenamed({"id": "a", "h": "ha", "e": "ea"}), ["problem", "a"])
+         .join(ends.withColumnsRenamed({"id": "b", "h": "hb", "e": "eb"}), ["problem", "b"])).persist()
+    down = x.where("ea > 0 and cab > g and ha = hb + 1").select(
+        "problem", "a", "b", F.col("a").alias("u"), (F.col("cab") - F.col("g")).alias("r"), F.col("ea").alias("e"))
+    up = x.where("eb > 0 and cba + g > 0 and hb = ha + 1").select(
+        "problem", "a", "b", F.col("b").alias("u"), (F.col("cba") + F.col("g")).alias("r"), F.col("eb").alias("e"))
+    moved = x.join(_pushes(down.unionByName(up)), ["problem", "a", "b"], "left").withColumn("d", F.coalesce("d", F.lit(0)))
+    pairs, _ = state.keep(moved.select("problem", "a", "b", "cab", "cba", (F.col("g") + F.col("d")).alias("g"), "d", "ha", "hb"))
+    x.unpersist()
+    # What each vertex gains and gives, and its lowest residual neighbour after the pushes.
+    sides = (pairs.select("problem", F.col("a").alias("id"), (-F.col("d")).alias("d"),
+                          F.when(F.col("cab") > F.col("g"), F.col("hb")).alias("low"))
+             .unionByName(pairs.select("problem", F.col("b").alias("id"), "d",
+                                       F.when(F.col("cba") + F.col("g") > 0, F.col("ha")).alias("low"))))
+    change = sides.groupBy("problem", "id").agg(
+        F.sum("d").alias("gain"), F.sum(F.greatest(-F.col("d"), F.lit(0))).alias("given"), F.min("low").alias("low"))
+    stuck = _active(n, phase) & (F.col("e") > F.coalesce("given", F.lit(0)))
+    vertices = vertices.join(change, ["problem", "id"], "left").select(
+        "problem", "id", F.when(stuck, F.coalesce(F.col("low") + 1, F.lit(2 * n))).otherwise(F.col("h")).alias("h"),
+        (F.col("e") + F.coalesce("gain", F.lit(0))).alias("e"), "fixed")
+    vertices, _ = state.keep(vertices)
+    return (_gap_relabel(vertices, n) if phase == 1 else vertices), pairs
+
+
+def _gap_relabel(vertices: DataFrame, n: int) -> DataFrame:
     """Gap heuristic: if no vertex sits at height k, nothing above k (and below n)
     can reach the sink any more, so those vertices are lifted to n at once.
 
@@ -153,67 +133,51 @@ def _gap_relabel(vertices: DataFrame, problems: DataFrame, n: int) -> DataFrame:
     below n), so the window that finds the first gap runs over heights, not
     vertices.
     """
-    roles = problems.select("problem", "source")
-    inner = vertices.join(roles, "problem").where((F.col("id") != F.col("source")) & (F.col("h") < n))
-    heights = inner.select("problem", "h").distinct()
-    w = Window.partitionBy("problem").orderBy("h")
-    gaps = (heights.withColumn("prev", F.lag("h").over(w))
-            .where(F.col("prev").isNotNull() & (F.col("h") > F.col("prev") + 1))
-            .groupBy("problem").agg(F.min(F.col("prev") + 1).alias("gap")))
-    lifted = F.when(F.col("gap").isNotNull() & (F.col("h") > F.col("gap")) & (F.col("h") < n), F.lit(n)) \
-        .otherwise(F.col("h"))
-    return vertices.join(gaps, "problem", "left").select("problem", "id", lifted.cast("int").alias("h"), "e")
-
-
-def _count_active(vertices: DataFrame, problems: DataFrame, n: int, phase: int) -> int:
-    v = vertices.join(problems.select("problem", "source", "sink"), "problem")
-    act = _active(F.col("h"), F.col("e"), (F.col("id") == F.col("source")) | (F.col("id") == F.col("sink")),
-                  n, phase)
-    return v.where(act).count()
+    heights = vertices.where(F.col("h") < n).select("problem", "h").distinct()
+    before = F.lag("h").over(Window.partitionBy("problem").orderBy("h"))
+    gaps = (heights.withColumn("before", before).where("h > before + 1")
+            .groupBy("problem").agg(F.min("before").alias("gap")))
+    cut_off = (F.col("h") > F.col("gap")) & (F.col("h") < n)
+    return vertices.join(gaps, "problem", "left").select(
+        "problem", "id", F.when(cut_off, F.lit(n)).otherwise(F.col("h")).alias("h"), "e", "fixed")
 
 
 def push_relabel(arcs: DataFrame, problems: DataFrame, complete_flow: bool = False):
     """Maximum flow for every problem (problem, source, sink) over arcs (problem, src, dst, capacity).
 
-    Returns (values, pairs): values is (problem, max_flow) with the flow value
-    as a double; pairs holds the net flow ``g`` of every vertex pair, a valid
-    flow when ``complete_flow`` is set (otherwise a maximum preflow).
+    Returns (values, pairs): values is (problem, max_flow); pairs holds the
+    net flow ``g`` of every vertex pair, a valid flow when ``complete_flow``
+    is set (otherwise a maximum preflow).  Capacities are whole numbers, and
+    so are all flows.
     """
-    pairs = cut_lineage(_pairs(arcs))
-    ids = (pairs.select("problem", F.col("a").alias("id"))
-           .unionByName(pairs.select("problem", F.col("b").alias("id")))
-           .unionByName(problems.select("problem", F.col("source").alias("id")))
-           .unionByName(problems.select("problem", F.col("sink").alias("id"))).distinct())
-    n = max(ids.groupBy("problem").count().agg(F.max("count")).first()[0] or 1, 2)
-    # Saturate every arc out of the source.
-    src = problems.select("problem", "source")
-    pairs = pairs.join(src, "problem").withColumn(
-        "g", F.when(F.col("a") == F.col("source"), F.col("cab"))
-        .when(F.col("b") == F.col("source"), -F.col("cba")).otherwise(F.col("g"))).drop("source")
-    pairs = cut_lineage(pairs)
-    gain = (pairs.select("problem", F.col("b").alias("id"), F.col("g").alias("d"))
-            .unionByName(pairs.select("problem", F.col("a").alias("id"), (-F.col("g")).alias("d")))
-            .groupBy("problem", "id").agg(F.sum("d").alias("e")))
-    vertices = ids.join(gain, ["problem", "id"], "left").select(
-        "problem", "id", F.lit(0).alias("h"), F.coalesce("e", F.lit(0.0)).alias("e"))
+    state = RoundState(hold=4)
+    # Every arc out of the source starts full.
+    full = F.when(F.col("a") == F.col("source"), F.col("cab")).when(F.col("b") == F.col("source"), -F.col("cba"))
+    pairs, _ = state.keep(_pairs(arcs).join(problems.select("problem", "source"), "problem")
+                          .withColumn("g", F.coalesce(full, "g")).drop("source"))
+    gains = (pairs.select("problem", F.col("b").alias("id"), F.col("g").alias("e"))
+             .unionByName(pairs.select("problem", F.col("a").alias("id"), (-F.col("g")).alias("e")))
+             .unionByName(problems.select("problem", F.explode(F.array("source", "sink")).alias("id"),
+                                          F.lit(0).cast("long").alias("e"))))
+    vertices, _ = state.keep(
+        gains.groupBy("problem", "id").agg(F.sum("e").alias("e")).join(problems, "problem")
+        .select("problem", "id", F.lit(0).alias("h"), "e", F.col("id").isin(F.col("source"), F.col("sink")).alias("fixed")))
+    n = max(vertices.groupBy("problem").count().agg(F.max("count")).first()[0] or 1, 2)
     for phase in ((1, 2) if complete_flow else (1,)):
-        vertices = _global_relabel(vertices, pairs, problems, n, phase)
-        for pulse in range(MAX_PULSES):
-            if _count_active(vertices, problems, n, phase) == 0:
+        vertices, _ = state.keep(_global_relabel(vertices, pairs, problems, n, phase))
+        for pulse in count(1):
+            if vertices.where(_active(n, phase)).isEmpty():
                 break
-            vertices, pairs = _pulse(vertices, pairs, problems, n, phase)
-            if (pulse + 1) % RELABEL_EVERY == 0:
-                vertices = _global_relabel(vertices, pairs, problems, n, phase)
-        else:
-            raise RuntimeError("push-relabel did not finish")
-    values = (vertices.join(problems.select("problem", "sink"), "problem")
-              .where(F.col("id") == F.col("sink")).select("problem", F.col("e").alias("max_flow")))
+            vertices, pairs = _pulse(vertices, pairs, n, phase, state)
+            if pulse % RELABEL_EVERY == 0:
+                vertices, _ = state.keep(_global_relabel(vertices, pairs, problems, n, phase))
+    values = (vertices.join(problems.select("problem", F.col("sink").alias("id")), ["problem", "id"])
+              .select("problem", F.col("e").alias("max_flow")))
     return values, pairs
 
 
-def arc_flows(pairs: DataFrame, digits: int = 9) -> DataFrame:
+def arc_flows(pairs: DataFrame) -> DataFrame:
     """Positive net flows as directed arcs (problem, src, dst, flow)."""
-    g = F.round(F.col("g"), digits)
-    ab = pairs.where(g > 0).select("problem", F.col("a").alias("src"), F.col("b").alias("dst"), g.alias("flow"))
-    ba = pairs.where(g < 0).select("problem", F.col("b").alias("src"), F.col("a").alias("dst"), (-g).alias("flow"))
+    ab = pairs.where("g > 0").select("problem", F.col("a").alias("src"), F.col("b").alias("dst"), F.col("g").alias("flow"))
+    ba = pairs.where("g < 0").select("problem", F.col("b").alias("src"), F.col("a").alias("dst"), (-F.col("g")).alias("flow"))
     return ab.unionByName(ba)

@@ -98,32 +98,39 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+#: Level tables are merged whenever so many of one size have come together.
+MERGE_TABLES = 8
+
+
 def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
     """Breadth-first expansion by levels.
 
     ``start`` holds level 0; ``step(frontier, level)`` proposes the rows of
     the next level.  Proposals whose ``key`` was already reached are dropped
-    with an anti join against the union of the written level tables, so
-    each level is written once and no plan refers to itself.
+    with an anti join against what was reached before.  Levels are merged
+    into larger tables as they pile up, so a search of any depth reads a few
+    tables per level and rewrites each row only a few times.
     """
     state = RoundState(hold=1_000_000)
-    first, _ = state.keep(start)
-    levels = [first]
-    frontier = first
+    frontier, _ = state.keep(start)
+    tiers = [[frontier]]
     for level in count(1):
-        seen = union_all([f.select(*key) for f in levels])
-        new, n = state.keep(step(frontier, level).join(seen, list(key), "left_anti"))
+        reached = [table for tier in tiers for table in tier]
+        seen = union_all([table.select(*key) for table in reached])
+        frontier, n = state.keep(step(frontier, level).join(seen, list(key), "left_anti"))
         if n == 0:
-            out = cut_lineage(union_all(levels))
+            out = cut_lineage(union_all(reached))
             state.release()
             return out
-        levels.append(new)
-        frontier = new
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two duplicate-free DataFrames with equal columns."""
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+        tiers[0].append(frontier)
+        for size in count():
+            if len(tiers[size]) < MERGE_TABLES:
+                break
+            merged, _ = state.keep(union_all(tiers[size]))
+            tiers[size] = []
+            if size + 1 == len(tiers):
+                tiers.append([])
+            tiers[size + 1].append(merged)
 
 
 # ---------------------------------------------------------------------------
@@ -315,37 +322,46 @@ def _backward_within_colour(label: DataFrame, arcs: DataFrame) -> DataFrame:
     return expand_levels(start, step, ["id"])
 
 
+def _within_cycles(arcs: DataFrame) -> DataFrame:
+    """The arcs left when vertices without an arc in, or without one out, are taken away until none is left."""
+    state = RoundState()
+    arcs, n = state.keep(arcs)
+    while True:
+        through = arcs.select(F.col("src").alias("id")).intersect(arcs.select(F.col("dst").alias("id")))
+        inner, m = state.keep(arcs.join(through.withColumnRenamed("id", "src"), "src", "left_semi")
+                              .join(through.withColumnRenamed("id", "dst"), "dst", "left_semi").select("src", "dst"))
+        if m == n:
+            out = cut_lineage(inner)
+            state.release()
+            return out
+        arcs, n = inner, m
+
+
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id of the vertex's strong component.
 
-    Each pass colours the remaining vertices with the smallest id that
-    reaches them, then keeps, per colour, the vertices that reach back to the
-    colour's root; those form the root's strong component (its smallest id
-    is the root).  Found components are removed and the pass repeats.
-    Vertices with no remaining in- or out-arc are singletons and are
-    removed first in each pass.
+    Vertices that dead ends leave on no cycle are components of their own and
+    are removed first.  Each pass then colours the remaining vertices with the
+    smallest id that reaches them and keeps, per colour, the vertices that
+    reach back to the colour's root; those form the root's strong component
+    (its smallest id is the root).  Found components are removed and the pass
+    repeats.
     """
     remaining = cut_lineage(vertices.select("id").distinct())
-    arcs = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    found = None
+    arcs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    found = []
     while True:
-        if remaining.isEmpty():
-            break
-        has_in = arcs.select(F.col("dst").alias("id")).distinct()
-        has_out = arcs.select(F.col("src").alias("id")).distinct()
-        core = remaining.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
-        singles = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("component"))
-        core = cut_lineage(core)
+        arcs = _within_cycles(arcs)
+        core = cut_lineage(arcs.select(F.col("src").alias("id")).distinct())
+        found.append(remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("component")))
+        if core.isEmpty():
+            return cut_lineage(union_all(found))
         label = _forward_min_label(core, arcs)
-        members = _backward_within_colour(label, arcs).select("id", F.col("colour").alias("component"))
-        done = cut_lineage(singles.unionByName(members))
-        found = done if found is None else cut_lineage(found.unionByName(done))
-        remaining = cut_lineage(remaining.join(done.select("id"), "id", "left_anti"))
-        arcs = cut_lineage(arcs.join(done.select(F.col("id").alias("src")), "src", "left_anti")
-                           .join(done.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    if found is None:
-        return vertices.select("id").distinct().withColumn("component", F.col("id")).limit(0)
-    return found
+        members = cut_lineage(_backward_within_colour(label, arcs).select("id", F.col("colour").alias("component")))
+        found.append(members)
+        remaining = cut_lineage(core.join(members, "id", "left_anti"))
+        arcs = (arcs.join(members.select(F.col("id").alias("src")), "src", "left_anti")
+                .join(members.select(F.col("id").alias("dst")), "dst", "left_anti"))
 
 
 def sources_frame(spark, ids: Sequence[int], vertices: DataFrame) -> DataFrame:
