@@ -592,55 +592,50 @@ FROM w GROUP BY station_id
 
 
 def seasonal_basis_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares fit of each station's highs to 1, cos and sin of the annual cycle.
+    """Least-squares fit of each station's highs to 1, cos and sin of the annual cycle."""
+    return fit_annual_cycle(readings(spark, root, ["TMAX"]))
 
-    The 3x3 normal equations are summed per station in one aggregate (so a
-    busy station is combined map-side like any other) and solved in closed
-    form with Cramer's rule.  Fewer than three distinct days, counted exactly
-    with a bitmap of day-of-year positions, or a vanishing determinant gives
-    NULL weights.
+
+def fit_annual_cycle(valid: DataFrame) -> DataFrame:
+    """Weights of 1, cos and sin of the annual cycle per station of (station_id, obs_date, value).
+
+    Readings are summed per station and day of the year first, which leaves
+    at most 366 rows a station.  The cycle is then turned to the station's
+    mean day and centred: on a record of a few days cos and sin are almost
+    constant, and only their differences from the mean tell them apart.
+    Fewer than three distinct days give NULL weights.
     """
-    valid = readings(spark, root, ["TMAX"])
-    doy = F.dayofyear("obs_date")
-    angle = 2 * math.pi * (doy - 1) / 365.25
-    f1, f2, y = F.cos(angle), F.sin(angle), F.col("value").cast("double")
-    basis = valid.select("station_id", doy.alias("doy"), f1.alias("f1"), f2.alias("f2"), y.alias("y"))
     c = F.col
-    sums = basis.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("bitmap_count(bitmap_construct_agg(bitmap_bit_position(doy)))").alias("days"),
-        F.sum("f1").alias("s1"), F.sum("f2").alias("s2"),
-        F.sum(c("f1") * c("f1")).alias("s11"), F.sum(c("f1") * c("f2")).alias("s12"),
-        F.sum(c("f2") * c("f2")).alias("s22"),
-        F.sum("y").alias("t0"), F.sum(c("f1") * c("y")).alias("t1"), F.sum(c("f2") * c("y")).alias("t2"),
-        F.sum(c("y") * c("y")).alias("yy"))
-    n = c("n").cast("double")
-    a = [[n, c("s1"), c("s2")], [c("s1"), c("s11"), c("s12")], [c("s2"), c("s12"), c("s22")]]
-    t = [c("t0"), c("t1"), c("t2")]
-
-    def det3(m):
-        return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1])
-                - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
-                + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
-
-    def replaced(col_index):
-        return [[t[r] if k == col_index else a[r][k] for k in range(3)] for r in range(3)]
-
-    det = det3(a)
-    scale = n * c("s11") * c("s22")
-    ok = (c("days") >= 3) & (F.abs(det) > F.lit(1e-12) * scale)
-    solved = sums.select(
-        "station_id", "n", "yy", "t0", "t1", "t2", "s1", "s2", "s11", "s12", "s22",
-        *[F.when(ok, det3(replaced(i)) / det).alias(f"b{i}") for i in range(3)])
-    b0, b1, b2 = c("b0"), c("b1"), c("b2")
-    # Residual sum of squares from the sums: y'y - 2 b'X'y + b'X'Xb.
-    sse = (c("yy") - 2 * (b0 * c("t0") + b1 * c("t1") + b2 * c("t2"))
-           + b0 * b0 * n + b1 * b1 * c("s11") + b2 * b2 * c("s22")
-           + 2 * (b0 * b1 * c("s1") + b0 * b2 * c("s2") + b1 * b2 * c("s12")))
-    return solved.select(
-        "station_id", "n", "b0", "b1", "b2",
-        F.sqrt(b1 * b1 + b2 * b2).alias("amplitude"),
-        F.when(b0.isNotNull(), F.sqrt(F.greatest(sse, F.lit(0.0)) / n)).alias("rmse"))
+    day = F.dayofyear("obs_date")
+    days = (valid.groupBy("station_id", day.alias("doy"))
+            .agg(F.count(F.lit(1)).cast("double").alias("w"), F.avg("value").alias("y"),
+                 F.coalesce(F.var_pop("value"), F.lit(0.0)).alias("spread")))
+    station = Window.partitionBy("station_id")
+
+    def mean(x):
+        return F.sum(c("w") * x).over(station) / F.sum("w").over(station)
+
+    angle = 2 * math.pi * (c("doy") - 1) / 365.25
+    turned = (days.withColumn("mid", F.atan2(mean(F.sin(angle)), mean(F.cos(angle)))).withColumn("turn", angle - c("mid"))
+              .withColumn("u", F.sin("turn")).withColumn("v", 2 * F.pow(F.sin(c("turn") / 2), 2)))
+    centred = turned.select("station_id", "w", "spread", "mid", "u", "v", "y",
+                            *[mean(c(x)).alias(f"{x}0") for x in "uvy"])
+    u, v, y = (c(x) - c(f"{x}0") for x in "uvy")
+    sums = centred.groupBy("station_id").agg(
+        F.sum("w").alias("n"), F.count("*").alias("days"), F.sum(c("w") * c("spread")).alias("within"),
+        *[F.first(x).alias(x) for x in ("mid", "u0", "v0", "y0")],
+        *[F.sum(c("w") * a * b).alias(name) for name, a, b in
+          [("uu", u, u), ("uv", u, v), ("vv", v, v), ("uy", u, y), ("vy", v, y), ("yy", y, y)]])
+    det = F.nullif(c("uu") * c("vv") - c("uv") * c("uv"), F.lit(0.0))
+    solved = sums.where("days >= 3").select(
+        "*", ((c("uy") * c("vv") - c("vy") * c("uv")) / det).alias("bu"), ((c("vy") * c("uu") - c("uy") * c("uv")) / det).alias("bv"))
+    weights = solved.select(
+        "station_id", (c("y0") - c("bu") * c("u0") - c("bv") * c("v0") + c("bv")).alias("b0"),
+        (-c("bu") * F.sin("mid") - c("bv") * F.cos("mid")).alias("b1"),
+        (c("bu") * F.cos("mid") - c("bv") * F.sin("mid")).alias("b2"),
+        F.sqrt(F.greatest(c("yy") - c("bu") * c("uy") - c("bv") * c("vy"), F.lit(0.0)) / c("n") + c("within") / c("n")).alias("rmse"))
+    return sums.select("station_id", c("n").cast("long").alias("n")).join(weights, "station_id", "left").select(
+        "station_id", "n", "b0", "b1", "b2", F.sqrt(c("b1") * c("b1") + c("b2") * c("b2")).alias("amplitude"), "rmse")
 
 
 # ---------------------------------------------------------------------------

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.operators import graph as g
+from almanac.operators import matrix
 from almanac.tables import read_table
 
 IDS = ["country_code", "country_name", "indicator_code", "indicator_name"]
@@ -69,28 +71,18 @@ WHERE g.rank <= 5
 """
 
 
-def matrix_entries(long: DataFrame, row: str, col: str, value: str) -> DataFrame:
-    """A sparse matrix as (i, j, v) entries, NULL values left out."""
-    return long.select(F.col(row).alias("i"), F.col(col).alias("j"), F.col(value).alias("v")) \
-        .where(F.col("v").isNotNull())
-
-
-def gram(entries: DataFrame) -> DataFrame:
-    """A times A-transpose of an entry table: (i_a, i_b, dot, common) over shared columns j."""
-    a = entries.select(F.col("i").alias("a"), "j", F.col("v").alias("va"))
-    b = entries.select(F.col("i").alias("b"), "j", F.col("v").alias("vb"))
-    return (a.join(b, "j").groupBy("a", "b")
-            .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).cast("int").alias("common")))
+def _indicator_matrix(spark: SparkSession, root: str, indicator: str) -> DataFrame:
+    """One indicator as a matrix of countries by years."""
+    panel = _panel(spark, root).where(F.col("indicator_code") == indicator).dropDuplicates(["country_code", "indicator_code"])
+    return matrix.entries(to_long(panel), "country_code", "year", "value")
 
 
 def country_growth_gram(spark: SparkSession, root: str) -> DataFrame:
     """For every pair of countries, the sum over shared years of their growth products."""
-    panel = _panel(spark, root).where(F.col("indicator_code") == GROWTH).dropDuplicates(
-        ["country_code", "indicator_code"])
-    entries = matrix_entries(to_long(panel), "country_code", "year", "value")
-    g = gram(entries)
-    return g.select(F.col("a").alias("country_a"), F.col("b").alias("country_b"), "dot",
-                    F.col("common").alias("common_years"))
+    growth = g.cut_lineage(_indicator_matrix(spark, root, GROWTH))
+    product = matrix.multiply(growth, matrix.transpose(growth), parts=16)
+    return product.select(F.col("i").alias("country_a"), F.col("j").alias("country_b"), F.col("v").alias("dot"),
+                          F.col("terms").alias("common_years"))
 
 
 COUNTRY_GROWTH_GRAM_SQL = """
@@ -141,3 +133,37 @@ SELECT m.*, m.mean_value - p.mean_value AS change
 FROM m LEFT JOIN m p ON p.country_code = m.country_code AND p.indicator_code = m.indicator_code
                     AND p.decade = m.decade - 10
 """
+
+
+def _lead(a: DataFrame) -> DataFrame:
+    """How far each entry lies above its column's mean."""
+    means = a.groupBy("j").agg(F.avg("v").alias("v"))
+    return matrix.subtract(a, a.select("i", "j").join(means, "j"))
+
+
+def enrolment_growth_lags(spark: SparkSession, root: str) -> DataFrame:
+    """Whether countries ahead in secondary enrolment in one year are ahead in growth in another.
+
+    For every pair of years: the mean over countries with both figures of
+    (enrolment above that year's mean) times (growth above that year's mean),
+    both as fractions, and the number of countries.
+    """
+    enrolment, growth = (matrix.scale(_lead(g.cut_lineage(_indicator_matrix(spark, root, code))), 0.01)
+                         for code in (ENROLMENT, GROWTH))
+    return matrix.multiply(matrix.transpose(enrolment), growth).select(
+        F.col("i").alias("enrolment_year"), F.col("j").alias("growth_year"), F.col("terms").alias("countries"),
+        (F.col("v") / F.col("terms")).alias("co_movement"))
+
+
+ENROLMENT_GROWTH_LAGS_SQL = """
+WITH l AS (
+  SELECT country_code, indicator_code, CAST(substr(col, 3) AS INTEGER) AS year, value
+  FROM (UNPIVOT (SELECT DISTINCT ON (country_code, indicator_code) * FROM gdp_wide)
+        ON COLUMNS('^yr[0-9]+$') INTO NAME col VALUE value) WHERE value IS NOT NULL),
+d AS (SELECT *, (value - avg(value) OVER (PARTITION BY indicator_code, year)) / 100 AS lead FROM l)
+SELECT e.year AS enrolment_year, w.year AS growth_year, CAST(count(*) AS INTEGER) AS countries,
+       avg(e.lead * w.lead) AS co_movement
+FROM d e JOIN d w ON w.country_code = e.country_code AND e.indicator_code = 'DEV.EDU.SECD'
+                 AND w.indicator_code = 'DEV.OUT.GRTH'
+GROUP BY e.year, w.year
+"""

@@ -127,16 +127,19 @@ def ddl(struct: T.StructType) -> str:
 
 
 def read_report(spark: SparkSession, path: str, schema: str | T.StructType, skip: int) -> DataFrame:
-    """A quoted CSV report whose first ``skip`` lines are a preamble.
+    """Quoted CSV reports whose first ``skip`` lines are a preamble.
 
-    The preamble is read once from the head of the file and its exact lines
-    are filtered out; the remaining lines are parsed with ``from_csv``, which
-    keeps quoted commas inside a field and turns unparseable numbers into
-    NULL.
+    ``path`` is a file or a folder of reports.  Lines are numbered upwards
+    within each piece of a file that a task reads, so the preamble is what
+    comes first in a file's first piece; lines like it further down are kept.
+    The others are parsed with ``from_csv``, which keeps quoted commas inside
+    a field and turns unparseable numbers into NULL.
     """
-    lines = spark.read.text(path)
-    head = [r["value"] for r in lines.limit(skip).collect()] if skip else []
-    body = lines.where(~F.col("value").isin(head)) if head else lines
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("first_piece"))
+    tops = lines.where("first_piece").groupBy("file").agg(F.min("at").alias("top"))
+    body = lines.join(tops, "file").where(~F.col("first_piece") | (F.col("at") >= F.col("top") + skip))
     parsed = body.select(F.from_csv(F.col("value"), ddl(as_struct(spark, schema)),
                                     {"mode": "PERMISSIVE"}).alias("r"))
     return parsed.select("r.*")

@@ -4,11 +4,13 @@ Deliveries are read as a Structured Streaming source.  The correction rule
 (latest ``received_at`` wins, then the larger value, then the smallest flags)
 is a ``min`` over a struct, which is commutative and associative: the order
 in which deliveries arrive does not matter, a repeated delivery changes
-nothing and a late one is merged whenever it comes.  The streaming
-aggregation keeps one state row per (station, raw day, element) in the
-checkpointed state store; each micro-batch writes its updated keys to a
-sink table partitioned by batch id, overwriting that batch's partition, so
-a restarted batch replaces its own output instead of adding to it.
+nothing and a late one is merged whenever it comes.  So no state is kept in
+the stream: each batch is reduced to one row per station and day and merged
+into the summary table.
+
+The table is partitioned by month.  A batch writes the months it touches
+anew under its own batch id, and readers take each month from its latest
+batch.  A batch that is run again replaces its own output only.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import compact_date
-from almanac.plans.ingest import READING_KEY, with_valid
+from almanac.operators.graph import cut_lineage, remove_own
+from almanac.plans.ingest import with_valid
 from almanac.session import scratch_path
 from almanac.tables import stream_path
 
@@ -37,12 +40,46 @@ def _rule():
         "m_flag", "s_flag", "obs_time", "source_file", "q_flag", "received_at", "value")
 
 
-def _upsert_batch(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink))
-    return write
+PICK = ("struct<neg_received: bigint, neg_value: bigint, m_flag: string, s_flag: string, obs_time: string, "
+        "source_file: string, q_flag: string, received_at: timestamp_ntz, value: int>")
+PICKS = [element.lower() for element in SUMMARY_ELEMENTS]
+SINK_SCHEMA = ", ".join(["station_id string, obs_date int", *[f"{p} {PICK}" for p in PICKS], "month int, batch_id long"])
+
+
+def _latest(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The current rows of the summary table, or those from before a batch."""
+    rows = spark.read.schema(SINK_SCHEMA).parquet(sink)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.join(rows.groupBy("month").agg(F.max("batch_id").alias("batch_id")), ["month", "batch_id"], "left_semi")
+
+
+def _merge_batch(sink: str):
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = cut_lineage(
+            batch.where(F.col("element").isin(SUMMARY_ELEMENTS)).groupBy("station_id", "obs_date")
+            .agg(*[F.min(F.when(F.col("element") == e, _rule())).alias(p) for e, p in zip(SUMMARY_ELEMENTS, PICKS, strict=True)])
+            .withColumn("month", F.coalesce(F.floor(F.col("obs_date") / 100), F.lit(0)).cast("int")))
+        if batch_id:
+            # Earlier batches are complete, so what they replaced is needed no more.
+            current = {r.batch_id for r in _latest(spark, sink, batch_id).select("batch_id").distinct().collect()}
+            for old in [b for b in written if b not in current]:
+                remove_own(spark, _batch_path(sink, old))
+                written.remove(old)
+            held = (_latest(spark, sink, batch_id).join(rows.select("month").distinct(), "month", "left_semi")
+                    .drop("batch_id"))
+            rows = (held.unionByName(rows).groupBy("station_id", "obs_date", "month")
+                    .agg(*[F.min(p).alias(p) for p in PICKS]))
+        rows.write.mode("overwrite").partitionBy("month").parquet(_batch_path(sink, batch_id))
+        written.append(batch_id)
+    return merge
+
+
+def _batch_path(sink: str, batch_id: int) -> str:
+    return os.path.join(sink, f"batch_id={batch_id}")
 
 
 def run_daily_summary_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -56,28 +93,21 @@ def run_daily_summary_stream(spark: SparkSession, source: str, sink: str, checkp
     stream = (spark.readStream.schema(DAILY_OBS_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("pathGlobFilter", pattern).parquet(source))
-    chosen = stream.groupBy(*READING_KEY).agg(F.min(_rule()).alias("pick"))
-    query = (chosen.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_batch(sink))
-             .trigger(availableNow=True).start())
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(_merge_batch(sink)).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def summary_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The per station-day summary from the latest chosen delivery of every key."""
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy(*READING_KEY).agg(F.max(F.struct("batch_id", "pick")).alias("b"))
-    p = F.col("b.pick")
-    readings = latest.select(
-        "station_id", compact_date("obs_date").alias("obs_date"), "element",
-        p["value"].alias("value"), p["q_flag"].alias("q_flag"), p["received_at"].alias("received_at"))
-    valid = readings.where((F.col("value") != -9999) & F.col("q_flag").isNull()
-                           & F.col("obs_date").isNotNull() & F.col("element").isin(SUMMARY_ELEMENTS))
-    return (valid.groupBy("station_id", "obs_date")
-            .agg(*[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e.lower())
-                   for e in SUMMARY_ELEMENTS],
-                 F.max("received_at").alias("updated_at")))
+    """One row per station and day that has a valid reading: the readings and when the last of them came."""
+    def valid(pick: str, field: str):
+        p = F.col(pick)
+        return F.when((p["value"] != -9999) & p["q_flag"].isNull(), p[field])
+
+    return _latest(spark, sink).select(
+        "station_id", compact_date("obs_date").alias("obs_date"), *[valid(p, "value").alias(p) for p in PICKS],
+        F.greatest(*[valid(p, "received_at") for p in PICKS]).alias("updated_at"),
+    ).where(F.col("obs_date").isNotNull() & F.coalesce(*PICKS).isNotNull())
 
 
 def stream_station_daily_summary(spark: SparkSession, root: str) -> DataFrame:

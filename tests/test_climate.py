@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from almanac.plans import climate
 from oracle import assert_same
@@ -73,3 +76,16 @@ def test_seasonal_fit_matches_least_squares(spark, small):
         assert np.allclose([r.b0, r.b1, r.b2], beta, rtol=1e-6, atol=1e-6)
         resid = grp.value.to_numpy(float) - x @ beta
         assert math.isclose(r.rmse, math.sqrt((resid ** 2).mean()), rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_annual_cycle_of_three_days_is_exact(spark):
+    # Made-up highs on three days around new year.
+    days = [("2015-12-31", 40), ("2016-01-01", 70), ("2016-01-02", 20)]
+    rows = spark.createDataFrame([("A", d, v) for d, v in days] + [("B", "2016-05-01", 3)],
+                                 "station_id string, obs_date string, value int").withColumn("obs_date", F.to_date("obs_date"))
+    fit = {r.station_id: r for r in climate.fit_annual_cycle(rows).collect()}
+    assert fit["B"].b0 is None and fit["B"].n == 1
+    assert fit["A"].rmse < 1e-4
+    for day, value in zip((365, 1, 2), (40, 70, 20), strict=True):
+        angle = 2 * math.pi * (day - 1) / 365.25
+        assert math.isclose(fit["A"].b0 + fit["A"].b1 * math.cos(angle) + fit["A"].b2 * math.sin(angle), value, abs_tol=1e-3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import random
 from collections import defaultdict, deque
 
 import pytest
@@ -160,28 +161,41 @@ def test_strong_components_are_exact(spark, small, arcs):
     assert got == expected
 
 
-def test_strong_components_on_small_cases(spark):
+def _made_up_arcs(seed, vertices=14, arcs=24):
+    """Random arcs (src, dst, length, capacity) and a chain of dead ends."""
+    draw = random.Random(seed)
+    loose = [(draw.randrange(vertices), draw.randrange(vertices), float(draw.randint(1, 9)), 1) for _ in range(arcs)]
+    return loose + [(v, v + 1, 1.0, 1) for v in range(vertices - 1, vertices + 4)]
+
+
+def test_strong_components_with_dead_ends(spark):
     from almanac.operators.graph import strong_components
 
-    # A directed graph with strong components {0,1,4}, {2,3}, {5,6}, {7}.
-    arcs = [(0, 1), (1, 2), (1, 4), (1, 5), (2, 3), (2, 6), (3, 2), (3, 7), (4, 0), (4, 5),
-            (5, 6), (6, 5), (6, 7), (7, 7)]
-    edges = spark.createDataFrame(arcs, "src long, dst long")
-    vertices = spark.createDataFrame([(i,) for i in range(8)], "id long")
-    got = {r.id: r.component for r in strong_components(vertices, edges).collect()}
-    assert got == {0: 0, 1: 0, 4: 0, 2: 2, 3: 2, 5: 5, 6: 5, 7: 7}
+    arcs = _made_up_arcs(5)
+    edges = spark.createDataFrame([a[:2] for a in arcs], "src long, dst long")
+    vertices = _vertices(arcs)
+    got = strong_components(spark.createDataFrame([(v,) for v in vertices], "id long"), edges).collect()
+    expected = _tarjan(vertices, arcs)
+    assert {r.id: r.component for r in got} == {v: expected[v][0] for v in vertices}
 
 
-def test_shortest_paths_small_case(spark):
+def test_shortest_paths_on_a_made_up_graph(spark):
     from almanac.operators.graph import shortest_paths
 
-    arcs = [(0, 1, 1.0), (1, 2, 1.0), (1, 3, 2.0), (2, 4, 2.0), (2, 5, 3.0), (3, 4, 3.0), (4, 2, 1.0),
-            (4, 6, 2.0), (5, 0, 1.0), (5, 6, 5.0)]
-    edges = spark.createDataFrame(arcs, "src long, dst long, w double")
-    sources = spark.createDataFrame([(0,)], "source long")
-    got = {r.id: (r.dist, r.parent) for r in shortest_paths(edges, sources).collect()}
-    assert got == {0: (0.0, -1), 1: (1.0, 0), 2: (2.0, 1), 3: (3.0, 1), 4: (4.0, 2), 5: (5.0, 2),
-                   6: (6.0, 4)}
+    arcs = _made_up_arcs(8)
+    edges = spark.createDataFrame([a[:3] for a in arcs], "src long, dst long, w double")
+    start = arcs[0][0]
+    rows = shortest_paths(edges, spark.createDataFrame([(start,)], "source long")).collect()
+    assert {r.id: r.dist for r in rows} == _dijkstra(arcs, start)
+
+
+def test_long_chain_merges_its_levels(spark, monkeypatch):
+    from almanac.operators import graph
+
+    monkeypatch.setattr(graph, "MERGE_TABLES", 2)
+    edges = spark.createDataFrame([(v, v + 1) for v in range(9)], "src long, dst long")
+    rows = graph.bfs(edges, spark.createDataFrame([(0,)], "source long")).collect()
+    assert sorted((r.id, r.hops, r.parent) for r in rows) == [(v, v, v - 1) for v in range(10)]
 
 
 def _edmonds_karp(arcs, s, t):

@@ -62,6 +62,16 @@ def test_report_with_preamble(spark):
     assert got == [("Lorem, Republic of", "LOR", 1.5), ("Ipsum", "IPS", None)]
 
 
+def test_report_keeps_lines_that_look_like_its_preamble(spark):
+    # Two made-up reports in one folder; a line of the preamble comes again as data.
+    folder = tempfile.mkdtemp(prefix="reports-test-")
+    for name in ("a", "b"):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(f'"x","1"\n"title",\n"{name}","2"\n"x","1"\n')
+    got = sorted(tuple(r) for r in text.read_report(spark, folder, "k string, v int", 2).collect())
+    assert got == [("a", 2), ("b", 2), ("x", 1), ("x", 1)]
+
+
 def test_yearly_files_and_consolidation(spark):
     base = tempfile.mkdtemp(prefix="yearly-test-")
     for y, rows in [(2016, ["a,1"]), (2017, ["b,2", "c,3"])]:

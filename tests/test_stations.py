@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from oracle import assert_same, duckdb_frame
 
 WITH_SQL = ["station_name_words", "drop_territory_stations", "station_pairs_within_radius",
             "fill_station_state"]
-PANEL_SQL = ["gdp_long", "development_gains", "country_growth_gram"]
+PANEL_SQL = ["gdp_long", "development_gains", "country_growth_gram", "enrolment_growth_lags"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -62,18 +63,20 @@ def test_spanning_forest_matches_kruskal(spark, small):
         assert comp == min(min(r.station_a, r.station_b) for r in tree)
 
 
-def test_known_spanning_tree(spark):
+def test_spanning_tree_of_distant_groups(spark):
     from almanac.operators.geo import euclidean_mst
 
-    # five points with a unique tree of length 6, then three more (length 9.5)
-    pts = [(0, 0.0, 0.0), (1, 1.0, 0.0), (2, -1.0, 0.0), (3, 0.0, 2.0), (4, 0.0, -2.0)]
-    df = spark.createDataFrame(pts, "id long, x double, y double")
-    tree = euclidean_mst(df).collect()
-    assert sorted((r.a, r.b) for r in tree) == [(0, 1), (0, 2), (0, 3), (0, 4)]
-    assert math.isclose(sum(r.distance for r in tree), 6.0)
-    more = pts + [(5, 0.5, 2.0), (6, 3.0, 0.0), (7, 3.0, 1.0)]
-    tree = euclidean_mst(spark.createDataFrame(more, "id long, x double, y double")).collect()
-    assert math.isclose(sum(r.distance for r in tree), 9.5)
+    draw = random.Random(4)
+    points = [(draw.random() + 40 * (i % 2), draw.random()) for i in range(16)]
+    tree = euclidean_mst(spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "id long, x double, y double")).collect()
+    # Grow the tree by the nearest point outside it.
+    inside, length = {0}, 0.0
+    while len(inside) < len(points):
+        far, new = min((math.dist(points[i], points[j]), j) for i in inside for j in range(len(points)) if j not in inside)
+        inside.add(new)
+        length += far
+    assert len(tree) == len(points) - 1
+    assert math.isclose(sum(r.distance for r in tree), length)
 
 
 def test_county_linkage_matches_brute_force(spark, data_dir):
@@ -133,3 +136,23 @@ def test_linkage_cuts_are_nested(spark, data_dir):
     parent = {}
     for key, c in fine.items():
         assert parent.setdefault(c, coarse[key]) == coarse[key]
+
+
+def test_matrix_operations_match_numpy(spark):
+    from almanac.operators import matrix
+
+    a, b = (np.random.default_rng(seed).integers(-5, 6, (4, 3)).astype(float) for seed in (1, 2))
+
+    def table(m):
+        return spark.createDataFrame([(i, j, float(v)) for (i, j), v in np.ndenumerate(m)], "i long, j long, v double")
+
+    def dense(df, shape):
+        out = np.zeros(shape)
+        for r in df.collect():
+            out[r.i, r.j] = r.v
+        return out
+
+    assert (dense(matrix.subtract(table(a), table(b)), a.shape) == a - b).all()
+    assert (dense(matrix.add(table(a), matrix.scale(table(b), 2.0)), a.shape) == a + 2 * b).all()
+    for parts in (1, 3):
+        assert (dense(matrix.multiply(table(a), matrix.transpose(table(b)), parts), (4, 4)) == a @ b.T).all()
