@@ -16,7 +16,7 @@ is lost at a block's edge.
 
 from __future__ import annotations
 
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -30,42 +30,49 @@ from almanac.operators.graph import connected_components, cut_lineage
 from almanac.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Signature: 40 bands of 8 hashes miss a pair of similarity 0.85 three times in a million.
-BANDS, BAND_ROWS = 40, 8
+#: A signature has bands of 8 hashes, so many that they miss a pair as similar as asked three times in a million.
+BAND_ROWS, BAND_MISS = 8, 3e-6
 #: Signatures are compared in batches of so many hashes.
 BATCH = 32
 MISS = 1e-4
 #: Documents compared at once in one task.
 BLOCK = 512
 
-FACTORS = np.random.default_rng(85).integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
-
 SKETCH = "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"
 LINK = "src long, dst long"
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def band_count(similarity: float) -> int:
+    """Fewest bands of which a pair of this similarity shares one, but for ``BAND_MISS`` of all pairs."""
+    return ceil(log(BAND_MISS) / log(1 - similarity**BAND_ROWS)) if similarity < 1 else 1
+
+
+def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least value of each permuted hash over the set."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(FACTORS), 2**32 - 1, dtype=np.uint32)
+    least = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
     for at in range(0, len(low), 4096):
-        np.minimum(least, (FACTORS[:, None] * low[None, at:at + 4096]).min(axis=1), out=least)
+        np.minimum(least, (factors[:, None] * low[None, at:at + 4096]).min(axis=1), out=least)
     return least
 
 
-def _sketches(batches):
-    for part in slices(batches):
-        sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
-        signs = np.array([signature(s) for s in sets])
-        keys = (signs.reshape(len(sets), BANDS, BAND_ROWS) * powers(BAND_ROWS + 1)[1:]).sum(axis=2, dtype=np.uint64)
-        keys = mix(keys + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([
-            part["doc_id"].cast(pa.int64()),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            pa.array([s.tobytes() for s in signs], pa.binary()),
-            pa.array(list(keys), pa.list_(pa.int64())),
-        ], names=["doc_id", "n_shingles", "set_id", "signature", "bands"])
+def _sketches(bands: int):
+    factors = np.random.default_rng(85).integers(0, 2**32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+
+    def sketch(batches):
+        for part in slices(batches):
+            sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
+            signs = np.array([signature(s, factors) for s in sets])
+            keys = (signs.reshape(len(sets), bands, BAND_ROWS) * powers(BAND_ROWS + 1)[1:]).sum(axis=2, dtype=np.uint64)
+            keys = mix(keys + np.arange(bands, dtype=np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([
+                part["doc_id"].cast(pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in signs], pa.binary()),
+                pa.array(list(keys), pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "set_id", "signature", "bands"])
+    return sketch
 
 
 def least_matches(hashes: int, similarity: float, miss: float) -> int:
@@ -108,7 +115,7 @@ def find_links(left: pd.DataFrame, right: pd.DataFrame, percent: int, miss: floa
         for k in range(0, len(i), 1 << 16):
             part = slice(k, k + (1 << 16))
             matches[part] += (a[i[part], at:at + BATCH] == b[j[part], at:at + BATCH]).sum(axis=1, dtype=np.int32)
-        keep = matches >= least_matches(at + BATCH, percent / 100, miss)
+        keep = matches >= least_matches(min(at + BATCH, a.shape[1]), percent / 100, miss)
         i, j, matches = i[keep], j[keep], matches[keep]
     joined, links = Components(), []
     sets_a = [np.frombuffer(s, np.uint64) for s in left["shingles"]]
@@ -145,7 +152,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float =
     an empty set and stay alone.  Columns other than doc_id and text are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketches, SKETCH))
+    sketches = cut_lineage(docs.mapInArrow(_sketches(band_count(percent / 100)), SKETCH))
     filled = sketches.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     rows = (filled.join(classes.select("doc_id"), "doc_id", "left_semi")

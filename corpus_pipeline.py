@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_components(docs).where("not kept").select("doc_id")
+    """Keep the first document of each group that shares 80 percent of its word runs or more."""
+    copies = near_duplicates.near_duplicate_components(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
