@@ -146,7 +146,7 @@ def _suffixes(length: int):
     return expand
 
 
-def _remove(length: int):
+def _remove(length: int, words: int):
     def remove(batches):
         for part in slices(batches):
             data, bounds = text_bytes(part["text"])
@@ -160,6 +160,10 @@ def _remove(length: int):
                 np.add.at(edges, np.maximum(0, at[i:j] + low[i:j]), 1)
                 np.subtract.at(edges, np.minimum(len(text), at[i:j] + high[i:j] + length), 1)
                 covered = np.cumsum(edges[:-1]) > 0
+                if words:
+                    turns = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+                    for start, end in turns[np.diff(turns)[:, 0] < LENGTH].tolist():
+                        covered[start:end] = len(text[start:end].tobytes().split()) >= words
                 kept = text[~covered].tobytes()
                 removed.append(int(covered.sum()))
                 spans.append(int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum()))
@@ -172,9 +176,12 @@ def _remove(length: int):
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
     """Remove every byte that lies in a stretch of ``length`` bytes occurring more than once.
 
+    With ``words``, a run of such bytes that is shorter than 400 bytes stays
+    unless it has at least so many words, cut ones included.
+
     Returns every document without its text but with n_bytes, n_removed,
     n_spans, kept_sha256 and kept_text; columns of these names are replaced.
     Texts count as UTF-8 bytes; occurrences may lie in the same text and may
@@ -217,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
              .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select(*keys, "at", "low", "high"))
              .groupBy(*keys).agg(F.collect_list(F.struct("at", "low", "high")).alias("found")))
     joined = docs.join(found, keys, "left").select("row", "text", "found")
-    return joined.mapInArrow(_remove(length), schema_with(joined.select("row"), RESULT)).select("row.*", *RESULTS)
+    return joined.mapInArrow(_remove(length, words), schema_with(joined.select("row"), RESULT)).select("row.*", *RESULTS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

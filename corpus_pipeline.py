@@ -30,8 +30,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; ``n_chars`` follows the text."""
-    cut = repeated_passages.remove_repeated_passages(docs).withColumnRenamed("kept_text", "text")
+    """Cut passages of over 50 words, or of 400 bytes, that occur more than once; ``n_chars`` follows the text.
+
+    Passages are searched from 200 bytes on, which 51 words reach unless they
+    have fewer than three letters on average.
+    """
+    cut = repeated_passages.remove_repeated_passages(docs, length=200, words=51).withColumnRenamed("kept_text", "text")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
