@@ -6,7 +6,8 @@ passage of every document is a query.  A block whose maxima cannot add up to
 its threshold is skipped (block-max pruning); in the other blocks all items
 are scored, and an item whose BM25 score reaches the threshold is retrieved.
 Retrieved items are verified on the whole text: a leak needs word runs from
-the item's question as well as from its answer.
+the item's question as well as from its answer.  An item of fewer than ten
+words must occur as a whole.
 
 An item's threshold is a share of the score that the item gives itself, and a
 passage overlaps the next by half, so a copied item is whole in one of them.
@@ -59,16 +60,15 @@ class ItemIndex:
     place: np.ndarray
     gains: np.ndarray
     thresholds: np.ndarray
-    runs: list[tuple[np.ndarray, np.ndarray]]
+    runs: list[tuple[int, np.ndarray, np.ndarray]]
     longest: int
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words; shorter word lists are one run."""
-    size = min(RUN_WORDS, len(words))
-    out = np.zeros(max(0, len(words) - size + 1) if size else 0, dtype=np.uint64)
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    out = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for k in range(size):
-        out += words[k:k + len(out)] * powers(RUN_WORDS + 1)[k + 1]
+        out += words[k:k + len(out)] * powers(size + 1)[k + 1]
     return mix(out)
 
 
@@ -92,16 +92,19 @@ def build_index(item_ids: list[int], texts: list[str]) -> ItemIndex:
     term, place, gains = term[order], place[order], gains[order]
     block = place // BLOCK_ITEMS
     entry_first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-    halves = []
+    runs = []
     for k in kept[by_threshold]:
         w = hashes[first[k]:first[k + 1]]
         middle = len(w) // 2
-        halves.append((np.unique(_runs(w[:middle] if middle else w)), np.unique(_runs(w[middle:]))))
+        if middle < RUN_WORDS:
+            runs.append((len(w), _runs(w, len(w)), _runs(w, len(w))))
+        else:
+            runs.append((RUN_WORDS, np.unique(_runs(w[:middle], RUN_WORDS)), np.unique(_runs(w[middle:], RUN_WORDS))))
     return ItemIndex(
         np.array(item_ids, dtype=np.int64)[kept][by_threshold], terms,
         np.searchsorted(term[entry_first], np.arange(len(terms) + 1)), block[entry_first],
         np.maximum.reduceat(gains, entry_first) if len(gains) else gains, np.append(entry_first, len(gains)),
-        place, gains, thresholds[by_threshold], halves, int(size.max(initial=0)))
+        place, gains, thresholds[by_threshold], runs, int(size.max(initial=0)))
 
 
 def _spread(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,14 +160,15 @@ def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> dict[int
 
 def verify(index: ItemIndex, words: np.ndarray, best: dict[int, float]) -> list[tuple]:
     """Those candidates that a text contains: item, best passage score, shares found, and the words they span."""
-    runs, found = _runs(words), []
+    sizes = {index.runs[item][0] for item in best}
+    runs_of, found = {size: _runs(words, size) for size in sizes}, []
     for item, score in best.items():
-        question, answer = index.runs[item]
+        size, question, answer = index.runs[item]
+        runs = runs_of[size]
         shares = [float(np.isin(part, runs).mean()) for part in (question, answer)]
         if min(shares) >= VERIFIED_SHARE:
             places = np.flatnonzero(np.isin(runs, np.concatenate([question, answer])))
-            found.append((int(index.item_ids[item]), score, *shares, int(places[0]),
-                          int(places[-1]) + min(RUN_WORDS, len(words)) - 1))
+            found.append((int(index.item_ids[item]), score, *shares, int(places[0]), int(places[-1]) + size - 1))
     return sorted(found)
 
 
@@ -192,7 +196,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``score`` is the best BM25 score of a passage, the two shares tell how
     many five-word runs of the item's first half (the question) and second
     half (the answer) occur in the text, and the last columns give the words
-    between which they lie.  Upper and lower case count as the same.  Null or empty texts and items
+    between which they lie.  An item of fewer than ten words counts only where
+    all its words follow each other, with both shares 1.  Upper and lower case count as the same.  Null or empty texts and items
     match nothing; repeated items are reported under each id; other columns
     are ignored.  Items are indexed in groups of bounded size, one pass over
     the documents for each, so a benchmark of any size fits the executors.

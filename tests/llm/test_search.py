@@ -56,3 +56,13 @@ def test_shards_are_even_and_few_rows_move(spark):
     assert len({r.shard for r in placed if r.key is None}) == 1
     with pytest.raises(ValueError):
         fill_table(names, 10)
+
+
+def test_short_items_are_found_where_they_occur_whole(spark):
+    items = {n: " ".join(f"w{n}x{k}" for k in range(n)) for n in range(1, 12)}
+    texts = {n: f"some words before {item} and after" for n, item in items.items()} | {50: items[3]}
+    texts[60] = " and ".join(items[8].split())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.last_word) for r in find_leaks(docs, bench).collect()}
+    assert found == {(n, n): (3, n + 2) for n in items} | {(50, 3): (0, 2)}
