@@ -1,24 +1,24 @@
 """Planar point jobs on a grid: radius pairs, nearest neighbours, spanning forests.
 
-Points are rows (id, x, y).  All jobs bucket points into square grid cells
-and join on cell keys, so no job compares every pair of points:
+Points are rows (id, x, y).  All jobs bucket points into square cells and join
+on cell keys, so no job compares every pair of points:
 
 * ``pairs_within``    equi-join on the 3x3 cells around each point
-* ``nearest``         exact nearest neighbour by rings of cells that double
-                      until the best candidate is provably the nearest
+* ``nearest``         exact nearest neighbour by a quadtree
 * ``spanning_forest`` Boruvka rounds over a given edge table
 * ``euclidean_mst``   Boruvka rounds whose cheapest outgoing edge per
-                      component comes from the ring search
+                      component comes from the quadtree
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.graph import RoundState, cut_lineage
+from almanac.operators.quadtree import frame_of, nearest_other_part, nearest_points
 
 EARTH_KM = 6371
 
@@ -115,65 +115,20 @@ def sphere_pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
         F.col("distance_km") <= radius_km)
 
 
-def _extent(*frames: DataFrame) -> tuple[float, float, float, float, int]:
-    lo_x = lo_y = math.inf
-    hi_x = hi_y = -math.inf
-    n = 0
-    for f in frames:
-        r = f.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
-        if r[4]:
-            lo_x, hi_x = min(lo_x, r[0]), max(hi_x, r[1])
-            lo_y, hi_y = min(lo_y, r[2]), max(hi_y, r[3])
-            n = max(n, r[4])
-    return lo_x, hi_x, lo_y, hi_y, n
-
-
-def _cell_size(lo_x, hi_x, lo_y, hi_y, n) -> float:
-    span = max(hi_x - lo_x, hi_y - lo_y, 1e-9)
-    return span / max(1.0, math.sqrt(n))
-
-
-def _ring_probes(pending: DataFrame, r: int) -> DataFrame:
-    offsets = F.sequence(F.lit(-r), F.lit(r))
-    return (pending.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-            .withColumn("cx", F.col("cx") + F.col("dx")).withColumn("cy", F.col("cy") + F.col("dy"))
-            .drop("dx", "dy"))
-
-
-def nearest(queries: DataFrame, refs: DataFrame, cell: float | None = None) -> DataFrame:
+def nearest(queries: DataFrame, refs: DataFrame) -> DataFrame:
     """For each query (qid, x, y): the nearest ref (rid, x, y) and the distance.
 
-    Ties go to the smallest rid.  Rings of grid cells around each query grow
-    (1, 2, 4, ... cells) until the best candidate is no farther than the
-    ring's guaranteed radius; a query whose ring covers all refs without a
-    candidate (no refs at all) gets NULLs.  Result: (qid, rid, distance).
+    Ties go to the smallest rid.  Without refs, or for a query without a
+    position, rid and distance are NULL.  Result: (qid, rid, distance).
     """
-    lo_x, hi_x, lo_y, hi_y, n = _extent(queries.select("x", "y"), refs.select("x", "y"))
-    if cell is None:
-        cell = _cell_size(lo_x, hi_x, lo_y, hi_y, refs.count() or 1)
-    span_cells = int(math.ceil(max(hi_x - lo_x, hi_y - lo_y) / cell)) + 1 if n else 1
-    refs_c = (refs.select("rid", F.col("x").alias("rx"), F.col("y").alias("ry"))
-              .withColumn("cx", F.floor(F.col("rx") / cell).cast("long"))
-              .withColumn("cy", F.floor(F.col("ry") / cell).cast("long")))
-    pending = cut_lineage(_cells(queries.select("qid", "x", "y"), cell))
-    done = []
-    r = 1
-    while True:
-        cand = _ring_probes(pending, r).join(refs_c, ["cx", "cy"])
-        d = _distance(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))
-        best = cand.groupBy("qid").agg(F.min(F.struct(d.alias("distance"), F.col("rid"))).alias("b"))
-        final = r >= span_cells
-        ok = best if final else best.where(F.col("b.distance") <= r * cell)
-        ok = cut_lineage(ok.select("qid", F.col("b.rid").alias("rid"), F.col("b.distance").alias("distance")))
-        done.append(ok)
-        pending = cut_lineage(pending.join(ok.select("qid"), "qid", "left_anti"))
-        if final or pending.isEmpty():
-            break
-        r = min(2 * r, span_cells)
-    out = done[0]
-    for d_ in done[1:]:
-        out = out.unionByName(d_)
-    return queries.select("qid").join(out, "qid", "left")
+    def placed(points: DataFrame) -> DataFrame:
+        return points.where((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
+
+    # Of the refs at one place only the first can win.
+    places = placed(refs).groupBy("x", "y").agg(F.min("rid").alias("id"))
+    searching = placed(queries.select(F.col("qid").alias("id"), "x", "y"))
+    found = nearest_points(cut_lineage(searching), cut_lineage(places))
+    return queries.select("qid").join(found, "qid", "left")
 
 
 def spanning_forest(vertices: DataFrame, edges: DataFrame, with_labels: bool = False):
@@ -210,55 +165,30 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, with_labels: bool = F
     return (forest, labels) if with_labels else forest
 
 
-def euclidean_mst(points: DataFrame, cell: float | None = None) -> DataFrame:
+def euclidean_mst(points: DataFrame) -> DataFrame:
     """Minimum spanning tree of all points (id, x, y) under Euclidean distance.
 
     Edges are ordered by (distance, a, b) with a < b, so the tree is unique.
-    Boruvka rounds: each component's cheapest edge to another component is
-    found with rings of grid cells around its points, growing until the best
-    candidate of the whole component is within the guaranteed radius, so no
-    pair list is ever built.  Result: (a, b, distance).
+    Points at one place are linked to the smallest id among them.  Then, in
+    Boruvka rounds, a quadtree search finds each component's cheapest edge to
+    another one, however far away that is.  Result: (a, b, distance).
     """
-    pts = cut_lineage(points.select("id", "x", "y").distinct())
-    lo_x, hi_x, lo_y, hi_y, n = _extent(pts)
-    if n < 2:
-        return pts.select(F.col("id").alias("a"), F.col("id").alias("b"),
-                          F.lit(0.0).alias("distance")).limit(0)
-    if cell is None:
-        cell = _cell_size(lo_x, hi_x, lo_y, hi_y, n)
-    span_cells = int(math.ceil(max(hi_x - lo_x, hi_y - lo_y) / cell)) + 1
-    homed = cut_lineage(_cells(pts, cell))
-    labels = pts.select("id", F.col("id").alias("component"))
-    forest = None
+    first = F.min("id").over(Window.partitionBy("x", "y"))
+    numbered = cut_lineage(points.select("id", "x", "y").distinct().withColumn("first", first))
+    links = numbered.where(F.col("id") != F.col("first")).select(
+        F.col("first").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("distance"))
+    places = numbered.where(F.col("id") == F.col("first")).select("id", "x", "y")
+    frame = frame_of(places, places)
+    if frame is None:
+        return links
+    placed = frame.place(places)
+    labels = places.select("id", F.col("id").alias("component"))
     while True:
-        lab = cut_lineage(homed.join(labels, "id"))
-        if lab.select("component").distinct().count() <= 1:
-            break
-        refs = lab.select(F.col("id").alias("rid"), F.col("x").alias("rx"), F.col("y").alias("ry"),
-                          F.col("component").alias("rc"), "cx", "cy")
-        pending = lab
-        chosen_parts = []
-        r = 1
-        while True:
-            cand = (_ring_probes(pending, r).join(refs, ["cx", "cy"])
-                    .where(F.col("rc") != F.col("component")))
-            d = _distance(F.col("x"), F.col("y"), F.col("rx"), F.col("ry"))
-            key = F.struct(d.alias("distance"), F.least("id", "rid").alias("a"),
-                           F.greatest("id", "rid").alias("b"))
-            best = cand.groupBy("component").agg(F.min(key).alias("k"))
-            final = r >= span_cells
-            ok = best if final else best.where(F.col("k.distance") <= r * cell)
-            ok = cut_lineage(ok)
-            chosen_parts.append(ok.select(F.col("component").alias("c"), "k.a", "k.b", "k.distance"))
-            pending = cut_lineage(pending.join(ok.select("component"), "component", "left_anti"))
-            if final or pending.isEmpty():
-                break
-            r = min(2 * r, span_cells)
-        picked = chosen_parts[0]
-        for c in chosen_parts[1:]:
-            picked = picked.unionByName(c)
-        picked = cut_lineage(picked)
-        chosen = picked.select("a", "b", "distance").distinct()
-        forest = chosen if forest is None else cut_lineage(forest.unionByName(chosen).distinct())
+        parts = cut_lineage(placed.join(labels.withColumnRenamed("component", "part"), "id"))
+        edge = F.struct("distance", F.least("qid", "rid").alias("a"), F.greatest("qid", "rid").alias("b"))
+        picked = cut_lineage(nearest_other_part(parts, frame).groupBy(F.col("qpart").alias("c"))
+                             .agg(F.min(edge).alias("edge")).select("c", "edge.a", "edge.b", "edge.distance"))
+        if picked.isEmpty():
+            return links
+        links = links.unionByName(picked.select("a", "b", "distance").distinct())
         labels = merge_components(labels, picked)
-    return forest

@@ -25,13 +25,11 @@ def county_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Single-linkage merges of county centroids with their heights, in merge order.
 
     Single linkage merges along the edges of the minimum spanning tree in
-    order of (distance, key_a, key_b); the tree comes from grid-based Boruvka
-    rounds, so no all-pairs distance table is built.  Numbering the n - 1
+    order of (distance, key_a, key_b); the tree comes from Boruvka rounds over
+    a quadtree, so no all-pairs distance table is built.  Numbering the n - 1
     merges is a window over the tree edges (one per county).
     """
     tree = geo.euclidean_mst(_points(spark, root))
-    if tree is None:
-        return spark.createDataFrame([], "key_a string, key_b string, height double, merge_order long")
     w = Window.orderBy("distance", "a", "b")
     return tree.select(F.col("a").alias("key_a"), F.col("b").alias("key_b"), F.col("distance").alias("height"),
                        F.row_number().over(w).cast("long").alias("merge_order"))

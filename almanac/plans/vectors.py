@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import vectors as v
+from almanac.operators.graph import cut_lineage
+from almanac.operators.neighbours import nearest_neighbours
 from almanac.tables import read_table
 
 #: Distances closer than this count as equal.
 SAME = 1e-9
 
 
-def embedding_label_check(spark: SparkSession, root: str) -> DataFrame:
+def label_distances(embeddings: DataFrame) -> DataFrame:
     """For every vector, the distance to its own label's mean vector and the label whose mean is nearest.
 
     Vectors of different lengths never mix.  The means of one length (labels
@@ -21,7 +23,7 @@ def embedding_label_check(spark: SparkSession, root: str) -> DataFrame:
     NULL, empty or hold non-finite numbers keep their row without figures.
     """
     wide = F.col("embedding").cast("array<double>")
-    rows = (read_table(spark, root, "embeddings")
+    rows = (embeddings
             .select("vec_id", "label", F.when(v.is_usable(wide), wide).alias("vector"))
             .withColumn("dim", F.when(F.col("vector").isNotNull(), F.size("vector"))))
     centres = (v.mean_vectors(rows.where("vector is not null and label is not null"), ["label", "dim"], "vector")
@@ -34,11 +36,16 @@ def embedding_label_check(spark: SparkSession, root: str) -> DataFrame:
     nearest = measured.withColumn("nearest_distance", F.array_min(F.transform("far", lambda c: c["distance"])))
     ties = F.filter("far", lambda c: c["distance"] <= F.col("nearest_distance") + SAME)
     return nearest.select(
-        "vec_id", "label", "dim", v.distance(F.col("vector"), F.col("own")).alias("own_distance"),
+        "vec_id", "label", "vector", "dim", v.distance(F.col("vector"), F.col("own")).alias("own_distance"),
         F.array_min(F.transform(ties, lambda c: c["label"])).alias("nearest_label"), "nearest_distance",
         v.is_close(F.col("vector"), F.col("own")).alias("at_centre"))
 
 
+def embedding_label_check(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors next to the mean of their own and of the nearest label, to review doubtful labels."""
+    return label_distances(read_table(spark, root, "embeddings")).drop("vector")
+
+
 EMBEDDING_LABEL_CHECK_SQL = """
 WITH e AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
 u AS (SELECT vec_id, label, v, len(v) AS dim FROM e
@@ -55,3 +62,33 @@ SELECT e.vec_id, e.label, CAST(u.dim AS INTEGER) AS dim, d.far AS own_distance,
 FROM e LEFT JOIN u ON u.vec_id = e.vec_id LEFT JOIN d ON d.vec_id = e.vec_id AND d.label = e.label
 LEFT JOIN n ON n.vec_id = e.vec_id
 """
+
+
+def embedding_label_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Propose a label for every vector without one or with a doubtful one: that of the nearest trusted vector.
+
+    A label is trusted if no other label's mean vector is nearer.
+    """
+    checked = cut_lineage(label_distances(read_table(spark, root, "embeddings")).where("vector is not null")
+                          .select("vec_id", "label", "vector", F.coalesce(F.col("label") == F.col("nearest_label"), F.lit(False)).alias("trusted")))
+    # A vector that is delivered twice is searched for once.
+    doubtful = checked.where(~F.col("trusted")).withColumn("qid", F.concat_ws(":", "vec_id", F.xxhash64("vector")))
+    trusted = checked.where("trusted").select(F.struct("vec_id", "label").alias("rid"), "vector")
+    found = nearest_neighbours(doubtful.select("qid", "vector").dropDuplicates(["qid"]), trusted, SAME)
+    return doubtful.join(found, "qid", "left").select(
+        "vec_id", "label", F.col("rid.vec_id").alias("nearest_vec_id"), F.col("rid.label").alias("proposed_label"),
+        "distance")
+
+
+EMBEDDING_LABEL_REPAIR_SQL = f"""
+WITH checked AS ({EMBEDDING_LABEL_CHECK_SQL}),
+v AS (SELECT DISTINCT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+u AS (SELECT c.vec_id, c.label, c.dim, v.v, coalesce(c.label = c.nearest_label, false) AS trusted
+      FROM checked c JOIN v USING (vec_id) WHERE c.dim IS NOT NULL),
+d AS (SELECT q.vec_id, r.vec_id AS other, r.label AS proposed, list_distance(q.v, r.v) AS far
+      FROM u q JOIN u r ON r.trusted AND r.dim = q.dim WHERE NOT q.trusted),
+b AS (SELECT vec_id, min(far) AS distance FROM d GROUP BY vec_id),
+n AS (SELECT vec_id, min(other) AS nearest_vec_id, arg_min(proposed, other) AS proposed_label, min(distance) AS distance
+      FROM d JOIN b USING (vec_id) WHERE far <= distance + 1e-9 GROUP BY vec_id)
+SELECT u.vec_id, u.label, nearest_vec_id, proposed_label, distance FROM u LEFT JOIN n USING (vec_id) WHERE NOT u.trusted
+"""
