@@ -11,10 +11,11 @@ Vertex and edge tables use ``id`` for vertices and ``src``/``dst`` for arcs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.session import scratch_path
@@ -133,6 +134,49 @@ def expand_levels(start: DataFrame, step, key: Sequence[str]) -> DataFrame:
             tiers[size + 1].append(merged)
 
 
+def settle(start: DataFrame, key: Sequence[str], offers: Callable[[DataFrame], DataFrame],
+           better: Callable[[str, str], Column], rounds: int | None = None) -> DataFrame:
+    """Improve the values of a keyed table until none gets better.
+
+    ``offers(changed)`` proposes values, at most one row per key, from the rows
+    that changed last; ``better(new, old)`` compares two value structs by name.
+    A round writes the changed rows only: the table is the newest row of each
+    key over all rounds.  The rounds' tables are merged as they pile up, so
+    each row is rewritten a few times at most.  Raises if values still change
+    after ``rounds`` rounds.
+    """
+    values = [c for c in start.columns if c not in key]
+    state = RoundState(hold=1_000_000)
+
+    def newest(tables: Sequence[DataFrame]) -> DataFrame:
+        return union_all(tables).groupBy(*key).agg(F.max(F.struct("round", "value")).alias("last")).select(
+            *key, "last.round", "last.value")
+
+    changed, _ = state.keep(start.select(*key, F.lit(0).alias("round"), F.struct(*values).alias("value")))
+    tiers = [[changed]]
+    for turn in count(1):
+        known = [table for tier in tiers for table in tier]
+        new = offers(changed.select(*key, "value.*")).select(*key, F.struct(*values).alias("new"))
+        touched = newest([table.join(new.select(*key), list(key), "left_semi") for table in known])
+        changed, n = state.keep(new.join(touched, list(key), "left").where(F.col("value").isNull() | better("new", "value"))
+                                .select(*key, F.lit(turn).alias("round"), F.col("new").alias("value")))
+        if n == 0:
+            out = cut_lineage(newest(known).select(*key, "value.*"))
+            state.release()
+            return out
+        if rounds is not None and turn > rounds:
+            raise ValueError("values still improve after the last round")
+        tiers[0].append(changed)
+        for size in count():
+            if len(tiers[size]) < MERGE_TABLES:
+                break
+            merged, _ = state.keep(newest(tiers[size]))
+            tiers[size] = []
+            if size + 1 == len(tiers):
+                tiers.append([])
+            tiers[size + 1].append(merged)
+
+
 # ---------------------------------------------------------------------------
 # Reverse graph
 # ---------------------------------------------------------------------------
@@ -152,22 +196,76 @@ def incoming(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 # Connected components: large-star / small-star (Kiveris et al., 2014)
 # ---------------------------------------------------------------------------
 
+#: A task links at most so many vertices before it passes its stars on.
+LINKED_AT_ONCE = 1 << 20
+#: A key with more than this share of all rows is joined where its rows lie.
+HOT_SHARE = 1 / 1000
+
+
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Pairs that link the same vertices, with every vertex linked to the smallest one that its task knows.
+
+    Each task joins its own pairs by union-find before anything is shuffled,
+    which leaves fewer pairs than vertices.
+    """
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(v):
+            root = v
+            while (up := above.get(root, root)) != root:
+                root = up
+            while v != root:
+                above[v], v = root, above[v]
+            return root
+
+        def stars() -> pa.RecordBatch:
+            ends = [(v, root) for v in above if (root := top(v)) != v]
+            return pa.RecordBatch.from_arrays([pa.array(side, kind) for side in (zip(*ends) if ends else ((), ()))],
+                                              names=["a", "b"])
+        for batch in batches:
+            kind = batch["a"].type
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                low, high = sorted((top(a), top(b)))
+                if low != high:
+                    above[high] = low
+            if len(above) > LINKED_AT_ONCE:
+                yield stars()
+                above.clear()
+        if above:
+            yield stars()
+    return pairs.mapInArrow(link, pairs.schema)
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``groups``, which has one row per key and the key's number of rows as ``n``.
+
+    A key that holds a large share of all ``total`` rows would end up in one
+    task.  There are few such keys, so their groups are sent to the rows.
+    """
+    large = F.col("n") > max(16, total * HOT_SHARE)
+    # Fewer than 1 / HOT_SHARE groups can be that large.
+    hot = F.broadcast(groups.where(large))
+    return rows.join(hot, key).unionByName(
+        rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    return pairs.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
+                                         F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, total: int) -> DataFrame:
     nb = _both_ways(pairs)
-    low = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (nb.join(low, "u").where(F.col("v") > F.col("u"))
+    low = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+    return (_with_groups(nb.where(F.col("v") > F.col("u")), low, "u", 2 * total)
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, total: int) -> DataFrame:
     nb = _both_ways(pairs).where(F.col("v") < F.col("u"))
-    low = nb.groupBy("u").agg(F.min("v").alias("m"))
-    moved = nb.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    low = nb.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    moved = _with_groups(nb, low, "u", total).select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
@@ -175,16 +273,17 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest vertex id of its undirected component.
 
-    Alternating large-star and small-star rounds turn the edge set into one
-    star per component, centred on its smallest id, in O(log^2 n) rounds; the
-    labelling does not depend on edge order.
+    Tasks first link what their own edges connect.  Alternating large-star and
+    small-star rounds then turn the pairs left into one star per component,
+    centred on its smallest id, in O(log^2 n) rounds; the labelling does not
+    depend on edge order.  No round brings the many pairs of a centre together.
     """
-    pairs = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .where(F.col("a") != F.col("b")).distinct())
+    pairs = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     state = RoundState()
-    pairs, n = state.keep(pairs)
-    while True:
-        nxt, m = state.keep(_small_star(_large_star(pairs)))
+    pairs, n = state.keep(_stars(pairs))
+    while n:
+        linked, m = state.keep(_large_star(pairs, n))
+        nxt, m = state.keep(_small_star(linked, m))
         if m == n and nxt.exceptAll(pairs).isEmpty():
             break
         pairs, n = nxt, m
@@ -197,8 +296,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def with_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
     """Add the number of vertices that share each label."""
-    sizes = labels.groupBy(label).agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, label)
+    sizes = labels.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    return _with_groups(labels, sizes, label, labels.count()).withColumnRenamed("n", "size")
 
 
 # ---------------------------------------------------------------------------
@@ -233,57 +332,40 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, weight: str = "w",
                    rel_tol: float = 1e-9) -> DataFrame:
     """Least total weight from each source: (source, id, dist, hops, parent).
 
-    1. Bellman-Ford rounds relax only the arcs leaving vertices whose
-       distance changed in the previous round, until nothing changes.
-    2. Arcs on some shortest path ("tight" arcs, equal within ``rel_tol``)
-       form a graph in which a breadth-first search gives the fewest arcs
-       among shortest paths and the smallest consistent parent.
-    Raises on a negative cycle (distances still falling after |V| rounds).
+    Only vertices that got nearer pass their distance on, together with the
+    number of arcs, and only they are written.  Lengths within ``rel_tol`` are
+    equal; among equal ones fewer arcs win.  A last pass over the arcs finds
+    each vertex's smallest predecessor that fits both.  Raises on a negative
+    cycle (distances still falling after |V| rounds).
     """
     arcs = edges.select(F.col("src").alias("u"), F.col("dst").alias("id"), F.col(weight).alias("w"))
-    state = RoundState()
-    dist, _ = state.keep(sources.select("source", F.col("source").alias("id"), F.lit(0.0).alias("dist"),
-                                        F.lit(True).alias("changed")))
-    limit = max(arcs.select("u").union(arcs.select("id")).distinct().count(), 1) + 1
-    for _ in range(limit + 1):
-        changed = dist.where("changed")
-        offers = (changed.select("source", F.col("id").alias("u"), F.col("dist").alias("du"))
-                  .join(arcs, "u")
-                  .groupBy("source", "id").agg(F.min(F.col("du") + F.col("w")).alias("offer")))
-        merged = dist.select("source", "id", "dist").join(offers, ["source", "id"], "full")
-        better = F.col("offer").isNotNull() & (F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
-        nxt = merged.select("source", "id", F.when(better, F.col("offer")).otherwise(F.col("dist")).alias("dist"),
-                            better.alias("changed"))
-        dist, _ = state.keep(nxt)
-        if dist.where("changed").isEmpty():
-            break
-    else:
-        raise ValueError("negative cycle reachable from a source")
-    dist = dist.select("source", "id", "dist")
-    du = dist.select("source", F.col("id").alias("u"), F.col("dist").alias("du"))
-    dv = dist.select("source", "id", F.col("dist").alias("dv"))
-    tol = F.lit(rel_tol) * F.greatest(F.abs(F.col("dv")), F.lit(1.0))
-    tight = (du.join(arcs, "u").join(dv, ["source", "id"])
-             .where(F.abs(F.col("du") + F.col("w") - F.col("dv")) <= tol)
-             .select("source", F.col("u").alias("src"), F.col("id").alias("dst")))
-    levels = _bfs_keyed(tight, sources)
-    out = cut_lineage(dist.join(levels, ["source", "id"], "left").select("source", "id", "dist", "hops", "parent"))
-    state.release()
-    return out
-
-
-def _bfs_keyed(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search over per-source arc sets (source, src, dst)."""
-    a = arcs.select("source", F.col("src").alias("u"), F.col("dst").alias("id"))
-    start = sources.select("source", F.col("source").alias("id"), F.lit(0).alias("hops"),
-                           F.lit(-1).cast("long").alias("parent"))
-
-    def step(frontier, level):
-        return (frontier.select("source", F.col("id").alias("u")).join(a, ["source", "u"])
-                .groupBy("source", "id").agg(F.min("u").alias("parent"))
-                .select("source", "id", F.lit(level).alias("hops"), "parent"))
-
-    return expand_levels(start, step, ["source", "id"])
+    limit = arcs.select("u").union(arcs.select("id")).distinct().count()
+    start = sources.select("source", F.col("source").alias("id"), F.lit(0.0).alias("dist"), F.lit(0).alias("hops"))
+
+    def same(a: Column, b: Column) -> Column:
+        return F.abs(a - b) <= rel_tol * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
+
+    def offers(changed: DataFrame) -> DataFrame:
+        way = F.struct((F.col("dist") + F.col("w")).alias("dist"), (F.col("hops") + 1).alias("hops"))
+        reached = changed.withColumnRenamed("id", "u").join(arcs, "u").select("source", "id", way.alias("way"))
+        # Of the ways that are as short as the shortest, the one with the fewest arcs.
+        return reached.groupBy("source", "id").agg(F.collect_set("way").alias("ways")).select(
+            "source", "id", F.array_min(F.transform(F.filter("ways", lambda w: same(w["dist"], F.array_min("ways")["dist"])),
+                                                    lambda w: F.struct(w["hops"], w["dist"]))).alias("way")).select(
+            "source", "id", "way.dist", "way.hops")
+
+    def better(new: str, old: str) -> Column:
+        equal = same(F.col(f"{new}.dist"), F.col(f"{old}.dist"))
+        return (equal & (F.col(f"{new}.hops") < F.col(f"{old}.hops"))) | (
+            ~equal & (F.col(f"{new}.dist") < F.col(f"{old}.dist")))
+
+    found = settle(start, ["source", "id"], offers, better, limit + 1)
+    before = found.select("source", F.col("id").alias("u"), F.col("dist").alias("before"), F.col("hops").alias("step"))
+    parents = (before.join(arcs, "u").join(found, ["source", "id"])
+               .where((F.col("step") + 1 == F.col("hops")) & same(F.col("before") + F.col("w"), F.col("dist")))
+               .groupBy("source", "id").agg(F.min("u").alias("parent")))
+    return found.join(parents, ["source", "id"], "left").withColumn(
+        "parent", F.when(F.col("hops") == 0, F.lit(-1)).otherwise(F.col("parent")))
 
 
 # ---------------------------------------------------------------------------
@@ -292,19 +374,11 @@ def _bfs_keyed(arcs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _forward_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """colour(v) = smallest id that reaches v (v included), by propagation to a fixpoint."""
-    state = RoundState()
-    label, _ = state.keep(vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
-    while True:
-        offers = (label.where("changed").select(F.col("id").alias("src"), F.col("colour").alias("c"))
-                  .join(arcs, "src").groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("offer")))
-        merged = label.select("id", "colour").join(offers, "id", "left")
-        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("colour"))
-        label, _ = state.keep(merged.select("id", F.when(better, F.col("offer")).otherwise(F.col("colour"))
-                                            .alias("colour"), better.alias("changed")))
-        if label.where("changed").isEmpty():
-            out = cut_lineage(label.select("id", "colour"))
-            state.release()
-            return out
+    def offers(changed: DataFrame) -> DataFrame:
+        return (changed.withColumnRenamed("id", "src").join(arcs, "src").groupBy(F.col("dst").alias("id"))
+                .agg(F.min("colour").alias("colour")))
+
+    return settle(vertices.select("id", F.col("id").alias("colour")), ["id"], offers, lambda new, old: F.col(new) < F.col(old))
 
 
 def _backward_within_colour(label: DataFrame, arcs: DataFrame) -> DataFrame:
