@@ -368,6 +368,63 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, weight: str = "w",
         "parent", F.when(F.col("hops") == 0, F.lit(-1)).otherwise(F.col("parent")))
 
 
+#: First search radius in mean arc lengths, and how it grows for the pairs not yet decided.
+FIRST_REACH, REACH_GROWTH = 16, 4
+
+
+def _labels(arcs: DataFrame, stops: DataFrame, reach: float) -> DataFrame:
+    """(stop, id, dist, last): distances from each stop along ``arcs`` (u, v, w), going on from within ``reach`` only.
+
+    ``last`` is the vertex before ``id`` on the way there, and ``first`` the one after the stop.
+    """
+    start = stops.select("stop", F.col("stop").alias("id"), F.lit(0.0).alias("dist"),
+                         *[F.lit(-1).cast("long").alias(c) for c in ("last", "first")])
+
+    def offers(changed: DataFrame) -> DataFrame:
+        way = F.struct((F.col("dist") + F.col("w")).alias("dist"), F.col("u").alias("last"),
+                       F.when(F.col("last") < 0, F.col("v")).otherwise(F.col("first")).alias("first"))
+        return (changed.where(F.col("dist") <= reach).withColumnRenamed("id", "u").join(arcs, "u")
+                .groupBy("stop", F.col("v").alias("id")).agg(F.min(way).alias("way")).select("stop", "id", "way.*"))
+
+    return settle(start, ["stop", "id"], offers, lambda new, old: F.col(f"{new}.dist") < F.col(f"{old}.dist"))
+
+
+def paths_between(edges: DataFrame, pairs: DataFrame, weight: str = "w") -> DataFrame:
+    """(start, end, dist, previous) for every distinct pair (start, end) that a path joins; weights are not negative.
+
+    Every start gets a short list of vertices that it reaches, every end a
+    list of those that reach it, both up to half the way.  The shortest path
+    meets in a vertex of both lists, so joining them answers all pairs at once.
+    Pairs farther apart than the lists' reach go on with a longer one.
+    ``previous`` is the vertex before the end on such a path, -1 from a vertex
+    to itself.
+    """
+    ahead = cut_lineage(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"), F.col(weight).alias("w")))
+    back = ahead.select(F.col("v").alias("u"), F.col("u").alias("v"), "w")
+    open_pairs = cut_lineage(pairs.select("start", "end").distinct())
+    found = []
+    reach = FIRST_REACH * (ahead.agg(F.avg("w")).first()[0] or 0.0)
+    while True:
+        out = _labels(ahead, open_pairs.select(F.col("start").alias("stop")).distinct(), reach)
+        into = _labels(back, open_pairs.select(F.col("end").alias("stop")).distinct(), reach)
+        previous = F.when(F.col("id") == F.col("end"), F.col("out_last")).otherwise(F.col("into_first"))
+        met = (open_pairs.join(out.select(F.col("stop").alias("start"), "id", F.col("dist").alias("out_dist"),
+                                          F.col("last").alias("out_last")), "start")
+               .join(into.select(F.col("stop").alias("end"), "id", F.col("dist").alias("into_dist"),
+                                 F.col("first").alias("into_first")), ["end", "id"])
+               .groupBy("start", "end").agg(F.min(F.struct((F.col("out_dist") + F.col("into_dist")).alias("dist"),
+                                                           previous.alias("previous"))).alias("best"))
+               .select("start", "end", "best.*"))
+        # Without a vertex beyond the reach, the lists are complete.
+        whole = out.where(F.col("dist") > reach).isEmpty() or into.where(F.col("dist") > reach).isEmpty()
+        done = cut_lineage(met if whole else met.where(F.col("dist") <= 2 * reach))
+        found.append(done)
+        open_pairs = cut_lineage(open_pairs.join(done, ["start", "end"], "left_anti"))
+        if whole or open_pairs.isEmpty():
+            return union_all(found)
+        reach *= REACH_GROWTH
+
+
 # ---------------------------------------------------------------------------
 # Strongly connected components: colouring (forward min label, backward check)
 # ---------------------------------------------------------------------------

@@ -7,11 +7,12 @@ in the continental states (``labour.county_centroids``); a point's key is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import geo
 from almanac.operators.graph import connected_components, cut_lineage
+from almanac.operators.relational import number_rows
 from almanac.plans.labour import county_centroids
 
 
@@ -26,13 +27,11 @@ def county_linkage(spark: SparkSession, root: str) -> DataFrame:
 
     Single linkage merges along the edges of the minimum spanning tree in
     order of (distance, key_a, key_b); the tree comes from Boruvka rounds over
-    a quadtree, so no all-pairs distance table is built.  Numbering the n - 1
-    merges is a window over the tree edges (one per county).
+    a quadtree, so no all-pairs distance table is built.
     """
     tree = geo.euclidean_mst(_points(spark, root))
-    w = Window.orderBy("distance", "a", "b")
-    return tree.select(F.col("a").alias("key_a"), F.col("b").alias("key_b"), F.col("distance").alias("height"),
-                       F.row_number().over(w).cast("long").alias("merge_order"))
+    return number_rows(tree, ["distance", "a", "b"], "merge_order").select(
+        F.col("a").alias("key_a"), F.col("b").alias("key_b"), F.col("distance").alias("height"), "merge_order")
 
 
 def county_clusters_cut(spark: SparkSession, root: str, k: int = 8) -> DataFrame:

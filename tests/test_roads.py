@@ -267,3 +267,32 @@ def test_courier_flow_covers_all_roads(spark, small):
 def test_road_detours(spark, folder, request):
     root = request.getfixturevalue(folder)
     assert assert_same(roads.road_detours(spark, root), roads.ROAD_DETOURS_SQL, root)
+
+
+def test_delivery_legs_equal_dijkstra(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    arcs = [(int(r.src), int(r.dst), float(r.length_km), 1) for r in duckdb_frame(ROAD_GRAPH_SQL, root).itertuples()]
+    orders = duckdb_frame("SELECT intersection AS stop FROM delivery_orders ORDER BY order_id", root)["stop"].tolist()
+    stops, driven = [7, *orders, 7], 0.0
+    lengths = {(a, b): w for a, b, w, _ in arcs}
+    rows = roads.delivery_round_legs(spark, root).orderBy("leg").collect()
+    assert [(r.leg, r.from_stop, r.to_stop) for r in rows] == list(zip(range(1, len(stops)), stops, stops[1:]))
+    for r in rows:
+        dist = _dijkstra(arcs, r.from_stop)
+        expected = 0.0 if r.from_stop == r.to_stop else dist.get(r.to_stop)
+        driven = None if driven is None or expected is None else driven + expected
+        assert r.distance_km == pytest.approx(expected) and r.driven_km == pytest.approx(driven)
+        if expected:
+            assert math.isclose(dist[r.previous] + lengths[r.previous, r.to_stop], expected, rel_tol=1e-9)
+        else:
+            assert r.previous == (-1 if r.from_stop == r.to_stop else None)
+
+
+def test_paths_between_far_and_cut_off_vertices(spark, monkeypatch):
+    monkeypatch.setattr("almanac.operators.graph.FIRST_REACH", 2)
+    arcs = [(i, i + 1, 1.0) for i in range(12)] + [(0, 12, 13.5), (70, 71, 1.0)]
+    edges = spark.createDataFrame(arcs, "src long, dst long, w double")
+    pairs = [(0, 12), (0, 1), (5, 5), (12, 0), (0, 71), (99, 99), (3, 10), (0, 12)]
+    found = roads.g.paths_between(edges, spark.createDataFrame(pairs, "start long, end long")).collect()
+    assert {(r.start, r.end): (r.dist, r.previous) for r in found} == {
+        (0, 12): (12.0, 11), (0, 1): (1.0, 0), (5, 5): (0.0, -1), (99, 99): (0.0, -1), (3, 10): (7.0, 9)}
