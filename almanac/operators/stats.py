@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def covariance(x: Column, y: Column) -> Column:
+    """Mean product of the deviations from both means, over the rows where neither side is NULL."""
+    return F.covar_pop(x, y)
+
+
 def pearson(x: Column, y: Column, name: str = "r") -> list[Column]:
     """Pearson correlation over complete pairs as one aggregate column.
 
@@ -24,7 +29,7 @@ def pearson(x: Column, y: Column, name: str = "r") -> list[Column]:
     xs, ys = F.when(both, x), F.when(both, y)
     vx, vy = F.var_pop(xs), F.var_pop(ys)
     r = F.when((F.count(xs) >= 2) & (vx > 0) & (vy > 0),
-               F.covar_pop(xs, ys) / F.sqrt(vx * vy))
+               covariance(xs, ys) / F.sqrt(vx * vy))
     return [r.alias(name)]
 
 

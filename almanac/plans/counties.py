@@ -5,10 +5,11 @@ A county is named by its five-digit code (state and county), kept as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.plans.ingest import LABOUR_FORCE, RATE, UNEMPLOYED, labour_values, with_labour
+from almanac.operators.quantiles import interpolated, values_at
+from almanac.plans.ingest import LABOUR_FORCE, RATE, UNEMPLOYED, WAGE_MEASURES, labour_values, with_labour
 from almanac.plans.labour import NON_CONTINENTAL
 from almanac.tables import read_table
 
@@ -165,3 +166,41 @@ SELECT n.state, n.year, count(*) AS counties, avg(n.value) AS mean_rate, count(p
        avg(n.value - p.value) AS change
 FROM r n LEFT JOIN r p ON p.area_code = n.area_code AND p.year = n.year - 1 GROUP BY n.state, n.year
 """)
+
+
+# ---------------------------------------------------------------------------
+# Wage quartiles per industry
+# ---------------------------------------------------------------------------
+
+WAGE_FIGURES = [*(m for m in WAGE_MEASURES if m != "qtrly_estabs"), "oty_total_qtrly_wages_pct_chg"]
+QUARTERS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def industry_wage_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of every disclosed wage measure over the counties and quarters of each industry."""
+    rows = read_table(spark, root, "county_wages").where(F.col("agglvl_code") == BY_INDUSTRY).distinct()
+    figures = (rows.where(~F.col("disclosure_code").eqNullSafe("N"))
+               .select("own_code", "industry_code", F.explode(F.array(*[
+                   F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in WAGE_FIGURES])).alias("x"))
+               .select("own_code", "industry_code", "x.*").where(F.abs("value") < float("inf")))
+
+    def places(n: Column) -> list[Column]:
+        return [side((n - 1) * p) for p in QUARTERS.values() for side in (F.floor, F.ceil)] + [F.floor(n / 2)]
+
+    found = values_at(figures, ["own_code", "industry_code", "measure"], "value", places)
+    last = F.col("count") - 1
+    quartiles = {name: interpolated(F.col("at"), last * p).alias(name) for name, p in QUARTERS.items()}
+    return found.select("own_code", "industry_code", "measure", "count", F.col("low").alias("min"), *quartiles.values(),
+                        F.element_at("at", F.floor(F.col("count") / 2)).alias("upper_median"), F.col("high").alias("max"))
+
+
+INDUSTRY_WAGE_QUARTILES_SQL = f"""
+WITH w AS (SELECT DISTINCT * FROM county_wages WHERE agglvl_code = '74'),
+v AS (SELECT own_code, industry_code, unnest({WAGE_FIGURES}) AS measure,
+             unnest([{', '.join(f'CAST({m} AS DOUBLE)' for m in WAGE_FIGURES)}]) AS value
+      FROM w WHERE disclosure_code IS DISTINCT FROM 'N')
+SELECT own_code, industry_code, measure, count(*) AS count, min(value) AS min, quantile_cont(value, 0.25) AS q1,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+       list_sort(list(value))[count(*) // 2 + 1] AS upper_median, max(value) AS max
+FROM v WHERE isfinite(value) GROUP BY own_code, industry_code, measure
+"""

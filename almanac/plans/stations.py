@@ -11,11 +11,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators import geo
+from almanac.operators import geo, vectors
 from almanac.operators.graph import cut_lineage
 from almanac.operators.ml import unit_hash
+from almanac.operators.neighbours import nearest_neighbours
 from almanac.plans.climate import fit_tmax_gaussian, fit_wet_day_bernoulli
-from almanac.plans.ingest import readings
+from almanac.plans.ingest import readings, with_valid
 from almanac.tables import read_table
 
 # Overseas territories left out of the mainland station list.
@@ -237,3 +238,81 @@ def synthesize_wet_weeks(spark: SparkSession, root: str, m: int = 100, seed: int
     return (drawn.select("station_id", "week", F.posexplode("days").alias("at", "wet"),
                          F.aggregate("days", F.lit(0), lambda total, wet: total + wet).alias("wet_days"))
             .select("station_id", "week", (F.col("at") + 1).alias("day"), "wet", "wet_days"))
+
+
+# ---------------------------------------------------------------------------
+# Stations compared with each other
+# ---------------------------------------------------------------------------
+
+def neighbour_reading_check(spark: SparkSession, root: str, radius_km: float = 10) -> DataFrame:
+    """Every daily high next to the mean of that day's highs nearby, and how far it departs from the station's habit."""
+    pairs = station_pairs_haversine(spark, root, radius_km)
+    both_ways = pairs.select(F.inline(F.array(
+        F.struct(F.col("station_a").alias("station_id"), F.col("station_b").alias("near_id")),
+        F.struct(F.col("station_b").alias("station_id"), F.col("station_a").alias("near_id")))))
+    highs = cut_lineage(readings(spark, root, ["TMAX"]).select("station_id", "obs_date", "value"))
+    # Each reading is sent to the stations near it, and summed up per station and day.
+    nearby = (highs.select(F.col("station_id").alias("near_id"), "obs_date", "value").join(both_ways, "near_id")
+              .groupBy("station_id", "obs_date").agg(F.count("*").alias("neighbours"), F.avg("value").alias("neighbour_mean")))
+    compared = cut_lineage(highs.join(nearby, ["station_id", "obs_date"])
+                           .withColumn("difference", F.col("value") - F.col("neighbour_mean")))
+    bias = compared.groupBy("station_id").agg(F.avg("difference").alias("station_bias"))
+    return compared.join(bias, "station_id").select(
+        "station_id", "obs_date", "value", "neighbours", "neighbour_mean", "difference", "station_bias",
+        (F.col("difference") - F.col("station_bias")).alias("excess"))
+
+
+NEIGHBOUR_READING_CHECK_SQL = with_valid(f"""
+, p AS ({STATION_PAIRS_HAVERSINE_SQL}),
+n AS (SELECT station_a AS a, station_b AS b FROM p UNION ALL SELECT station_b, station_a FROM p),
+t AS (SELECT station_id, obs_date, value FROM valid WHERE element = 'TMAX'),
+d AS (SELECT x.station_id, x.obs_date, any_value(x.value) AS value, count(*) AS neighbours, avg(y.value) AS neighbour_mean
+      FROM t x JOIN n ON n.a = x.station_id JOIN t y ON y.station_id = n.b AND y.obs_date = x.obs_date GROUP BY ALL),
+b AS (SELECT station_id, avg(value - neighbour_mean) AS station_bias FROM d GROUP BY ALL)
+SELECT d.*, value - neighbour_mean AS difference, station_bias, value - neighbour_mean - station_bias AS excess
+FROM d JOIN b USING (station_id)
+""")
+
+EARLY, LATE = (2010, 2012), (2016, 2018)
+
+
+def climate_analogues(spark: SparkSession, root: str) -> DataFrame:
+    """For every station, the other one whose present climate is most like the one it is heading for.
+
+    A climate is the mean high and low of each calendar month.  The change
+    from the early to the late years is added to the late ones once more.
+    """
+    valid = readings(spark, root, ["TMAX", "TMIN"], range(EARLY[0], LATE[1] + 1))
+    period = F.when(F.col("year").between(*EARLY), "early").when(F.col("year").between(*LATE), "late")
+    means = (valid.withColumn("period", period).where("period is not null")
+             .groupBy("station_id", "period", "element", F.month("obs_date").alias("month")).agg(F.avg("value").alias("mean")))
+    # TMAX sorts before TMIN.
+    climates = (means.groupBy("station_id", "period").agg(F.array_sort(F.collect_list(F.struct("element", "month", "mean"))).alias("m"))
+                .where(F.size("m") == 24).select("station_id", "period", F.transform("m", lambda x: x["mean"]).alias("climate")))
+    climates = cut_lineage(climates)
+    late = climates.where("period = 'late'").select("station_id", F.col("climate").alias("late"))
+    early = climates.where("period = 'early'").select("station_id", F.col("climate").alias("early"))
+    change = vectors.subtract(F.col("late"), F.col("early"))
+    heading = cut_lineage(late.join(early, "station_id").select(
+        "station_id", vectors.add(F.col("late"), change).alias("projected"), "late"))
+    found = nearest_neighbours(heading.select(F.col("station_id").alias("qid"), F.col("projected").alias("vector")),
+                               late.select(F.col("station_id").alias("rid"), F.col("late").alias("vector")),
+                               tolerance=1e-6, other_only=True)
+    return heading.join(found.withColumnRenamed("qid", "station_id"), "station_id", "left").select(
+        "station_id", "projected", vectors.distance(F.col("projected"), F.col("late")).alias("change_size"),
+        F.col("rid").alias("analogue_id"), "distance")
+
+
+CLIMATE_ANALOGUES_SQL = with_valid("""
+, m AS (SELECT station_id, year >= 2016 AS late, element, month(obs_date) AS month, avg(value) AS mean FROM valid
+        WHERE element IN ('TMAX', 'TMIN') AND (year BETWEEN 2010 AND 2012 OR year BETWEEN 2016 AND 2018) GROUP BY ALL),
+c AS (SELECT station_id, late, list(mean ORDER BY element, month) AS c FROM m GROUP BY ALL HAVING count(*) = 24),
+p AS (SELECT l.station_id, l.c AS now, list_transform(list_zip(l.c, e.c), lambda x: 2 * x[1] - x[2]) AS projected
+      FROM c l JOIN c e ON e.station_id = l.station_id AND l.late AND NOT e.late),
+d AS (SELECT p.station_id, c.station_id AS other, list_distance(p.projected, c.c) AS far
+      FROM p JOIN c ON c.late AND c.station_id <> p.station_id),
+b AS (SELECT station_id, min(far) AS distance FROM d GROUP BY ALL),
+n AS (SELECT station_id, min(other) AS analogue_id, min(distance) AS distance FROM d JOIN b USING (station_id)
+      WHERE far <= distance + 1e-6 GROUP BY ALL)
+SELECT station_id, projected, list_distance(projected, now) AS change_size, analogue_id, distance FROM p LEFT JOIN n USING (station_id)
+""")

@@ -326,3 +326,47 @@ def synthesize_answers(fit: DataFrame, group: str, seed: int) -> DataFrame:
 def synthesize_health_answers(spark: SparkSession, root: str, seed: int = 2024) -> DataFrame:
     """Synthetic general-health answers, as many in every state as the survey has."""
     return synthesize_answers(fit_genhlth_multinomial(spark, root), "_STATE", seed)
+
+
+# ---------------------------------------------------------------------------
+# Weighted prevalence
+# ---------------------------------------------------------------------------
+
+#: Questions where 1 is yes and 2 is no; general health counts as yes when fair (4) or poor (5).
+YES_NO = ["HLTHPLN1", "MEDCOST", "EXERANY2", "SMOKE100", "ASTHMA3", "CVDINFR4"]
+
+
+def state_health_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    """Share of yes answers to each health question per state, by the respondents' weights and plainly.
+
+    ``effective_answers`` is the number of equally weighted answers that would
+    tell as much.
+    """
+    rows, fields = _survey(spark, root)
+    # A field that the dictionary of this delivery lacks has no answers.
+    rows = rows.withColumns({f: F.lit(None).cast("double") for f in ["_STATE", "_LLCPWT", "GENHLTH", *YES_NO] if f not in fields})
+    said = [F.struct(F.lit(q).alias("question"), F.when(F.col(q) == 1, 1.0).when(F.col(q) == 2, 0.0).alias("yes")) for q in YES_NO]
+    health = F.when(F.col("GENHLTH").isin(4, 5), 1.0).when(F.col("GENHLTH").isin(1, 2, 3), 0.0)
+    said.append(F.struct(F.lit("GENHLTH").alias("question"), health.alias("yes")))
+    answers = (rows.where(F.col("_STATE").isNotNull() & (F.col("_LLCPWT") > 0))
+               .select("_STATE", F.col("_LLCPWT").alias("w"), F.inline(F.array(*said))).where("yes is not null"))
+    total = F.sum("w")
+    return answers.groupBy("_STATE", "question").agg(
+        F.count("*").alias("answers"), (F.sum(F.col("w") * F.col("yes")) / total).alias("prevalence"),
+        F.avg("yes").alias("plain_share"), (total * total / F.sum(F.col("w") * F.col("w"))).alias("effective_answers"))
+
+
+STATE_HEALTH_PREVALENCE_SQL = """
+WITH f AS (SELECT name, col, len FROM survey_layout WHERE name IS NOT NULL),
+v AS (SELECT record_no, name, try_cast(CASE WHEN length(record) >= col + len - 1 AND NOT contains(substr(record, col, len), ' ')
+                                       THEN substr(record, col, len) END AS DOUBLE) AS x
+      FROM health_survey, f),
+r AS (SELECT record_no, max(x) FILTER (name = '_STATE') AS state, max(x) FILTER (name = '_LLCPWT') AS w FROM v GROUP BY ALL),
+a AS (SELECT state, w, name, CASE WHEN name = 'GENHLTH' THEN CASE WHEN x IN (4, 5) THEN 1.0 WHEN x IN (1, 2, 3) THEN 0.0 END
+                                  ELSE CASE x WHEN 1 THEN 1.0 WHEN 2 THEN 0.0 END END AS yes
+      FROM v JOIN r USING (record_no)
+      WHERE name IN ('HLTHPLN1', 'MEDCOST', 'EXERANY2', 'SMOKE100', 'ASTHMA3', 'CVDINFR4', 'GENHLTH') AND state IS NOT NULL AND w > 0)
+SELECT state AS _STATE, name AS question, count(*) AS answers, sum(w * yes) / sum(w) AS prevalence, avg(yes) AS plain_share,
+       sum(w) ^ 2 / sum(w * w) AS effective_answers
+FROM a WHERE yes IS NOT NULL GROUP BY state, name
+"""
