@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.operators.graph import cut_lineage
+
 
 def covariance(x: Column, y: Column) -> Column:
     """Mean product of the deviations from both means, over the rows where neither side is NULL."""
@@ -67,18 +69,17 @@ def fixed_bin(x: Column, lo: Column | float, width: Column | float, n: int) -> C
 def histogram_auto(df: DataFrame, col: str, bins: int, by: Sequence[str]) -> DataFrame:
     """Histogram with ``bins`` equal bins spanning each group's own min to max.
 
-    The per-group bounds are one row per group; joining them back is a
-    join with a table whose size is the number of groups.  A constant group
-    gets one bin holding all its values.
+    Equal values are counted first, so the rows are read once; bounds and bins
+    come from the counts.  A constant group gets one bin holding all its values.
     """
     x = F.col(col)
-    bounds = (df.groupBy(*by).agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
+    values = cut_lineage(df.where(x.isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("count")))
+    bounds = (values.groupBy(*by).agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
               .withColumn("width", (F.col("hi") - F.col("lo")) / bins))
-    joined = df.where(x.isNotNull()).join(bounds, list(by))
+    joined = values.join(bounds, list(by))
     b = F.when(F.col("lo") == F.col("hi"), F.lit(1).cast("long")) \
         .otherwise(fixed_bin(x, F.col("lo"), F.col("width"), bins))
-    counted = (joined.groupBy(*by, b.alias("bin"), "lo", "hi", "width")
-               .agg(F.count(F.lit(1)).alias("count")))
+    counted = joined.groupBy(*by, b.alias("bin"), "lo", "hi", "width").agg(F.sum("count").alias("count"))
     lo, w = F.col("lo"), F.col("width")
     return counted.select(
         *by, F.col("bin").cast("int").alias("bin"),

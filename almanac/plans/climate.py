@@ -363,12 +363,9 @@ WHERE rank <= 5
 
 def silent_stations(spark: SparkSession, root: str, year: int = 2017) -> DataFrame:
     """Stations with no valid reading in ``year``, with the last day they ever reported."""
-    valid = readings(spark, root)
-    last = valid.groupBy("station_id").agg(F.max("obs_date").alias("last_date"))
-    active = valid.where(F.col("year") == year).select("station_id").distinct()
-    stations = _stations(spark, root)
-    return (stations.join(active, "station_id", "left_anti")
-            .join(last, "station_id", "left")
+    reported = readings(spark, root).groupBy("station_id").agg(
+        F.max("obs_date").alias("last_date"), F.bool_or(F.col("year") == year).alias("active"))
+    return (_stations(spark, root).join(reported, "station_id", "left").where(~F.coalesce("active", F.lit(False)))
             .select("station_id", F.trim("name").alias("name"), "state", "last_date"))
 
 

@@ -19,6 +19,9 @@ from __future__ import annotations
 
 import os
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,9 +123,12 @@ def readings(spark: SparkSession, root: str, elements=None, years=None, by_day:
     if elements is not None:
         raw = raw.where(F.col("element").isin(list(elements)))
     if years is not None:
-        years = list(years)
-        lo, hi = min(years), max(years)
-        raw = raw.where((F.col("obs_date") >= lo * 10000) & (F.col("obs_date") < (hi + 1) * 10000))
+        years = sorted(set(years))
+        # One range for each stretch of years, so that no year between them is read.
+        firsts = [y for y in years if y - 1 not in years]
+        lasts = [y for y in years if y + 1 not in years]
+        raw = raw.where(reduce(or_, [(F.col("obs_date") >= a * 10000) & (F.col("obs_date") < (b + 1) * 10000)
+                                     for a, b in zip(firsts, lasts, strict=True)]))
     if by_day:
         raw = raw.repartition("station_id", "obs_date")
     out = valid_readings(raw, keep_raw_day=by_day)

@@ -123,3 +123,21 @@ def test_models_beat_baselines(spark, small, rows):
     for fn in (survey.poor_health_tree_classifier, survey.poor_health_logistic):
         r = fn(spark, small).first()
         assert r.auc > 0.6
+
+
+@pytest.mark.parametrize("job", [survey.poor_health_gbt_classifier, survey.poor_health_svm])
+def test_poor_health_scores_rank_better_than_chance(spark, small, rows, job):
+    labelled = rows.GENHLTH.notna().sum()
+    found = job(spark, small).first()
+    assert found.train_rows + found.test_rows == labelled and abs(found.test_rows / labelled - 0.2) < 0.05
+    assert found.auc > 0.6
+    if "weighted_f1" in found:
+        majority = max(found.positives, found.test_rows - found.positives) / found.test_rows
+        assert found.weighted_f1 >= majority * 2 * majority / (1 + majority)
+
+
+def test_boosted_regression_beats_the_spread(spark, small, rows):
+    found = survey.health_gbt_regression(spark, small).first()
+    assert found.train_rows + found.test_rows == rows.GENHLTH.notna().sum()
+    # r2 above 0 is an error below the standard deviation of the test rows.
+    assert found.r2 > 0
