@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.textarrays import mix, powers, shingle_sets, slices, text_bytes
@@ -38,7 +38,9 @@ MISS = 1e-4
 #: Documents compared at once in one task.
 BLOCK = 512
 
-SKETCH = "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"
+SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>"
+#: Words of 64 bits in the filter of candidate ids.
+FILTER_WORDS = 1 << 16
 LINK = "src long, dst long"
 
 
@@ -56,8 +58,13 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return least
 
 
+def _factors(bands: int) -> np.ndarray:
+    """Odd multipliers, one for each hash of a signature."""
+    return np.random.default_rng(85).integers(0, 2**32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+
+
 def _sketches(bands: int):
-    factors = np.random.default_rng(85).integers(0, 2**32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+    factors = _factors(bands)
 
     def sketch(batches):
         for part in slices(batches):
@@ -69,9 +76,8 @@ def _sketches(bands: int):
                 part["doc_id"].cast(pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([s.tobytes() for s in signs], pa.binary()),
                 pa.array(list(keys), pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_id", "signature", "bands"])
+            ], names=["doc_id", "n_shingles", "set_id", "bands"])
     return sketch
 
 
@@ -132,13 +138,33 @@ def find_links(left: pd.DataFrame, right: pd.DataFrame, percent: int, miss: floa
     return links
 
 
-def _with_sets(batches):
-    for part in slices(batches):
-        sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
-        columns = [part[c] for c in part.schema.names if c != "text"]
-        names = [c for c in part.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())],
-                                         names=[*names, "shingles"])
+def _with_sets(bands: int):
+    factors = _factors(bands)
+
+    def add(batches):
+        for part in slices(batches):
+            sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
+            names = [c for c in part.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([
+                *[part[c] for c in names], pa.array([s.tobytes() for s in sets], pa.binary()),
+                pa.array([signature(s, factors).tobytes() for s in sets], pa.binary()),
+            ], names=[*names, "shingles", "signature"])
+    return add
+
+
+def _may_be_among(ids: DataFrame) -> Column:
+    """Whether a doc_id can be one of ``ids``: true for all of these, and for few others while the table is small.
+
+    The ids set bits in a table of fixed size.  The fuller it gets, the more
+    rows pass, but none is lost.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    words = np.zeros(FILTER_WORDS, dtype=np.int64)
+    held = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words[held["word"]] = held["bits"]
+    table = F.split(F.lit(",".join(map(str, words.tolist()))), ",").cast("array<bigint>")
+    return F.get(table, word.cast("int")).bitwiseAND(bit) != 0
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float = MISS) -> DataFrame:
@@ -149,10 +175,14 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float =
     smallest doc_id that links reach, and ``kept`` marks that document.
     Words are parted by ASCII white space, and A-Z count as a-z.  Texts of one
     to four words are a single run.  Null texts and texts without words have
-    an empty set and stay alone.  Columns other than doc_id and text are ignored.
+    an empty set and stay alone.  Repeated rows are one document.  Columns other
+    than doc_id and text are ignored.  Bands and signatures may miss a link: of
+    pairs that just reach ``percent``, three in a million share no band, and
+    about ``miss`` of the others are given up too early.
     """
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketches(band_count(percent / 100)), SKETCH))
+    bands = band_count(percent / 100)
+    sketches = cut_lineage(docs.mapInArrow(_sketches(bands), SKETCH))
     filled = sketches.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     rows = (filled.join(classes.select("doc_id"), "doc_id", "left_semi")
@@ -165,10 +195,10 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float =
     sizes = groups.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = (groups.join(sizes, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
-    full = (placed.join(docs, "doc_id").mapInArrow(
-        _with_sets, "doc_id long, cluster long, blocks int, block int, shingles binary")
-        .join(sketches.select("doc_id", "signature"), "doc_id"))
-    full = cut_lineage(full)
+    # Only candidates have their texts shuffled, and their signatures kept.
+    texts = docs.where(_may_be_among(groups))
+    full = cut_lineage(placed.join(texts, "doc_id").mapInArrow(
+        _with_sets(bands), "doc_id long, cluster long, blocks int, block int, shingles binary, signature binary"))
 
     def within(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(find_links(block, block, percent, miss), columns=["src", "dst"], dtype="int64")

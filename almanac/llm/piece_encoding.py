@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almanac.llm.piece_lattice import SPACE, Vocabulary, default_model, relax
 from almanac.llm.textarrays import schema_with, slices
@@ -105,24 +104,43 @@ def encoder_of(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def _ids(encoder: Encoder, texts: list[str | None]) -> pa.ListArray:
+    ids = encoder.encode(texts)
+    bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)), mask=pa.array([t is None for t in texts]))
+
+
+@lru_cache(maxsize=1)
+def _spelled(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes that each piece stands for."""
+    spelled = [t.replace(SPACE, " ").encode() for t in vocabulary.texts]
+    for value, i in enumerate(vocabulary.bytes):
+        spelled[i] = bytes([value])
+    return spelled
+
+
+def _texts(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    pieces = list(map(_spelled(vocabulary).__getitem__, ids.flatten().to_pylist()))
+    sizes = pc.list_value_length(ids).to_pylist()
+    ends = np.cumsum([size or 0 for size in sizes]).tolist()
+    skip = len(vocabulary.prefix)
+    return pa.array([None if size is None else b"".join(pieces[end - size:end])[skip:].decode("utf-8", "replace")
+                     for size, end in zip(sizes, ends, strict=True)], pa.string())
+
+
 def encode_text(docs: DataFrame, model: str) -> DataFrame:
     """Add the column ``ids``: the text's piece ids, as the SentencePiece library gives them.
 
-    A null text has null ids and an empty one has none.  Existing columns
-    stay; one already called ``ids`` is replaced.
+    A null text has null ids and an empty one has none.  Repeated rows are
+    encoded alike.  Existing columns stay; one already called ``ids`` is replaced.
     """
     vocabulary = Vocabulary(model)
     docs = docs.drop("ids")
 
     def encode(batches):
-        encoder = encoder_of(vocabulary)
         for part in slices(batches):
-            texts = part["text"].to_pylist()
-            ids = encoder.encode(texts)
-            bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            column = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)),
-                                              mask=pa.array([t is None for t in texts]))
-            yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, "ids"])
+            ids = _ids(encoder_of(vocabulary), part["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "ids"])
     return docs.mapInArrow(encode, schema_with(docs, "ids array<int>"))
 
 
@@ -132,24 +150,30 @@ def decode_ids(docs: DataFrame, model: str) -> DataFrame:
     docs = docs.drop("decoded")
 
     def decode(batches):
-        spelled = [t.replace(SPACE, " ").encode() for t in vocabulary.texts]
-        for value, i in enumerate(vocabulary.bytes):
-            spelled[i] = bytes([value])
-        skip = len(vocabulary.prefix)
         for part in slices(batches):
-            pieces = list(map(spelled.__getitem__, part["ids"].flatten().to_pylist()))
-            sizes = pc.list_value_length(part["ids"]).to_pylist()
-            ends = np.cumsum([size or 0 for size in sizes]).tolist()
-            texts = [None if size is None else b"".join(pieces[end - size:end])[skip:].decode("utf-8", "replace")
-                     for size, end in zip(sizes, ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*part.columns, _texts(vocabulary, part["ids"])],
                                              names=[*part.schema.names, "decoded"])
     return docs.mapInArrow(decode, schema_with(docs, "decoded string"))
 
 
+def encode_and_compare(docs: DataFrame, model: str) -> DataFrame:
+    """(doc_id, ids, n_pieces, round_trip): every text's piece ids, and whether they spell exactly the text.
+
+    Both directions run in one pass, so a task needs one Python process.
+    """
+    vocabulary = Vocabulary(model)
+
+    def compare(batches):
+        for part in slices(batches):
+            texts = part["text"].to_pylist()
+            ids = _ids(encoder_of(vocabulary), texts)
+            same = [a == b for a, b in zip(texts, _texts(vocabulary, ids).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                part["doc_id"].cast(pa.int64()), ids, pc.fill_null(pc.list_value_length(ids), 0), pa.array(same, pa.bool_()),
+            ], names=["doc_id", "ids", "n_pieces", "round_trip"])
+    return docs.select("doc_id", "text").mapInArrow(compare, "doc_id long, ids array<int>, n_pieces int, round_trip boolean")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding gives back the exact text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = decode_ids(encode_text(docs, default_model()), default_model())
-    return both.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"),
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return encode_and_compare(read_table(spark, data_dir, "documents"), default_model())

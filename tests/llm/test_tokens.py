@@ -9,7 +9,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from almanac.llm.piece_counts import count_tokens
-from almanac.llm.piece_encoding import decode_ids, encode_text
+from almanac.llm.piece_encoding import decode_ids, encode_and_compare, encode_text
 from almanac.llm.piece_lattice import default_model
 
 
@@ -42,3 +42,6 @@ def test_pieces_equal_the_library(spark, texts, model):
     assert {r.doc_id: r.decoded for r in both} == given
     assert {r.doc_id: r.n_tokens for r in count_tokens(docs, model).collect()} == {
         i: len(ids or []) for i, ids in expected.items()}
+    compared = encode_and_compare(docs, model).collect()
+    assert {r.doc_id: (r.ids, r.n_pieces) for r in compared} == {i: (ids, len(ids or [])) for i, ids in expected.items()}
+    assert all(r.round_trip for r in compared)
