@@ -251,8 +251,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> Da
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
-                                         F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
+    return pairs.toDF("u", "v").unionByName(pairs.toDF("v", "u"))
 
 
 def _large_star(pairs: DataFrame, total: int) -> DataFrame:
