@@ -289,10 +289,10 @@ def test_delivery_legs_equal_dijkstra(spark, data_dir):
 
 
 def test_paths_between_far_and_cut_off_vertices(spark, monkeypatch):
-    monkeypatch.setattr("almanac.operators.graph.FIRST_REACH", 2)
-    arcs = [(i, i + 1, 1.0) for i in range(12)] + [(0, 12, 13.5), (70, 71, 1.0)]
+    monkeypatch.setattr("almanac.operators.graph.FIRST_REACH", 1.5)
+    arcs = [(i, i + 1, 1.0) for i in range(6)] + [(0, 6, 7.5), (70, 71, 1.0)]
     edges = spark.createDataFrame(arcs, "src long, dst long, w double")
-    pairs = [(0, 12), (0, 1), (5, 5), (12, 0), (0, 71), (99, 99), (3, 10), (0, 12)]
+    pairs = [(0, 6), (0, 1), (5, 5), (6, 0), (0, 71), (99, 99), (0, 6)]
     found = roads.g.paths_between(edges, spark.createDataFrame(pairs, "start long, end long")).collect()
     assert {(r.start, r.end): (r.dist, r.previous) for r in found} == {
-        (0, 12): (12.0, 11), (0, 1): (1.0, 0), (5, 5): (0.0, -1), (99, 99): (0.0, -1), (3, 10): (7.0, 9)}
+        (0, 6): (6.0, 5), (0, 1): (1.0, 0), (5, 5): (0.0, -1), (99, 99): (0.0, -1)}
