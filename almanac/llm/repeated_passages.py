@@ -230,4 +230,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, words: int =
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text in ``documents`` without passages of 400 bytes that occur elsewhere."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs).drop("kept_text")
+    return remove_repeated_passages(docs)
