@@ -216,9 +216,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, words: int =
                  .agg(F.collect_list(F.struct("low", "high")).alias("runs")))
     suffixes = cut_lineage(pieces.join(open_runs, ["trigger", "phrase"]).mapInArrow(_suffixes(length), SUFFIX))
     classes = suffixes.groupBy("trigger", "place", "suffix").agg(F.sum("n").alias("uses")).where("uses > 1")
+    # A phrase's stretches start less than ``length`` bytes apart, so the first and the last repeated one
+    # cover what lies between them.
     repeated = (suffixes.join(cut_lineage(classes), ["trigger", "place", "suffix"])
                 .select("trigger", "phrase", F.col("place").alias("low"), F.col("place").alias("high"))
-                .union(runs.where("not open").select("trigger", "phrase", "low", "high")))
+                .union(runs.where("not open").select("trigger", "phrase", "low", "high"))
+                .groupBy("trigger", "phrase").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     _, width = _gram_bytes(length)
     found = (live.where("not differ").select(*keys, "at", F.lit(1 - width).alias("low"), F.lit(0).alias("high"))
              .union(live.where("differ").join(repeated, ["trigger", "phrase"]).select(*keys, "at", "low", "high"))
