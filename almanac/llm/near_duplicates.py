@@ -188,8 +188,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85, miss: float =
     rows = (filled.join(classes.select("doc_id"), "doc_id", "left_semi")
             .select("doc_id", F.explode("bands").alias("band")))
     near = (rows.groupBy("band").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1"))
+    # With all its pairs in one task, a document is linked there to a single other one.
     stars = cut_lineage(rows.join(near, "band").where("doc_id != dst")
-                        .select(F.col("doc_id").alias("src"), "dst").distinct())
+                        .select(F.col("doc_id").alias("src"), "dst").repartition("src").distinct())
     members = stars.select(F.col("src").alias("id")).union(stars.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(members, stars).withColumnsRenamed({"id": "doc_id", "component": "cluster"})
     sizes = groups.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
