@@ -8,8 +8,9 @@ by position, the edges are relaxed into the best path of every chunk.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -21,10 +22,18 @@ from almanac.llm.piece_lattice import SPACE, Vocabulary, default_model, relax
 from almanac.llm.textarrays import schema_with, slices
 from almanac.tables import read_table
 
-#: A worker remembers the ids of at most so many chunks.
-REMEMBERED = 3 << 18
-#: Chunks matched at once, which bounds the suffix array.
-MATCHED = 1 << 14
+#: A worker remembers the ids of chunks in about so many bytes.
+REMEMBERED = 1 << 27
+#: What a remembered chunk takes besides its text and ids.
+ENTRY = 200
+#: Characters matched at once, which bounds the suffix array; longer chunks are matched in parts.
+MATCHED = 1 << 17
+
+
+def _rows(*columns: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """The columns' rows, of which few exist at a time."""
+    for start in range(0, len(columns[0]), MATCHED):
+        yield from zip(*(c[start:start + MATCHED].tolist() for c in columns), strict=True)
 
 
 class Encoder:
@@ -33,6 +42,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.depth = max(map(len, vocabulary.ids)) + 1
         names = sorted(vocabulary.ids)
         self.ids = np.array([vocabulary.ids[p] for p in names])
@@ -42,18 +52,24 @@ class Encoder:
 
     def edges(self, joined: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """End, start and piece of every occurrence of a piece, by end and start."""
-        codes = np.frombuffer((joined + "\0" * self.depth).encode("utf-32-le"), dtype=np.uint32)
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(codes, self.depth)[:len(joined)])
+        parts = [self.matches(joined[at:at + MATCHED + self.depth], min(MATCHED, len(joined) - at), at)
+                 for at in range(0, len(joined), MATCHED)]
+        end, start, piece = map(np.concatenate, zip(*parts, strict=True))
+        by_place = np.lexsort((start, end))
+        return end[by_place], start[by_place], piece[by_place]
+
+    def matches(self, text: str, count: int, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End, start and piece of the occurrences that begin in the first ``count`` characters; ``text`` begins at ``at``."""
+        codes = np.frombuffer((text + "\0" * self.depth).encode("utf-32-le"), dtype=np.uint32)
+        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(codes, self.depth)[:count])
         suffixes = suffixes.view(f"U{self.depth}").ravel()
         order = np.argsort(suffixes)
         ordered = suffixes[order]
         first, last = np.searchsorted(ordered, self.low), np.searchsorted(ordered, self.high)
         found = last - first
         offset = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
-        start = order[np.repeat(first, found) + offset]
-        end = start + np.repeat(self.sizes, found)
-        by_place = np.lexsort((start, end))
-        return end[by_place], start[by_place], np.repeat(self.ids, found)[by_place]
+        start = at + order[np.repeat(first, found) + offset]
+        return start + np.repeat(self.sizes, found), start, np.repeat(self.ids, found)
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks that are not known yet."""
@@ -62,13 +78,14 @@ class Encoder:
         end, start, piece = self.edges("\0".join(words))
         word = np.searchsorted(begin, start, "right") - 1
         bounds = np.searchsorted(word, np.arange(len(words) + 1))
-        ends, starts, pieces = ((x.tolist()) for x in (end - begin[word], start - begin[word], piece))
+        end, start = end - begin[word], start - begin[word]
         for k, (chunk, text) in enumerate(zip(chunks, words, strict=True)):
             part = slice(bounds[k], bounds[k + 1])
-            edges = zip(ends[part], starts[part], pieces[part], strict=True)
+            edges = _rows(end[part], start[part], piece[part])
             if unknown := self.vocabulary.unknown_edges(text):
                 edges = sorted(chain(edges, unknown))
-            self.known[chunk] = np.array(self.path(text, edges), dtype=np.int32).tobytes()
+            self.known[chunk] = ids = np.array(self.path(text, edges), dtype=np.int32).tobytes()
+            self.held += ENTRY + len(chunk) + len(ids)
 
     def path(self, text: str, edges) -> list[int]:
         vocabulary = self.vocabulary
@@ -89,12 +106,14 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         chunks = [self.vocabulary.chunks(t) for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         if new := set(chain.from_iterable(chunks)).difference(self.known):
             new = sorted(new)
-            for start in range(0, len(new), MATCHED):
-                self.learn(new[start:start + MATCHED])
+            ends = accumulate(len(c) + 1 for c in new)
+            for _, part in groupby(zip(ends, new, strict=True), lambda x: x[0] // MATCHED):
+                self.learn([c for _, c in part])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), dtype=np.int32) for c in chunks]
 
 

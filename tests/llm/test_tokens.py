@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+from almanac.llm import piece_encoding
 from almanac.llm.piece_counts import count_tokens
 from almanac.llm.piece_encoding import decode_ids, encode_and_compare, encode_text
 from almanac.llm.piece_lattice import default_model
@@ -45,3 +46,16 @@ def test_pieces_equal_the_library(spark, texts, model):
     compared = encode_and_compare(docs, model).collect()
     assert {r.doc_id: (r.ids, r.n_pieces) for r in compared} == {i: (ids, len(ids or [])) for i, ids in expected.items()}
     assert all(r.round_trip for r in compared)
+
+
+def test_long_texts_without_spaces_are_matched_in_parts(spark, texts, monkeypatch):
+    """Odd rows too: repeated ones and none at all."""
+    monkeypatch.setattr(piece_encoding, "MATCHED", 50)
+    model = default_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    encoder = piece_encoding.Encoder(piece_encoding.Vocabulary(model))
+    given = ["therebetween" * 100, "x" * 333, "語" * 70, " ".join(texts[0].split()), max((t or "" for t in texts.values()), key=len)]
+    assert [ids.tolist() for ids in encoder.encode(given)] == library.encode(given)
+    rows = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, None)], "doc_id long, text string")
+    assert sorted(r.n_pieces for r in encode_and_compare(rows, model).collect()) == [0, 2, 2]
+    assert encode_and_compare(rows.limit(0), model).count() == count_tokens(rows.limit(0), model).count() == 0
