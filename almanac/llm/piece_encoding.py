@@ -8,9 +8,10 @@ by position, the edges are relaxed into the best path of every chunk.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.llm.piece_lattice import SPACE, Vocabulary, default_model, relax
-from almanac.llm.textarrays import schema_with, slices
+from almanac.llm.textarrays import schema_with, slices, text_bytes
 from almanac.tables import read_table
 
 #: A worker remembers the ids of chunks in about so many bytes.
@@ -32,8 +33,8 @@ MATCHED = 1 << 17
 
 def _rows(*columns: np.ndarray) -> Iterator[tuple[int, ...]]:
     """The columns' rows, of which few exist at a time."""
-    for start in range(0, len(columns[0]), MATCHED):
-        yield from zip(*(c[start:start + MATCHED].tolist() for c in columns), strict=True)
+    return chain.from_iterable(zip(*(c[at:at + MATCHED].tolist() for c in columns), strict=True)
+                               for at in range(0, len(columns[0]), MATCHED))
 
 
 class Encoder:
@@ -77,25 +78,29 @@ class Encoder:
         begin = np.cumsum([0] + [len(w) + 1 for w in words])
         end, start, piece = self.edges("\0".join(words))
         word = np.searchsorted(begin, start, "right") - 1
-        bounds = np.searchsorted(word, np.arange(len(words) + 1))
-        end, start = end - begin[word], start - begin[word]
-        for k, (chunk, text) in enumerate(zip(chunks, words, strict=True)):
-            part = slice(bounds[k], bounds[k + 1])
-            edges = _rows(end[part], start[part], piece[part])
+        counts = np.bincount(word, minlength=len(words)).tolist()
+        rows = _rows(end - begin[word], start - begin[word], piece)
+        for chunk, text, count in zip(chunks, words, counts, strict=True):
+            edges = islice(rows, count)
             if unknown := self.vocabulary.unknown_edges(text):
                 edges = sorted(chain(edges, unknown))
-            self.known[chunk] = ids = np.array(self.path(text, edges), dtype=np.int32).tobytes()
+            self.known[chunk] = ids = array("i", self.path(text, edges)).tobytes()
             self.held += ENTRY + len(chunk) + len(ids)
 
     def path(self, text: str, edges) -> list[int]:
         vocabulary = self.vocabulary
         piece, back = relax(vocabulary, len(text), edges)
-        steps, end = [], len(text)
+        ends, end = [], len(text)
         while end > 0:
-            steps.append((piece[end], text[back[end]:end]))
+            ends.append(end)
             end = back[end]
+        ends.reverse()
+        found = [piece[end] for end in ends]
+        if vocabulary.unknown not in found:
+            return found
+        steps = [(piece[end], text[back[end]:end]) for end in ends]
         ids: list[int] = []
-        for unknown, run in groupby(reversed(steps), lambda step: step[0] == vocabulary.unknown):
+        for unknown, run in groupby(steps, lambda step: step[0] == vocabulary.unknown):
             if not unknown:
                 ids += map(itemgetter(0), run)
             elif vocabulary.bytes:
@@ -130,21 +135,21 @@ def _ids(encoder: Encoder, texts: list[str | None]) -> pa.ListArray:
 
 
 @lru_cache(maxsize=1)
-def _spelled(vocabulary: Vocabulary) -> list[bytes]:
+def _spelled(vocabulary: Vocabulary) -> pa.Array:
     """The bytes that each piece stands for."""
     spelled = [t.replace(SPACE, " ").encode() for t in vocabulary.texts]
     for value, i in enumerate(vocabulary.bytes):
         spelled[i] = bytes([value])
-    return spelled
+    return pa.array(spelled, pa.large_binary())
 
 
 def _texts(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
-    pieces = list(map(_spelled(vocabulary).__getitem__, ids.flatten().to_pylist()))
-    sizes = pc.list_value_length(ids).to_pylist()
-    ends = np.cumsum([size or 0 for size in sizes]).tolist()
+    data, place = text_bytes(_spelled(vocabulary).take(ids.flatten()))
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    ends = place[np.cumsum(sizes)].tolist()
     skip = len(vocabulary.prefix)
-    return pa.array([None if size is None else b"".join(pieces[end - size:end])[skip:].decode("utf-8", "replace")
-                     for size, end in zip(sizes, ends, strict=True)], pa.string())
+    return pa.array([data[start + skip:end].tobytes().decode("utf-8", "replace") if known else None
+                     for start, end, known in zip([0, *ends], ends, ids.is_valid().to_pylist())], pa.string())
 
 
 def encode_text(docs: DataFrame, model: str) -> DataFrame:

@@ -55,7 +55,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         column = pc.fill_null(column, "")
     if not len(column):
         return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
-    wide = pa.types.is_large_string(column.type)
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, bounds, data = column.buffers()
     bounds = np.frombuffer(bounds, dtype=np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1]
     bounds = bounds.astype(np.int64)
