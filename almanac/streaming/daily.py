@@ -6,11 +6,7 @@ is a ``min`` over a struct, which is commutative and associative: the order
 in which deliveries arrive does not matter, a repeated delivery changes
 nothing and a late one is merged whenever it comes.  So no state is kept in
 the stream: each batch is reduced to one row per station and day and merged
-into the summary table.
-
-The table is partitioned by month.  A batch writes the months it touches
-anew under its own batch id, and readers take each month from its latest
-batch.  A batch that is run again replaces its own output only.
+into the summary table (``streaming.batches``).
 """
 
 from __future__ import annotations
@@ -21,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import compact_date
-from almanac.operators.graph import cut_lineage, remove_own
 from almanac.plans.ingest import with_valid
 from almanac.session import scratch_path
+from almanac.streaming.batches import merged_rows, run_merging_stream
 from almanac.tables import stream_path
 
 DAILY_OBS_SCHEMA = ("station_id string, obs_date int, element string, value int, m_flag string, "
@@ -40,62 +36,28 @@ def _rule():
         "m_flag", "s_flag", "obs_time", "source_file", "q_flag", "received_at", "value")
 
 
-PICK = ("struct<neg_received: bigint, neg_value: bigint, m_flag: string, s_flag: string, obs_time: string, "
-        "source_file: string, q_flag: string, received_at: timestamp_ntz, value: int>")
 PICKS = [element.lower() for element in SUMMARY_ELEMENTS]
-SINK_SCHEMA = ", ".join(["station_id string, obs_date int", *[f"{p} {PICK}" for p in PICKS], "month int, batch_id long"])
-
-
-def _latest(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
-    """The current rows of the summary table, or those from before a batch."""
-    rows = spark.read.schema(SINK_SCHEMA).parquet(sink)
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    return rows.join(rows.groupBy("month").agg(F.max("batch_id").alias("batch_id")), ["month", "batch_id"], "left_semi")
-
 
-def _merge_batch(sink: str):
-    written: list[int] = []
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = cut_lineage(
-            batch.where(F.col("element").isin(SUMMARY_ELEMENTS)).groupBy("station_id", "obs_date")
-            .agg(*[F.min(F.when(F.col("element") == e, _rule())).alias(p) for e, p in zip(SUMMARY_ELEMENTS, PICKS, strict=True)])
-            .withColumn("month", F.coalesce(F.floor(F.col("obs_date") / 100), F.lit(0)).cast("int")))
-        if batch_id:
-            # Earlier batches are complete, so what they replaced is needed no more.
-            current = {r.batch_id for r in _latest(spark, sink, batch_id).select("batch_id").distinct().collect()}
-            for old in [b for b in written if b not in current]:
-                remove_own(spark, _batch_path(sink, old))
-                written.remove(old)
-            held = (_latest(spark, sink, batch_id).join(rows.select("month").distinct(), "month", "left_semi")
-                    .drop("batch_id"))
-            rows = (held.unionByName(rows).groupBy("station_id", "obs_date", "month")
-                    .agg(*[F.min(p).alias(p) for p in PICKS]))
-        rows.write.mode("overwrite").partitionBy("month").parquet(_batch_path(sink, batch_id))
-        written.append(batch_id)
-    return merge
+def _batch_summary(batch: DataFrame) -> DataFrame:
+    """For every station and day of a batch, the delivery that counts for each element."""
+    return (batch.where(F.col("element").isin(SUMMARY_ELEMENTS)).groupBy("station_id", "obs_date")
+            .agg(*[F.min(F.when(F.col("element") == e, _rule())).alias(p) for e, p in zip(SUMMARY_ELEMENTS, PICKS, strict=True)]))
 
 
-def _batch_path(sink: str, batch_id: int) -> str:
-    return os.path.join(sink, f"batch_id={batch_id}")
+def _merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("station_id", "obs_date").agg(*[F.min(p).alias(p) for p in PICKS])
 
 
 def run_daily_summary_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             max_files_per_trigger: int = 1, pattern: str = "*.parquet") -> None:
+                             max_files_per_trigger: int | None = None, pattern: str = "*.parquet") -> None:
     """Merge every available delivery file under ``source`` (matching ``pattern``) into the sink.
 
     Runs until the source is drained (``availableNow``) and can be started
     again with the same ``checkpoint`` to pick up new files without loss or
     double counting.
     """
-    stream = (spark.readStream.schema(DAILY_OBS_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", pattern).parquet(source))
-    query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(_merge_batch(sink)).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_merging_stream(spark, source, DAILY_OBS_SCHEMA, sink, checkpoint, _batch_summary, _merge, max_files_per_trigger, pattern)
 
 
 def summary_from_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -104,7 +66,7 @@ def summary_from_sink(spark: SparkSession, sink: str) -> DataFrame:
         p = F.col(pick)
         return F.when((p["value"] != -9999) & p["q_flag"].isNull(), p[field])
 
-    return _latest(spark, sink).select(
+    return merged_rows(spark, sink, _merge).select(
         "station_id", compact_date("obs_date").alias("obs_date"), *[valid(p, "value").alias(p) for p in PICKS],
         F.greatest(*[valid(p, "received_at") for p in PICKS]).alias("updated_at"),
     ).where(F.col("obs_date").isNotNull() & F.coalesce(*PICKS).isNotNull())

@@ -69,3 +69,20 @@ def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
         rows = spark.read.parquet(f"{small}/{table}.parquet")
         rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
         assert stream(spark, str(tmp_path)).count() == stream(spark, small).count() > 0
+
+
+def test_batches_do_not_rewrite_the_table(spark, small, tmp_path):
+    """Ten deliveries of other days: the last one writes its own rows, and the eighth takes in those before it."""
+    raw = spark.read.parquet(f"{small}/daily_obs.parquet").where("element = 'TMAX'").limit(400).toPandas()
+    for i in range(10):
+        part = raw.assign(station_id=[f"{s}-{i}" for s in raw["station_id"]])
+        part["received_at"] = part["received_at"].astype("datetime64[us]")
+        (tmp_path / "in").mkdir(exist_ok=True)
+        part.to_parquet(tmp_path / "in" / f"{i}.parquet", index=False)
+    sink = str(tmp_path / "sink")
+    daily.run_daily_summary_stream(spark, str(tmp_path / "in"), sink, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    rows = {r.batch_id: r["count"] for r in spark.read.parquet(sink).groupBy("batch_id").count().collect()}
+    days = len(raw[["station_id", "obs_date"]].drop_duplicates())
+    assert rows == {7: 8 * days, 8: days, 9: days}
+    assert daily.summary_from_sink(spark, sink).count() == 10 * days - 10 * len(
+        raw[(raw["value"] == -9999) | raw["q_flag"].notna()][["station_id", "obs_date"]].drop_duplicates())
