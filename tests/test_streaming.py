@@ -86,3 +86,12 @@ def test_batches_do_not_rewrite_the_table(spark, small, tmp_path):
     assert rows == {7: 8 * days, 8: days, 9: days}
     assert daily.summary_from_sink(spark, sink).count() == 10 * days - 10 * len(
         raw[(raw["value"] == -9999) | raw["q_flag"].notna()][["station_id", "obs_date"]].drop_duplicates())
+
+
+def test_hourly_batches_keep_no_state(spark, small, tmp_path):
+    """Reports of every day come in every file; their windows are merged without a state that grows with all days."""
+    spark.read.parquet(f"{small}/hourly_weather.parquet").repartition(9).write.parquet(str(tmp_path / "in"))
+    sink, ckpt = str(tmp_path / "sink"), tmp_path / "ckpt"
+    hourly.run_hourly_window_stream(spark, str(tmp_path / "in"), sink, str(ckpt), max_files_per_trigger=1)
+    assert not (ckpt / "state").exists()
+    assert_same(hourly.windows_from_sink(spark, sink), hourly.STREAM_HOURLY_WINDOWS_SQL, small)
