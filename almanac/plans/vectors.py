@@ -28,7 +28,8 @@ def label_distances(embeddings: DataFrame) -> DataFrame:
             .withColumn("dim", F.when(F.col("vector").isNotNull(), F.size("vector"))))
     centres = (v.mean_vectors(rows.where("vector is not null and label is not null"), ["label", "dim"], "vector")
                .groupBy("dim").agg(F.collect_list(F.struct("label", "vector")).alias("centres")))
-    measured = rows.join(centres, "dim", "left").select(
+    # Most vectors have the same length, so the means are sent to the rows.
+    measured = rows.join(F.broadcast(centres), "dim", "left").select(
         "vec_id", "label", "dim", "vector",
         F.get(F.filter("centres", lambda c: c["label"] == F.col("label")), F.lit(0))["vector"].alias("own"),
         F.transform("centres", lambda c: F.struct(c["label"].alias("label"),

@@ -65,6 +65,21 @@ def test_nearest_vectors_match_all_pairs(spark, monkeypatch, other_only):
     assert {r.qid: r.distance for r in rows} == pytest.approx({q: d for q, (d, _) in expected.items()})
 
 
+def test_vectors_are_compared_in_lots(spark, monkeypatch):
+    """Lots and parts of a few vectors give what all pairs give, also with many copies and few candidates a ring."""
+    for name, value in (("PIVOTS", 3), ("RING", 30), ("TOGETHER", 7), ("CELLS", 50)):
+        monkeypatch.setattr(neighbours, name, value)
+    draw = random.Random(8)
+    held = [[draw.gauss(0, 1) for _ in range(6)] for _ in range(60)] + [[1.0] * 6] * 40
+    asked = [[draw.gauss(0, 1) for _ in range(6)] for _ in range(50)] + [[1.0] * 6] * 5
+    found = neighbours.nearest_neighbours(
+        spark.createDataFrame([(f"q{i}", x) for i, x in enumerate(asked)], "qid string, vector array<double>"),
+        spark.createDataFrame(list(enumerate(held)), "rid long, vector array<double>")).collect()
+    expected = {f"q{q}": min((math.dist(p, r), i) for i, r in enumerate(held)) for q, p in enumerate(asked)}
+    assert {r.qid: r.rid for r in found} == {q: i for q, (_, i) in expected.items()}
+    assert {r.qid: r.distance for r in found} == pytest.approx({q: d for q, (d, _) in expected.items()})
+
+
 def test_label_repair_matches_sql(spark, data_dir):
     assert_same(vectors.embedding_label_repair(spark, os.path.join(data_dir, "sf0.1")), vectors.EMBEDDING_LABEL_REPAIR_SQL,
                 os.path.join(data_dir, "sf0.1"))
