@@ -296,3 +296,13 @@ def test_paths_between_far_and_cut_off_vertices(spark, monkeypatch):
     found = roads.g.paths_between(edges, spark.createDataFrame(pairs, "start long, end long")).collect()
     assert {(r.start, r.end): (r.dist, r.previous) for r in found} == {
         (0, 6): (6.0, 5), (0, 1): (1.0, 0), (5, 5): (0.0, -1), (99, 99): (0.0, -1)}
+
+
+def test_paths_between_near_vertices_look_at_few_others(spark, monkeypatch):
+    listed, labels = [], roads.g._labels
+    monkeypatch.setattr(roads.g, "_labels", lambda *args: listed.append(labels(*args)) or listed[-1])
+    arcs = [(i, i + step, 1.0) for i in range(1, 40) for step in (1, -1)]
+    edges = spark.createDataFrame(arcs, "src long, dst long, w double")
+    found = roads.g.paths_between(edges, spark.createDataFrame([(20, 21), (30, 28)], "start long, end long")).collect()
+    assert {(r.start, r.end): (r.dist, r.previous) for r in found} == {(20, 21): (1.0, 20), (30, 28): (2.0, 29)}
+    assert max(table.count() for table in listed) <= 12
