@@ -1,178 +1,152 @@
-"""Maximum flow on edge tables by synchronous push-relabel rounds.
-
-Several independent problems (same graph, different source or sink) run in
-the same rounds: every table carries a ``problem`` key.  Capacities and flows
-are whole units.
-
-Representation: each unordered vertex pair {a, b} (a < b) is one row with
-the capacities of both directions and the net flow ``g`` from a to b, so the
-residual capacities are ``cab - g`` and ``cba + g``.  A vertex row holds its
-height ``h`` and excess ``e``; ``fixed`` marks the source and the sink.
-
-One round (a "pulse", Goldberg and Tarjan 1988): every active vertex pushes
-along its admissible arcs (residual > 0 and one level lower), filling one
-after the other until its excess is spent.  How much the arcs before one can
-take is a running sum; it is kept per part of a vertex's arcs and then over
-the parts, so the many arcs of a hub are spread over tasks.  A vertex that
-still holds excess after filling its arcs is relabelled to one above its
-lowest residual neighbour.  Periodic global relabelling (a breadth-first
-search over residual arcs) keeps the heights exact distances; between them
-the gap heuristic lifts vertices cut off from the sink straight to height n.
-
-Phase 1 stops when no vertex below height n holds excess; the sink's excess
-is then the maximum flow value.  Phase 2 (only when a valid flow is needed)
-returns stranded excess to the source.
+"""Maximum flow on edge tables by push-relabel in waves.
+
+Several independent problems (same graph, different source or sink) run at
+once: every table of their state carries a ``problem`` key.  Capacities and
+flows are whole units.
+
+The graph is written once, each pair of neighbours from both its ends.  What
+changes is small and kept apart: the flow on the pairs that carry any, and
+the excess of vertices that took more than they passed on.  Work therefore
+follows the flow, not the size of the graph.
+
+Flow is the same in both directions of travel, so each problem starts at the
+end with less capacity: units that find no way to the other end are the
+costly ones, and this leaves the fewest.
+
+One round (Goldberg and Tarjan 1988, with exact heights): a breadth-first
+search over residual arcs gives every vertex its distance to the goal.  It
+ends where all excess is found, so excess near the goal looks at few arcs.  Then
+a wave runs from the farthest excess down, one distance at a time: vertices
+fill their arcs to the next lower distance one after the other until their
+excess is spent.  How much the arcs before one can take is a running sum; it
+is kept per part of a vertex's arcs and then over the parts, so the many arcs
+of a hub are spread over tasks.  A vertex that keeps excess has no arc left
+to a lower distance, so it is farther away in the next round.  When no excess
+can reach the goal any more, what has arrived there is the maximum flow.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.operators.graph import RoundState, cut_lineage, expand_levels
+from almanac.operators.graph import RoundState, cut_lineage, expand_levels, union_all
 
-RELABEL_EVERY = 16
 #: Parts into which a vertex's arcs are split for the running sum.
 ARC_PARTS = 64
 
 
-def _pairs(arcs: DataFrame) -> DataFrame:
-    """(problem, a, b, cab, cba, g=0) from directed arcs (problem, src, dst, capacity)."""
-    forward = F.col("src") < F.col("dst")
-    capacity = F.col("capacity").cast("long")
-    return (arcs.where(F.col("src") != F.col("dst"))
-            .groupBy("problem", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-            .agg(F.sum(F.when(forward, capacity).otherwise(0)).alias("cab"),
-                 F.sum(F.when(~forward, capacity).otherwise(0)).alias("cba"))
-            .withColumn("g", F.lit(0).cast("long")))
-
+def _sides(arcs: DataFrame) -> DataFrame:
+    """(u, v, ahead, back) from arcs (src, dst, capacity): capacity from u to v and from v to u, a row for either end."""
+    capacity, none = F.col("capacity").cast("long"), F.lit(0).cast("long")
+    ends = F.array(F.struct(F.col("src").alias("u"), F.col("dst").alias("v"), capacity.alias("ahead"), none.alias("back")),
+                   F.struct(F.col("dst").alias("u"), F.col("src").alias("v"), none.alias("ahead"), capacity.alias("back")))
+    return (arcs.where(F.col("src") != F.col("dst")).select(F.inline(ends))
+            .groupBy("u", "v").agg(F.sum("ahead").alias("ahead"), F.sum("back").alias("back")))
 
-def _residual_arcs(pairs: DataFrame) -> DataFrame:
-    """Directed residual arcs (problem, u, v) with positive residual capacity."""
-    ab = pairs.where("cab > g").select("problem", F.col("a").alias("u"), F.col("b").alias("v"))
-    ba = pairs.where("cba + g > 0").select("problem", F.col("b").alias("u"), F.col("a").alias("v"))
-    return ab.unionByName(ba)
 
+def _directed(problems: DataFrame, sides: DataFrame) -> DataFrame:
+    """(problem, start, goal, turned): ``turned`` problems run from the sink to the source, against the arcs."""
+    out = problems.join(sides.withColumnRenamed("u", "source"), "source").groupBy("problem").agg(F.sum("ahead").alias("out"))
+    into = problems.join(sides.withColumnRenamed("u", "sink"), "sink").groupBy("problem").agg(F.sum("back").alias("into"))
+    turned = F.coalesce("into", F.lit(0)) <= F.coalesce("out", F.lit(0))
+    return problems.join(out, "problem", "left").join(into, "problem", "left").select(
+        "problem", F.when(turned, F.col("sink")).otherwise(F.col("source")).alias("start"),
+        F.when(turned, F.col("source")).otherwise(F.col("sink")).alias("goal"), turned.alias("turned"))
 
-def _distances_to(pairs: DataFrame, targets: DataFrame) -> DataFrame:
-    """(problem, id, d): residual-arc distance from each vertex to the problem's target."""
-    arcs = cut_lineage(_residual_arcs(pairs))
-    start = targets.select("problem", F.col("target").alias("id"), F.lit(0).alias("d"))
 
+def _distances(sides: DataFrame, flow: DataFrame, goals: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(problem, turned, id, d): residual-arc distances to the goals (problem, turned, id), as far as the wanted vertices."""
     def step(frontier, level):
-        return (frontier.select("problem", F.col("id").alias("v")).join(arcs, ["problem", "v"])
-                .select("problem", F.col("u").alias("id")).distinct().withColumn("d", F.lit(level)))
-
-    return expand_levels(start, step, ["problem", "id"])
-
-
-def _global_relabel(vertices: DataFrame, pairs: DataFrame, problems: DataFrame, n: int, phase: int) -> DataFrame:
-    """Exact heights: distance to the sink (phase 1) or n + distance to the source (phase 2)."""
-    target, base = ("sink", 0) if phase == 1 else ("source", n)
-    dist = _distances_to(pairs, problems.select("problem", F.col(target).alias("target")))
-    return (vertices.drop("h").join(dist, ["problem", "id"], "left")
-            .join(problems.select("problem", "source", "sink"), "problem")
-            .select("problem", "id", F.when(F.col("id") == F.col("source"), F.lit(n))
-                    .when(F.col("id") == F.col("sink"), F.lit(0))
-                    .otherwise(F.coalesce(F.col("d") + base, F.lit(n + base))).alias("h"), "e", "fixed"))
-
+        capacity = F.when(F.col("turned"), F.col("ahead")).otherwise(F.col("back"))
+        return (frontier.select("problem", "turned", F.col("id").alias("u")).join(sides, "u")
+                .join(flow, ["problem", "u", "v"], "left").where(capacity + F.coalesce("g", F.lit(0)) > 0)
+                .select("problem", "turned", F.col("v").alias("id")).distinct().withColumn("d", F.lit(level)))
 
-def _active(n: int, phase: int) -> Column:
-    """Whether a vertex still has excess to move in this phase."""
-    holds = (F.col("e") > 0) & ~F.col("fixed")
-    return holds & (F.col("h") < n) if phase == 1 else holds
+    return expand_levels(goals.withColumn("d", F.lit(0)), step, ["problem", "id"], wanted)
 
 
 def _pushes(arcs: DataFrame) -> DataFrame:
-    """(problem, a, b, d): what each admissible arc (problem, a, b, u, r, e) takes of u's excess, signed a to b."""
-    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(ARC_PARTS)))
+    """(problem, u, v, g): what each arc (problem, u, v, r, e) with room r takes of u's excess e."""
+    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(ARC_PARTS)))
     parts = arcs.groupBy("problem", "u", "part").agg(F.sum("r").alias("total"))
     earlier = parts.select("problem", "u", "part", (
         F.sum("total").over(Window.partitionBy("problem", "u").orderBy("part")) - F.col("total")).alias("earlier"))
-    within = F.sum("r").over(Window.partitionBy("problem", "u", "part").orderBy("a", "b")) - F.col("r")
+    within = F.sum("r").over(Window.partitionBy("problem", "u", "part").orderBy("v")) - F.col("r")
     left = F.col("e") - F.col("earlier") - F.col("within")
     return (arcs.withColumn("within", within).join(earlier, ["problem", "u", "part"]).where(left > 0)
-            .select("problem", "a", "b", (F.least("r", left) * F.when(F.col("u") == F.col("a"), 1).otherwise(-1)).alias("d")))
-
-
-def _pulse(vertices: DataFrame, pairs: DataFrame, n: int, phase: int, state: RoundState):
-    """One synchronous push-and-relabel round; returns the new (vertices, pairs)."""
-    ends = vertices.select("problem", "id", "h", F.when(_active(n, phase), F.col("e")).otherwise(0).alias("e"))
-    x = (pairs.select("problem", "a", "b", "cab", "cba", "g")
-         .join(ends.withColumnsRenamed({"id": "a", "h": "ha", "e": "ea"}), ["problem", "a"])
-         .join(ends.withColumnsRenamed({"id": "b", "h": "hb", "e": "eb"}), ["problem", "b"])).persist()
-    down = x.where("ea > 0 and cab > g and ha = hb + 1").select(
-        "problem", "a", "b", F.col("a").alias("u"), (F.col("cab") - F.col("g")).alias("r"), F.col("ea").alias("e"))
-    up = x.where("eb > 0 and cba + g > 0 and hb = ha + 1").select(
-        "problem", "a", "b", F.col("b").alias("u"), (F.col("cba") + F.col("g")).alias("r"), F.col("eb").alias("e"))
-    moved = x.join(_pushes(down.unionByName(up)), ["problem", "a", "b"], "left").withColumn("d", F.coalesce("d", F.lit(0)))
-    pairs, _ = state.keep(moved.select("problem", "a", "b", "cab", "cba", (F.col("g") + F.col("d")).alias("g"), "d", "ha", "hb"))
-    x.unpersist()
-    # What each vertex gains and gives, and its lowest residual neighbour after the pushes.
-    sides = (pairs.select("problem", F.col("a").alias("id"), (-F.col("d")).alias("d"),
-                          F.when(F.col("cab") > F.col("g"), F.col("hb")).alias("low"))
-             .unionByName(pairs.select("problem", F.col("b").alias("id"), "d",
-                                       F.when(F.col("cba") + F.col("g") > 0, F.col("ha")).alias("low"))))
-    change = sides.groupBy("problem", "id").agg(
-        F.sum("d").alias("gain"), F.sum(F.greatest(-F.col("d"), F.lit(0))).alias("given"), F.min("low").alias("low"))
-    stuck = _active(n, phase) & (F.col("e") > F.coalesce("given", F.lit(0)))
-    vertices = vertices.join(change, ["problem", "id"], "left").select(
-        "problem", "id", F.when(stuck, F.coalesce(F.col("low") + 1, F.lit(2 * n))).otherwise(F.col("h")).alias("h"),
-        (F.col("e") + F.coalesce("gain", F.lit(0))).alias("e"), "fixed")
-    vertices, _ = state.keep(vertices)
-    return (_gap_relabel(vertices, n) if phase == 1 else vertices), pairs
-
-
-def _gap_relabel(vertices: DataFrame, n: int) -> DataFrame:
-    """Gap heuristic: if no vertex sits at height k, nothing above k (and below n)
-    can reach the sink any more, so those vertices are lifted to n at once.
-
-    The occupied heights are one small row set per problem (distinct values
-    below n), so the window that finds the first gap runs over heights, not
-    vertices.
-    """
-    heights = vertices.where(F.col("h") < n).select("problem", "h").distinct()
-    before = F.lag("h").over(Window.partitionBy("problem").orderBy("h"))
-    gaps = (heights.withColumn("before", before).where("h > before + 1")
-            .groupBy("problem").agg(F.min("before").alias("gap")))
-    cut_off = (F.col("h") > F.col("gap")) & (F.col("h") < n)
-    return vertices.join(gaps, "problem", "left").select(
-        "problem", "id", F.when(cut_off, F.lit(n)).otherwise(F.col("h")).alias("h"), "e", "fixed")
+            .select("problem", "u", "v", F.least("r", left).alias("g")))
 
 
-def push_relabel(arcs: DataFrame, problems: DataFrame, complete_flow: bool = False):
-    """Maximum flow for every problem (problem, source, sink) over arcs (problem, src, dst, capacity).
+def _wave(sides: DataFrame, flow: DataFrame, distances: DataFrame, excess: DataFrame, farthest: int) -> list[DataFrame]:
+    """Pushes (problem, u, v, g) that bring excess (problem, turned, id, e, d) as near to the goal as arcs allow."""
+    moves: list[DataFrame] = []
+    for d in range(farthest, 0, -1):
+        here = excess.where(F.col("d") == d).select("problem", "turned", F.col("id").alias("u"), "e")
+        if moves:
+            here = here.unionByName(moves[-1].select("problem", "turned", F.col("v").alias("u"), F.col("g").alias("e")))
+        here = here.groupBy("problem", "turned", "u").agg(F.sum("e").alias("e"))
+        nearer = distances.where(F.col("d") == d - 1).select("problem", F.col("id").alias("v"))
+        room = F.when(F.col("turned"), F.col("back")).otherwise(F.col("ahead")) - F.coalesce("g", F.lit(0))
+        # Written, as the running sums read these arcs twice.
+        arcs = cut_lineage(here.join(sides, "u").join(flow, ["problem", "u", "v"], "left").withColumn("r", room)
+                           .where("r > 0").join(nearer, ["problem", "v"]).select("problem", "turned", "u", "v", "r", "e"))
+        turned = arcs.select("problem", "turned").distinct()
+        moves.append(cut_lineage(_pushes(arcs).join(turned, "problem")))
+    return moves
+
+
+def _both_ways(moves: DataFrame) -> DataFrame:
+    """The flow (problem, u, v, g) as seen from both ends."""
+    return moves.select("problem", "u", "v", "g").unionByName(
+        moves.select("problem", F.col("v").alias("u"), F.col("u").alias("v"), (-F.col("g")).alias("g")))
 
-    Returns (values, pairs): values is (problem, max_flow); pairs holds the
-    net flow ``g`` of every vertex pair, a valid flow when ``complete_flow``
-    is set (otherwise a maximum preflow).  Capacities are whole numbers, and
-    so are all flows.
+
+def push_relabel(arcs: DataFrame, problems: DataFrame, complete_flow: bool = False):
+    """Maximum flow for every problem (problem, source, sink) over the arcs (src, dst, capacity).
+
+    Returns (values, pairs): values is (problem, max_flow); pairs (problem, a,
+    b, g) holds the net flow from a to b of every vertex pair that carries
+    any.  It is a valid flow when ``complete_flow`` is set or when the flow
+    fills every arc of the source or of the sink, whichever have less
+    capacity; otherwise some units may end on their way.  Capacities are whole
+    numbers, and so are all flows.
     """
+    sides = cut_lineage(_sides(arcs))
+    problems = cut_lineage(_directed(problems, sides))
     state = RoundState(hold=4)
-    # Every arc out of the source starts full.
-    full = F.when(F.col("a") == F.col("source"), F.col("cab")).when(F.col("b") == F.col("source"), -F.col("cba"))
-    pairs, _ = state.keep(_pairs(arcs).join(problems.select("problem", "source"), "problem")
-                          .withColumn("g", F.coalesce(full, "g")).drop("source"))
-    gains = (pairs.select("problem", F.col("b").alias("id"), F.col("g").alias("e"))
-             .unionByName(pairs.select("problem", F.col("a").alias("id"), (-F.col("g")).alias("e")))
-             .unionByName(problems.select("problem", F.explode(F.array("source", "sink")).alias("id"),
-                                          F.lit(0).cast("long").alias("e"))))
-    vertices, _ = state.keep(
-        gains.groupBy("problem", "id").agg(F.sum("e").alias("e")).join(problems, "problem")
-        .select("problem", "id", F.lit(0).alias("h"), "e", F.col("id").isin(F.col("source"), F.col("sink")).alias("fixed")))
-    n = max(vertices.groupBy("problem").count().agg(F.max("count")).first()[0] or 1, 2)
-    for phase in ((1, 2) if complete_flow else (1,)):
-        vertices, _ = state.keep(_global_relabel(vertices, pairs, problems, n, phase))
-        for pulse in count(1):
-            if vertices.where(_active(n, phase)).isEmpty():
+    # Every arc out of the start begins full.
+    capacity = F.when(F.col("turned"), F.col("back")).otherwise(F.col("ahead"))
+    first = problems.join(sides.withColumnRenamed("u", "start"), "start").select(
+        "problem", F.col("start").alias("u"), "v", capacity.alias("g")).where("g > 0")
+    flow, _ = state.keep(_both_ways(first))
+    for goal in ("goal", "start") if complete_flow else ("goal",):
+        goals = problems.select("problem", "turned", F.col(goal).alias("id"))
+        stranded: list[DataFrame] = []
+        while True:
+            # What reached a vertex and did not leave it.
+            held = flow.groupBy("problem", F.col("u").alias("id")).agg((-F.sum("g")).alias("e")).where("e > 0")
+            for ends in (problems.select("problem", F.col("goal").alias("id")), *stranded):
+                held = held.join(ends, ["problem", "id"], "left_anti")
+            held = cut_lineage(held)
+            if held.isEmpty():
+                break
+            distances = _distances(sides, flow, goals, held.select("problem", "id"))
+            placed = cut_lineage(held.join(distances, ["problem", "id"], "left"))
+            # Distances never fall, so a vertex that cannot reach the goal now never will.
+            lost = placed.where("d is null").select("problem", "id")
+            stranded = [cut_lineage(union_all([*stranded, lost]))]
+            farthest = placed.agg(F.max("d")).first()[0]
+            if farthest is None:
                 break
-            vertices, pairs = _pulse(vertices, pairs, n, phase, state)
-            if pulse % RELABEL_EVERY == 0:
-                vertices, _ = state.keep(_global_relabel(vertices, pairs, problems, n, phase))
-    values = (vertices.join(problems.select("problem", F.col("sink").alias("id")), ["problem", "id"])
-              .select("problem", F.col("e").alias("max_flow")))
+            held = placed.where("d is not null")
+            moves = union_all([m.drop("turned") for m in _wave(sides, flow, distances, held, farthest)])
+            flow, _ = state.keep(flow.unionByName(_both_ways(moves)).groupBy("problem", "u", "v")
+                                 .agg(F.sum("g").alias("g")).where("g != 0"))
+    arrived = flow.groupBy("problem", F.col("u").alias("goal")).agg((-F.sum("g")).alias("e"))
+    values = problems.join(arrived, ["problem", "goal"], "left").select("problem", F.coalesce("e", F.lit(0)).alias("max_flow"))
+    pairs = flow.where("u < v").join(problems, "problem").select(
+        "problem", F.col("u").alias("a"), F.col("v").alias("b"), F.when(F.col("turned"), -F.col("g")).otherwise(F.col("g")).alias("g"))
     return values, pairs
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from almanac.operators import flow
 from almanac.plans.ingest import road_graph_query
 from almanac.plans import roads
 from almanac.plans.ingest import ROAD_GRAPH_SQL
@@ -256,6 +257,29 @@ def test_route_demand_fills_every_order(spark):
     assert {r.flow for r in route([(1, 6)])} == {0.0}
 
 
+def test_flow_starts_at_the_end_with_less_capacity(spark, monkeypatch):
+    # Made-up roads: hub 0 could send 900 units, the arcs into 50 take 12, and 5 get there.
+    arcs = [(0, v, 30) for v in range(1, 31)] + [(1, 50, 3), (2, 40, 1), (3, 41, 5), (41, 40, 1), (40, 50, 9), (50, 2, 4)]
+    waves = []
+
+    def wave(sides, moved, distances, excess, farthest):
+        waves.append(excess.agg({"e": "sum"}).first()[0])
+        return run(sides, moved, distances, excess, farthest)
+
+    run = flow._wave
+    monkeypatch.setattr(flow, "_wave", wave)
+    problems = spark.createDataFrame([(0, 0, 50), (1, 50, 0)], "problem long, source long, sink long")
+    values, pairs = flow.push_relabel(spark.createDataFrame(arcs, "src long, dst long, capacity int"), problems, complete_flow=True)
+    assert {r.problem: r.max_flow for r in values.collect()} == {0: 5, 1: 0}
+    assert waves[0] == 12
+    net, capacity = defaultdict(int), {(a, b): c for a, b, c in arcs}
+    for r in flow.arc_flows(pairs).where("problem = 0").collect():
+        assert 0 < r.flow <= capacity[r.src, r.dst]
+        net[r.src] -= r.flow
+        net[r.dst] += r.flow
+    assert {v: n for v, n in net.items() if n} == {0: -5, 50: 5}
+
+
 def test_courier_flow_covers_all_roads(spark, small):
     graph = {(r.src, r.dst): r.capacity for r in road_graph_query(spark, small).collect()}
     rows = roads.courier_flow(spark, small).collect()
