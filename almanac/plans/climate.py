@@ -711,12 +711,13 @@ FROM k
 def obs_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per element and delivery year: repeats, missing markers, failed checks, unknown stations, late rows.
 
-    Rows are first collapsed to distinct rows with their multiplicity (map-side
-    combined), which gives the repeat count and shrinks the join with the
-    station list.
+    Rows are first collapsed to distinct rows with their multiplicity, which
+    gives the repeat count.  They are dealt out before that: few rows are
+    repeats, so a task that counted those of its own file first would hold
+    nearly the whole file in memory.
     """
     raw = read_table(spark, root, "daily_obs")
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     known = read_table(spark, root, "stations").select("station_id").distinct() \
         .withColumn("known", F.lit(True))
     rows = distinct.join(known, "station_id", "left").select(

@@ -89,3 +89,9 @@ def test_annual_cycle_of_three_days_is_exact(spark):
     for day, value in zip((365, 1, 2), (40, 70, 20), strict=True):
         angle = 2 * math.pi * (day - 1) / 365.25
         assert math.isclose(fit["A"].b0 + fit["A"].b1 * math.cos(angle) + fit["A"].b2 * math.sin(angle), value, abs_tol=1e-3)
+
+
+def test_readings_are_dealt_out_before_repeats_are_counted(spark, small):
+    plan = climate.obs_quality_report(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "source_file" in line)
+    assert "Exchange" in next(line for line in reversed(plan[:scan]) if "Exchange" in line or "Aggregate" in line)
