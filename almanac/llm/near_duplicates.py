@@ -16,6 +16,7 @@ is lost at a block's edge.
 
 from __future__ import annotations
 
+from functools import cache
 from math import ceil, comb, log
 
 import numpy as np
@@ -35,6 +36,8 @@ BAND_ROWS, BAND_MISS = 8, 3e-6
 #: Signatures are compared in batches of so many hashes.
 BATCH = 32
 MISS = 1e-4
+#: Bytes of text that a task turns into sets at once; its arrays take many times as much memory.
+TEXT_PART = 1 << 18
 #: Documents compared at once in one task.
 BLOCK = 512
 
@@ -67,7 +70,7 @@ def _sketches(bands: int):
     factors = _factors(bands)
 
     def sketch(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_PART):
             sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
             signs = np.array([signature(s, factors) for s in sets])
             keys = (signs.reshape(len(sets), bands, BAND_ROWS) * powers(BAND_ROWS + 1)[1:]).sum(axis=2, dtype=np.uint64)
@@ -81,11 +84,13 @@ def _sketches(bands: int):
     return sketch
 
 
+@cache
 def least_matches(hashes: int, similarity: float, miss: float) -> int:
     """Fewest equal hashes, out of ``hashes``, at which a pair may still be as similar as asked.
 
     With a uniform prior the posterior chance of at least ``similarity`` after
     m matches is the chance of at most m successes in ``hashes`` + 1 trials.
+    A task asks for the same few numbers in each of its many groups.
     """
     total = 0.0
     for m in range(hashes + 1):
@@ -142,7 +147,7 @@ def _with_sets(bands: int):
     factors = _factors(bands)
 
     def add(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_PART):
             sets = shingle_sets(*text_bytes(part["text"]), SHINGLE_WORDS)
             names = [c for c in part.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([

@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from almanac.llm import near_duplicates
@@ -33,6 +35,14 @@ def test_components_match_all_pairs(docs, texts, block, monkeypatch):
         i: (len(sets[i]), label[i], label[i] == i) for i in texts}
 
 
+def test_thresholds_are_worked_out_once_for_all_groups(monkeypatch):
+    block = pd.DataFrame({"doc_id": [1, 2], "component": [1, 2], "shingles": [np.arange(9, dtype=np.uint64).tobytes()] * 2,
+                          "signature": [np.arange(64, dtype=np.uint32).tobytes()] * 2})
+    assert near_duplicates.find_links(block, block, 83, 1e-4) == [(1, 2)]
+    monkeypatch.setattr(near_duplicates, "comb", None)
+    assert near_duplicates.find_links(block, block, 83, 1e-4) == [(1, 2)]
+
+
 def test_least_matches_grow_with_similarity():
     assert near_duplicates.least_matches(320, 0.5, 1e-4) < near_duplicates.least_matches(320, 0.85, 1e-4) < 272
 
