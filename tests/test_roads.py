@@ -190,6 +190,25 @@ def test_shortest_paths_on_a_made_up_graph(spark):
     assert {r.id: r.dist for r in rows} == _dijkstra(arcs, start)
 
 
+def test_shortest_paths_need_no_sorted_aggregates(spark, monkeypatch):
+    from almanac.operators import graph
+
+    plans, keep = [], graph.RoundState.keep
+
+    def watched(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+
+    monkeypatch.setattr(graph.RoundState, "keep", watched)
+    # From 1 to 3 both ways are equally long, though 0.1 + 0.7 is a little less than 0.8 in floating point.
+    edges = spark.createDataFrame([(1, 2, 0.1), (2, 3, 0.7), (1, 3, 0.8), (3, 4, 1.0), (1, 4, 5.0)],
+                                  "src long, dst long, w double")
+    rows = graph.shortest_paths(edges, spark.createDataFrame([(1,)], "source long")).collect()
+    assert {r.id: (round(r.dist, 9), r.hops, r.parent) for r in rows} == {
+        1: (0.0, 0, -1), 2: (0.1, 1, 1), 3: (0.8, 1, 1), 4: (1.8, 2, 3)}
+    assert plans and not any("SortAggregate" in p or "ObjectHashAggregate" in p for p in plans)
+
+
 def test_long_chain_merges_its_levels(spark, monkeypatch):
     from almanac.operators import graph
 
